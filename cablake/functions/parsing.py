@@ -11,13 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number: optional sign, digits with an optional fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# Any character that cannot appear in a plain decimal number (digits, a sign,
+# a decimal point, blanks around it).  Text without such a character that
+# Spark's numeric cast accepts is exactly a decimal number: the check rules
+# out exponents, 'NaN', 'Infinity' and type suffixes, and the cast itself
+# rejects misplaced signs and points and trims surrounding blanks.
+NON_DECIMAL_CHAR = r"[^0-9.+ -]"
 # A wall-clock time 'YYYY-MM-DD HH:MM:SS', 'T' allowed instead of the blank,
 # optional fractional seconds.
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$"
 # The delivery month inside a file name: four digits, a hyphen, two digits.
 MONTH_IN_NAME = r"([0-9]{4}-[0-9]{2})"
+INFINITY = float("inf")
 
 
 def clean_text(col: Column) -> Column:
@@ -25,25 +30,31 @@ def clean_text(col: Column) -> Column:
     return F.trim(col)
 
 
+def decimal_chars_only(text: Column) -> Column:
+    return ~text.rlike(NON_DECIMAL_CHAR)
+
+
 def parse_double(col: Column) -> Column:
-    """Finite decimal number as double; anything else (abc, NaN, Infinity) is NULL."""
-    text = clean_text(col)
+    """Finite decimal number as double; anything else (abc, NaN, Infinity, 1e5) is NULL.
+
+    Surrounding blanks are allowed: the cast trims them.
+    """
+    text = col
     value = text.try_cast("double")
-    finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.when(text.rlike(DECIMAL_TEXT) & finite, value)
+    return F.when(decimal_chars_only(text) & (F.abs(value) < F.lit(INFINITY)), value)
 
 
 def parse_truncated_int(col: Column) -> Column:
     """Decimal number truncated toward zero to int ('2.0' -> 2, '-3.7' -> -3).
 
-    The integer digits are taken from the text itself, so no precision is lost
+    The integer digits are cut from the text itself, so no precision is lost
     through a floating-point detour; values outside the int range are NULL.
     """
     text = clean_text(col)
-    sign = F.regexp_extract(text, r"^([+-]?)", 1)
-    digits = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
-    whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-    return F.when(text.rlike(DECIMAL_TEXT), whole.try_cast("int"))
+    is_number = decimal_chars_only(text) & text.try_cast("double").isNotNull()
+    whole = F.substring_index(text, ".", 1)
+    truncated = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
+    return F.when(is_number, truncated)
 
 
 def parse_utc_timestamp(col: Column) -> Column:

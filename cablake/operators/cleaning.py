@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cablake.config import DEFAULT_RULES, LINE_ID_COLUMNS, RAW_COLUMNS, SILVER_COLUMNS, QualityRules
 from cablake.functions.parsing import month_from_name
+from cablake.session import spread_small_input
 from cablake.operators.dedupe import dedupe_trips, survivor_ids
 from cablake.operators.features import with_derived_columns
 from cablake.operators.quality import first_failed_rule, quality_filter
@@ -15,7 +16,7 @@ from cablake.operators.schema import cast_types, normalize_schema
 
 def typed_trips(raw: DataFrame) -> DataFrame:
     """Delivered lines renamed, typed and given every derived column (no row dropped)."""
-    typed = cast_types(normalize_schema(raw))
+    typed = cast_types(normalize_schema(spread_small_input(raw)))
     return with_derived_columns(typed).select(*SILVER_COLUMNS)
 
 
@@ -26,7 +27,8 @@ def valid_trips(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFram
 
 def silver_trips(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """The silver table: one typed, derived row per distinct valid trip."""
-    return dedupe_trips(valid_trips(raw, rules)).select(*SILVER_COLUMNS)
+    checked = typed_trips(raw).withColumn("_failed", first_failed_rule(rules))
+    return dedupe_trips(checked, F.col("_failed").isNull()).select(*SILVER_COLUMNS)
 
 
 def line_outcomes(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
@@ -39,8 +41,7 @@ def line_outcomes(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFr
     unique per line and therefore spreads evenly over the shuffle.
     """
     checked = checked_lines(raw, rules)
-    valid = checked.where(F.col("_failed").isNull())
-    kept = survivor_ids(valid).withColumn("_kept", F.lit(True))
+    kept = survivor_ids(checked, F.col("_failed").isNull()).withColumn("_kept", F.lit(True))
     return checked.join(kept, list(LINE_ID_COLUMNS), "left").withColumn(
         "outcome",
         F.coalesce(
@@ -53,7 +54,7 @@ def line_outcomes(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFr
 def checked_lines(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """Typed lines with `_failed`, the first failed rule, and `_raw`, the delivered text."""
     raw_values = [c for c in RAW_COLUMNS if c in raw.columns and c not in LINE_ID_COLUMNS]
-    with_text = raw.withColumn("_raw", F.struct(*[F.col(c) for c in raw_values]))
+    with_text = spread_small_input(raw).withColumn("_raw", F.struct(*[F.col(c) for c in raw_values]))
     typed = with_derived_columns(cast_types(normalize_schema(with_text)))
     return typed.select(*SILVER_COLUMNS, "_raw").withColumn("_failed", first_failed_rule(rules))
 

@@ -11,28 +11,40 @@ rows reaches the reducer as one partial row per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cablake.config import DEDUPE_KEY, LINE_ID_COLUMNS
 
 
-def dedupe_trips(valid: DataFrame) -> DataFrame:
-    """One row per trip key among valid rows: the copy with the smallest line id."""
-    rest = [c for c in valid.columns if c not in LINE_ID_COLUMNS]
+def dedupe_trips(rows: DataFrame, valid: Column | None = None) -> DataFrame:
+    """One row per trip key among valid rows: the copy with the smallest line id.
+
+    `valid` marks the rows that may survive (all rows when omitted).  Passing
+    it instead of filtering first keeps the validity test inside the same
+    projection as the typing it depends on, so every value is parsed once
+    and nothing is pushed back into the scan.
+    """
+    columns = [c for c in rows.columns if not c.startswith("_")]
+    rest = [c for c in columns if c not in LINE_ID_COLUMNS]
     ordered = F.struct(*LINE_ID_COLUMNS, *rest)
+    candidate = ordered if valid is None else F.when(valid, ordered)
     return (
-        valid.groupBy(*DEDUPE_KEY)
-        .agg(F.min(ordered).alias("_survivor"))
-        .select(*[F.col(f"_survivor.{c}").alias(c) for c in valid.columns])
+        rows.groupBy(*DEDUPE_KEY)
+        .agg(F.min(candidate).alias("_survivor"))
+        .where(F.col("_survivor").isNotNull())
+        .select(*[F.col(f"_survivor.{c}").alias(c) for c in columns])
     )
 
 
-def survivor_ids(valid: DataFrame) -> DataFrame:
-    """(source_file, line_no) of each trip key's survivor."""
+def survivor_ids(rows: DataFrame, valid: Column | None = None) -> DataFrame:
+    """(source_file, line_no) of each trip key's survivor among valid rows."""
+    ident = F.struct(*LINE_ID_COLUMNS)
+    candidate = ident if valid is None else F.when(valid, ident)
     return (
-        valid.groupBy(*DEDUPE_KEY)
-        .agg(F.min(F.struct(*LINE_ID_COLUMNS)).alias("_id"))
+        rows.groupBy(*DEDUPE_KEY)
+        .agg(F.min(candidate).alias("_id"))
+        .where(F.col("_id").isNotNull())
         .select(*[F.col(f"_id.{c}").alias(c) for c in LINE_ID_COLUMNS])
     )
 

@@ -5,6 +5,7 @@ UTC, so every entry point pins the session time zone to UTC before building
 plans.  Adaptive execution is switched on so that joins against small
 aggregates become broadcasts only after their size has been measured, and so
 that skewed partitions (one hot file, month or grid cell) are split.
+Partition overwrites are static unless a writer asks for dynamic mode.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LAKE_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -21,6 +23,10 @@ LAKE_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Typing 19 text columns generates long methods; HotSpot does not JIT
+    # methods above 8000 bytes of bytecode, so larger whole-stage methods
+    # would run interpreted.  Above this size Spark splits the stage instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -53,3 +59,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    Typing delivered text is CPU-bound.  A large landing is read as many
+    splits and already keeps every core busy, so it is returned unchanged;
+    a small delivery stored as a single Parquet row group would otherwise be
+    typed by one task.  Only such small inputs are redistributed round-robin,
+    which costs one shuffle of a small table.  The rows are passed through a
+    generator after the shuffle so that filters on typed values stay after
+    it: the optimizer would otherwise push them below the shuffle, back into
+    the single scan task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        spread = df.repartition(cores)
+        return spread.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    return df
