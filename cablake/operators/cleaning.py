@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cablake.config import DEFAULT_RULES, LINE_ID_COLUMNS, RAW_COLUMNS, SILVER_COLUMNS, QualityRules
@@ -25,10 +25,17 @@ def valid_trips(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFram
     return quality_filter(typed_trips(raw), rules)
 
 
-def silver_trips(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
-    """The silver table: one typed, derived row per distinct valid trip."""
+def silver_trips(raw: DataFrame, rules: QualityRules = DEFAULT_RULES, only: Column | None = None) -> DataFrame:
+    """The silver table: one typed, derived row per distinct valid trip.
+
+    `only` optionally restricts the trips to those matching a condition on
+    columns that all copies of a trip share (such as its pickup month).
+    """
     checked = typed_trips(raw).withColumn("_failed", first_failed_rule(rules))
-    return dedupe_trips(checked, F.col("_failed").isNull()).select(*SILVER_COLUMNS)
+    valid = F.col("_failed").isNull()
+    if only is not None:
+        valid = valid & F.coalesce(only, F.lit(False))
+    return dedupe_trips(checked, valid).select(*SILVER_COLUMNS)
 
 
 def line_outcomes(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
