@@ -13,30 +13,59 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
 
-# Shared views, in dependency order.
-SHARED_VIEWS = ("typed_trips", "silver_trips")
+# Shared views and the views each one reads.
+SHARED_VIEWS = {
+    "lake_lines": (),
+    "typed_trips": (),
+    "silver_trips": ("typed_trips",),
+    "line_outcomes": ("typed_trips", "silver_trips"),
+}
+# Statements whose typed lines come from another view than trip_records.
+LINE_SOURCE = {"lake_revenue_by_period": "lake_lines"}
 
 
 def sql_text(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
+def _needed(body: str) -> list[str]:
+    found: list[str] = []
+
+    def visit(view: str) -> None:
+        for dep in SHARED_VIEWS[view]:
+            visit(dep)
+        if view not in found:
+            found.append(view)
+
+    for view in SHARED_VIEWS:
+        if view in body:
+            visit(view)
+    return found
+
+
 def statement(name: str) -> str:
     """A self-contained DuckDB statement for `name`, with the shared views it uses."""
-    body = sql_text(name)
-    views = [v for v in SHARED_VIEWS if v != name]
-    needed = []
-    for view in reversed(views):
-        if view in body or any(view in sql_text(n) for n in needed):
-            needed.insert(0, view)
-    if not needed:
+    body = _strip_comments(sql_text(name))
+    views = _needed(body)
+    source = LINE_SOURCE.get(name)
+    if source:
+        views = [source] + [v for v in views if v != source]
+    if not views:
         return body
-    ctes = ",\n".join(f"{v} AS (\n{_strip_comments(sql_text(v))}\n)" for v in needed)
-    return f"WITH {ctes}\n{_strip_comments(body)}"
+    ctes = []
+    for view in views:
+        text = _strip_comments(sql_text(view))
+        if view == "typed_trips" and source:
+            text = text.replace("FROM trip_records", f"FROM {source}")
+        ctes.append(f"{view} AS (\n{text}\n)")
+    lead = body.lstrip()
+    if lead[:4].upper() == "WITH":
+        return "WITH " + ",\n".join(ctes) + ",\n" + lead[4:].lstrip()
+    return "WITH " + ",\n".join(ctes) + "\n" + body
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in SHARED_VIEWS)
 
 
 def _strip_comments(sql: str) -> str:
