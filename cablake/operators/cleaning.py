@@ -14,10 +14,13 @@ from cablake.operators.quality import first_failed_rule, quality_filter
 from cablake.operators.schema import cast_types, normalize_schema
 
 
-def typed_trips(raw: DataFrame) -> DataFrame:
-    """Delivered lines renamed, typed and given every derived column (no row dropped)."""
+def typed_trips(raw: DataFrame, carry=()) -> DataFrame:
+    """Delivered lines renamed, typed and given every derived column (no row dropped).
+
+    Columns named in `carry` travel along unchanged after the silver columns.
+    """
     typed = cast_types(normalize_schema(spread_small_input(raw)))
-    return with_derived_columns(typed).select(*SILVER_COLUMNS)
+    return with_derived_columns(typed).select(*SILVER_COLUMNS, *carry)
 
 
 def valid_trips(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:

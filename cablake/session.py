@@ -73,6 +73,8 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     it: the optimizer would otherwise push them below the shuffle, back into
     the single scan task.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         spread = df.repartition(cores)
