@@ -61,12 +61,21 @@ def build_silver(
         .partitionBy("pickup_month")
         .parquet(silver_dir)
     )
-    report = CleaningReport(int(read_obs.get["n"]), int(kept_obs.get["n"]))
+    report = CleaningReport(_observed(read_obs, raw), _observed(kept_obs, None))
     if quarantine_dir is not None:
         write_quarantine(raw, quarantine_dir, rules)
     return report
 
 
+def _observed(observation: Observation, fallback: DataFrame | None) -> int:
+    """The observed row count; when Spark pruned the plan as provably empty no
+    metrics are produced, and the count is taken directly (it is 0)."""
+    try:
+        return int(observation.get["n"])
+    except Exception:
+        return 0 if fallback is None else fallback.count()
+
+
 def write_quarantine(raw: DataFrame, quarantine_dir: str, rules: QualityRules = DEFAULT_RULES) -> None:
     """Write every line that does not reach silver, partitioned by the reason."""
     (

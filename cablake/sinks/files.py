@@ -44,9 +44,20 @@ def staging_folder(parent: str) -> str:
 
 
 def move_replacing(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file to `target`, replacing a file already there in one rename."""
+    """Move a file to `target`, replacing a file already there in one rename.
+
+    On a local file system the checksum layer would carry a hidden `.crc`
+    file along; the move goes through the raw local file system instead, so
+    only the file itself arrives.
+    """
     jvm = _jvm(spark)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
+    if _fs(spark, target).getScheme() == "file":
+        raw = jvm.org.apache.hadoop.fs.RawLocalFileSystem()
+        raw.initialize(jvm.java.net.URI.create("file:///"), conf)
+        if not raw.rename(_path(spark, source), _path(spark, target)):
+            raise OSError(f"could not move {source} to {target}")
+        return
     src = _path(spark, source)
     dst = _path(spark, target)
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst.toUri(), conf)
