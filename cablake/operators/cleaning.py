@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cablake.config import DEFAULT_RULES, LINE_ID_COLUMNS, RAW_COLUMNS, SILVER_COLUMNS, QualityRules
+from cablake.config import DEDUPE_KEY, DEFAULT_RULES, LINE_ID_COLUMNS, RAW_COLUMNS, SILVER_COLUMNS, QualityRules
 from cablake.functions.parsing import month_from_name
 from cablake.session import spread_small_input
-from cablake.operators.dedupe import dedupe_trips, survivor_ids
+from cablake.operators.dedupe import dedupe_trips
 from cablake.operators.features import with_derived_columns
 from cablake.operators.quality import first_failed_rule, quality_filter
 from cablake.operators.schema import cast_types, normalize_schema
@@ -46,19 +46,34 @@ def line_outcomes(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFr
 
     `outcome` is the first quality rule the line fails, 'duplicate' when it is
     valid but another copy of its trip survives, or 'kept'.  The raw text
-    values travel along under their delivered names.  Survivors are found by
-    an aggregation on the trip key and matched back on the line id, which is
-    unique per line and therefore spreads evenly over the shuffle.
+    values travel along in the struct `_raw`.  Only trip keys held by two or
+    more valid lines can hold duplicates; they are found by an aggregation on
+    the trip key (combined map-side) and matched back on the key.  That table
+    is a small share of all trips, so adaptive execution broadcasts it once
+    its size is measured and the lines themselves are not shuffled; when it
+    is large the match falls back to a shuffled join, whose skewed keys
+    adaptive execution splits.
     """
     checked = checked_lines(raw, rules)
-    kept = survivor_ids(checked, F.col("_failed").isNull()).withColumn("_kept", F.lit(True))
-    return checked.join(kept, list(LINE_ID_COLUMNS), "left").withColumn(
-        "outcome",
-        F.coalesce(
-            F.col("_failed"),
-            F.when(F.col("_kept"), F.lit("kept")).otherwise(F.lit("duplicate")),
-        ),
-    ).drop("_failed", "_kept")
+    ident = F.struct(*LINE_ID_COLUMNS)
+    copies = (
+        checked.groupBy(*[F.col(k).alias(f"_k_{k}") for k in DEDUPE_KEY])
+        .agg(
+            F.count(F.when(F.col("_failed").isNull(), F.lit(1))).alias("_copies"),
+            F.min(F.when(F.col("_failed").isNull(), ident)).alias("_survivor"),
+        )
+        .where(F.col("_copies") > 1)
+    )
+    match = None
+    for k in DEDUPE_KEY:
+        term = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+        match = term if match is None else match & term
+    joined = checked.join(copies, match & F.col("_failed").isNull(), "left")
+    duplicate = F.col("_survivor").isNotNull() & (ident != F.col("_survivor"))
+    outcome = F.coalesce(
+        F.col("_failed"), F.when(duplicate, F.lit("duplicate")).otherwise(F.lit("kept"))
+    )
+    return joined.withColumn("outcome", outcome).select(*SILVER_COLUMNS, "_raw", "outcome")
 
 
 def checked_lines(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:

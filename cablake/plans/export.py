@@ -30,13 +30,12 @@ def export_dashboard(
     for name in tables:
         try:
             table = read_gold_table(spark, gold_dir, name)
-            rows = table.count()
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise
             log.warning("indicator table %s is missing under %s; skipped", name, gold_dir)
             report.append((name, False, None))
             continue
-        write_named_csv(table, out_dir, name, GOLD_KEYS[name])
+        _, rows = write_named_csv(table, out_dir, name, GOLD_KEYS[name])
         report.append((name, True, rows))
     return spark.createDataFrame(report, "table_name string, exported boolean, row_count bigint")

@@ -10,7 +10,10 @@ later refresh can replace single months, and copied to a one-file CSV.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cablake import session
 from cablake.config import DEFAULT_CONFIG, GOLD_TABLES, LakeConfig
@@ -46,15 +49,31 @@ def read_gold_table(spark: SparkSession, gold_dir: str, name: str) -> DataFrame:
 def build_gold(
     spark: SparkSession, silver: DataFrame, gold_dir: str, config: LakeConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Write all seven tables and their CSV copies; returns (table_name, row_count)."""
+    """Write all seven tables and their CSV copies; returns (table_name, row_count).
+
+    Row counts are observed while each table is written, so counting costs
+    no extra pass.
+    """
     session.prepare(spark)
     session.checkpoint_root(spark)
     cube = indicators.gold_cube(silver, config.grid_precision).checkpoint(eager=True)
+    run = uuid.uuid4().hex[:8]
     counts = []
     for name, table in gold_tables(cube, config).items():
         path = f"{gold_dir.rstrip('/')}/{name}"
-        write_gold_table(table, path)
-        stored = read_gold_table(spark, gold_dir, name)
-        stored.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{path}_csv")
-        counts.append((name, stored.count()))
+        observed = Observation(f"{name}_{run}")
+        write_gold_table(table.observe(observed, F.count(F.lit(1)).alias("n")), path)
+        write_csv_copy(table, f"{path}_csv", indicators.GOLD_KEYS[name])
+        counts.append((name, int(observed.get["n"])))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def write_csv_copy(table: DataFrame, path: str, keys) -> None:
+    """A headered one-file CSV copy of an indicator table, sorted by its key."""
+    (
+        table.repartition(1)
+        .sortWithinPartitions(*[F.asc_nulls_first(k) for k in keys])
+        .write.mode("overwrite")
+        .option("header", True)
+        .csv(path)
+    )

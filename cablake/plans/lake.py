@@ -22,7 +22,7 @@ from cablake.config import DEFAULT_CONFIG, RAW_COLUMNS, LakeConfig
 from cablake.operators import indicators
 from cablake.operators.cleaning import silver_trips, valid_trips
 from cablake.plans.export import export_dashboard
-from cablake.plans.gold import build_gold, gold_tables, read_gold_table
+from cablake.plans.gold import build_gold, gold_tables, read_gold_table, write_csv_copy
 from cablake.plans.raw_ingest import delivered_lines, ingest_lines, read_raw_layer, with_lineage
 from cablake.plans.silver import build_silver, read_silver
 from cablake.sinks.partitions import replace_partitions
@@ -135,7 +135,6 @@ def upsert_delivery(
     for name, table in gold_tables(cube, config).items():
         path = f"{lake.gold.rstrip('/')}/{name}"
         replace_partitions(spark, table, path, "pickup_month", months)
-        stored = read_gold_table(spark, lake.gold, name)
-        stored.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{path}_csv")
+        write_csv_copy(read_gold_table(spark, lake.gold, name), f"{path}_csv", indicators.GOLD_KEYS[name])
     return months
 

@@ -38,9 +38,9 @@ def _seeded_lake(spark: SparkSession, base_dir: str, purpose: str) -> LakeLayout
 
 
 def silver_clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean the delivered lines into a stored silver table (and quarantine); read it back."""
+    """Clean the delivered lines into a stored silver table; read it back."""
     lake = _lake(spark, "silver")
-    build_silver(spark, tables.trip_records(spark, base_dir), lake.silver, lake.quarantine, DEFAULT_CONFIG.rules)
+    build_silver(spark, tables.trip_records(spark, base_dir), lake.silver, rules=DEFAULT_CONFIG.rules)
     return read_silver(spark, lake.silver)
 
 
@@ -66,7 +66,7 @@ def named_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     table = indicators.revenue_by_period(indicators.trip_measures(silver, DEFAULT_CONFIG.grid_precision))
     write_gold_table(table, f"{lake.gold}/revenue_by_period")
     stored = read_gold_table(spark, lake.gold, "revenue_by_period")
-    path = write_named_csv(stored, f"{lake.root}/extracts", "revenue_by_period", ("pickup_month",))
+    path, _ = write_named_csv(stored, f"{lake.root}/extracts", "revenue_by_period", ("pickup_month",))
     return read_named_csv(spark, path, GOLD_SCHEMAS["revenue_by_period"])
 
 

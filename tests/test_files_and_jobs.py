@@ -226,7 +226,8 @@ def test_named_csv_round_trip_and_rerun(spark, tmp_path):
         [("2016-02", 2, 1.5), ("2016-01", 1, None), (None, 3, 2.25)], "pickup_month string, n bigint, v double"
     )
     out = str(tmp_path / "out")
-    path = write_named_csv(df, out, "table", ["pickup_month"])
+    path, rows = write_named_csv(df, out, "table", ["pickup_month"])
+    assert rows == 3
     assert os.listdir(out) == ["table.csv"]
     back = read_named_csv(spark, path, "pickup_month string, n bigint, v double").collect()
     assert [tuple(r) for r in back] == [(None, 3, 2.25), ("2016-01", 1, None), ("2016-02", 2, 1.5)]
