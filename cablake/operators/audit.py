@@ -69,3 +69,25 @@ def file_quality_scorecard(outcomes: DataFrame) -> DataFrame:
         (F.col("kept") / F.col("lines")).alias("kept_share"),
         F.when(F.col("ref_month") != "unknown", F.col("_off")).alias("off_month"),
     )
+
+
+def quarantine_reason_trends(outcomes: DataFrame) -> DataFrame:
+    """Lines not reaching silver per delivery month and reason, with their share of the month's lines.
+
+    Shows whether a kind of defect grows or shrinks from one delivery to the
+    next.  Shares are computed on the per-month aggregate, a table bounded by
+    months x reasons.
+    """
+    from pyspark.sql import Window
+
+    per_month = (
+        outcomes.withColumn("ref_month", month_from_name(F.col("source_file")))
+        .groupBy("ref_month", "outcome")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    month = Window.partitionBy("ref_month")
+    return (
+        per_month.withColumn("line_share", F.col("rows") / F.sum("rows").over(month))
+        .where(F.col("outcome") != "kept")
+        .select("ref_month", F.col("outcome").alias("reason"), "rows", "line_share")
+    )

@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def fare_model(silver: DataFrame, ratecode: int = 1) -> DataFrame:
+def fare_model(silver: DataFrame, ratecode: int = 1, by=()) -> DataFrame:
     """Ordinary least squares of fare on distance and duration for one rate code.
 
     One aggregation gathers the first and second moments; centred sums of
     squares and cross-products follow from them, and the 2 x 2 normal
     equations are solved in closed form as column expressions.  The fit is a
-    single map-side-combined pass with a one-row result.
+    single map-side-combined pass with one row per group of `by` (one row
+    when `by` is empty).
     """
     y, x1, x2 = F.col("fare_amount"), F.col("trip_distance"), F.col("trip_duration_min")
     trips = silver.where(
         (F.col("ratecode_id") == ratecode) & y.isNotNull() & x1.isNotNull() & x2.isNotNull()
     )
-    m = trips.agg(
+    m = trips.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(x1).alias("s1"),
         F.sum(x2).alias("s2"),
@@ -39,7 +40,7 @@ def fare_model(silver: DataFrame, ratecode: int = 1) -> DataFrame:
         "b2": F.col("s2y") - F.col("s2") * F.col("sy") / n,
         "tyy": F.col("syy") - F.col("sy") * F.col("sy") / n,
     }
-    centred = m.select("n", "s1", "s2", "sy", *[v.alias(k) for k, v in c.items()])
+    centred = m.select(*by, "n", "s1", "s2", "sy", *[v.alias(k) for k, v in c.items()])
     det = F.col("a11") * F.col("a22") - F.col("a12") * F.col("a12")
     solved = centred.select(
         "*",
@@ -48,6 +49,7 @@ def fare_model(silver: DataFrame, ratecode: int = 1) -> DataFrame:
     )
     nn = F.col("n").cast("double")
     return solved.select(
+        *by,
         F.col("n").cast("long").alias("n"),
         (
             F.col("sy") / nn - F.col("per_mile") * F.col("s1") / nn - F.col("per_minute") * F.col("s2") / nn

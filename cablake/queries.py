@@ -323,5 +323,13 @@ def fare_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return modeling.fare_model(_silver(spark, base_dir), ratecode=1)
 
 
+def fare_model_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return modeling.fare_model(_silver(spark, base_dir), ratecode=1, by=("pickup_month",))
+
+
+def quarantine_reason_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audit.quarantine_reason_trends(_outcomes(spark, base_dir))
+
+
 def pickup_hotspot_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return modeling.pickup_hotspot_clusters(_silver(spark, base_dir), k=8)
