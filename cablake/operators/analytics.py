@@ -85,19 +85,30 @@ def with_dropoff_grid(m: DataFrame, precision: int = 2) -> DataFrame:
 
 
 def top_demand_cells(m: DataFrame, k: int = 10) -> DataFrame:
-    """The k busiest pickup cells of each month with their share of the month's trips."""
+    """The k busiest pickup cells of each month with their share of the month's trips.
+
+    The ranking keeps k rows per month, which Spark applies map-side before
+    the shuffle; the month's trip total comes from a one-row-per-month
+    aggregate joined back, so no window spans all of a month's cells.
+    """
     cells = m.groupBy("pickup_month", "pickup_lat_grid", "pickup_lon_grid").agg(
         trip_count(), round2(mean("total")).alias("avg_total_amount")
     )
-    month = Window.partitionBy("pickup_month")
-    cells = cells.withColumn("share", F.col("trip_count") / F.sum("trip_count").over(month))
     order = [
         F.desc("trip_count"),
         F.asc_nulls_last("pickup_lat_grid"),
         F.asc_nulls_last("pickup_lon_grid"),
     ]
-    return ranked(cells, ["pickup_month"], order, k).select(
-        "pickup_month", "rank", "pickup_lat_grid", "pickup_lon_grid", "trip_count", "share", "avg_total_amount"
+    months = m.groupBy("pickup_month").agg(trip_count().alias("_month_trips"))
+    top = ranked(cells, ["pickup_month"], order, k)
+    return top.join(months, "pickup_month").select(
+        "pickup_month",
+        "rank",
+        "pickup_lat_grid",
+        "pickup_lon_grid",
+        "trip_count",
+        (F.col("trip_count") / F.col("_month_trips")).alias("share"),
+        "avg_total_amount",
     )
 
 

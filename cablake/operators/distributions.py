@@ -85,9 +85,10 @@ def approx_heavy_cells(silver: DataFrame, precision: int = 2, share: float = 0.0
         grid(F.col("pickup_latitude"), precision).alias("pickup_lat_grid"),
         grid(F.col("pickup_longitude"), precision).alias("pickup_lon_grid"),
     ).agg(F.count(F.lit(1)).alias("approx_count"))
-    month = Window.partitionBy("pickup_month")
+    # One row per month, joined back: no window spans all of a month's cells.
+    months = silver.groupBy("pickup_month").agg(F.count(F.lit(1)).alias("_n"))
     return (
-        cells.withColumn("_n", F.sum("approx_count").over(month))
+        cells.join(months, "pickup_month")
         .where(F.col("approx_count") >= F.col("_n") * share)
         .drop("_n")
     )
