@@ -45,17 +45,20 @@ def silver_clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def gold_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store silver, then all seven indicator tables; returns rows per table."""
+    """Store all seven indicator tables of the delivered lines' silver trips; returns rows per table.
+
+    Silver is computed in the same job and reduced once into the gold cube.
+    """
     lake = _lake(spark, "gold")
-    build_silver(spark, tables.trip_records(spark, base_dir), lake.silver)
-    return build_gold(spark, read_silver(spark, lake.silver), lake.gold, DEFAULT_CONFIG)
+    silver = silver_trips(tables.trip_records(spark, base_dir), DEFAULT_CONFIG.rules)
+    return build_gold(spark, silver, lake.gold, DEFAULT_CONFIG)
 
 
 def dashboard_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the indicator tables and publish them as named CSV files; returns the export report."""
     lake = _lake(spark, "export")
-    build_silver(spark, tables.trip_records(spark, base_dir), lake.silver)
-    build_gold(spark, read_silver(spark, lake.silver), lake.gold, DEFAULT_CONFIG)
+    silver = silver_trips(tables.trip_records(spark, base_dir), DEFAULT_CONFIG.rules)
+    build_gold(spark, silver, lake.gold, DEFAULT_CONFIG)
     return export_dashboard(spark, lake.gold, f"{lake.root}/extracts")
 
 
