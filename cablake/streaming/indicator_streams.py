@@ -180,9 +180,10 @@ def start_hourly_counts_watermarked(
 
     The event time is the pickup.  A trip cannot start after its file landed,
     so pickups later than their file's arrival are discarded before they can
-    push the watermark into the future.  Trips arriving after their hour's
-    window has closed (pickup older than the latest pickup seen minus
-    `lateness`) are dropped by Spark, and each hour's count is appended once.
+    push the watermark into the future.  The watermark trails the latest
+    pickup seen by `lateness`; a trip whose hour ended before the watermark
+    of the previous batch is dropped by Spark, and each hour's count is
+    appended once, when its window closes.
     """
     session.prepare(spark)
     lines = with_arrival(line_files_stream(spark, landing_dir, files_per_batch), manifest)
