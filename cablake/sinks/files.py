@@ -72,3 +72,7 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
     if "/_staging-" not in folder:
         raise ValueError(f"refusing to delete {folder}: not a staging folder of this library")
     _fs(spark, folder).delete(_path(spark, folder), True)
+
+
+def make_dirs(spark: SparkSession, folder: str) -> None:
+    _fs(spark, folder).mkdirs(_path(spark, folder))

@@ -1,13 +1,17 @@
-"""Continuous raw ingest: landing line files appended to the raw layer with lineage.
-
-The raw layer is written by Spark's file sink, whose commit log in the
-checkpoint and the sink's own metadata make every file's lines land exactly
-once, also across stops and restarts.  Readers of the output folder see only
-committed batches.
+"""Continuous raw ingest: landing files appended to the raw layer with lineage.
+
+Line files (Parquet with the declared text schema of a delivered line) are
+written by Spark's file sink, whose commit log in the checkpoint and the
+sink's own metadata make every file's lines land exactly once, also across
+stops and restarts; readers of the output folder see only committed
+batches.  Landing CSV files are read as text and bound by their own headers
+in each micro-batch (`start_raw_csv_stream`).
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,8 +19,11 @@ from pyspark.sql.streaming import StreamingQuery
 from cablake import session
 from cablake.functions.parsing import base_name, month_from_name
 from cablake.schemas import RAW_LAYER_SCHEMA
+from cablake.sinks import files
 from cablake.streaming.sources import line_files_stream
 
+log = logging.getLogger(__name__)
+
 
 def with_stream_lineage(lines: DataFrame) -> DataFrame:
     """Lineage of streamed lines: the batch's write time and the delivery month."""
@@ -86,3 +93,79 @@ def read_stream_raw_layer(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The committed rows of a raw layer written by the stream."""
     return spark.read.schema(RAW_LAYER_SCHEMA).parquet(raw_dir).select(*RAW_LAYER_SCHEMA.fieldNames())
 
+
+
+def write_batch_files(spark: SparkSession, rows: DataFrame, raw_dir: str, batch_id: int) -> None:
+    """Add one micro-batch's rows to the raw layer under names fixed by the batch id.
+
+    Each delivery month of the batch becomes exactly one file,
+    `ref_month=<m>/batch-<id>.parquet`, written to a staging folder first and
+    then renamed into place.  Re-running a batch after a failure renames the
+    same files over themselves, so the layer holds each batch once.
+    """
+    staging = files.staging_folder(raw_dir)
+    (
+        rows.select(*RAW_LAYER_SCHEMA.fieldNames())
+        .repartition("ref_month")
+        .write.mode("errorifexists")
+        .partitionBy("ref_month")
+        .parquet(staging)
+    )
+    for month_dir in files.list_names(spark, staging):
+        if not month_dir.startswith("ref_month="):
+            continue
+        parts = [n for n in files.list_names(spark, f"{staging}/{month_dir}") if n.endswith(".parquet")]
+        if len(parts) != 1:
+            raise RuntimeError(f"expected one file for {month_dir} in batch {batch_id}, found {parts}")
+        files.make_dirs(spark, f"{raw_dir}/{month_dir}")
+        files.move_replacing(spark, f"{staging}/{month_dir}/{parts[0]}", f"{raw_dir}/{month_dir}/batch-{batch_id:012d}.parquet")
+    files.remove_own_folder(spark, staging)
+
+
+def start_raw_csv_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    raw_dir: str,
+    checkpoint_dir: str,
+    files_per_batch: int = 1,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Append landing CSV files to the raw layer as they arrive, each bound by its own header.
+
+    The stream reads the files as text lines with their file and split.  A
+    micro-batch holds whole files, so each batch numbers its lines, takes
+    every file's header from its first line, binds the values by name and
+    adds lineage; the rows are then added under batch-named files (see
+    `write_batch_files`), which makes the layer exactly-once across restarts.
+    Rows loaded per file are logged as each batch completes.
+    """
+    from cablake.sources.csv_delivery import bind_by_header, headers_of, numbered_lines
+
+    session.prepare(spark)
+    text = (
+        spark.readStream.format("text")
+        .option("pathGlobFilter", "*.csv")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .load(landing_dir)
+        .select(
+            F.col("value"),
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_block_start").alias("_block"),
+        )
+    )
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            lines = numbered_lines(batch)
+            delivered = with_stream_lineage(bind_by_header(lines, headers_of(lines))).persist()
+            write_batch_files(spark, delivered, raw_dir, batch_id)
+            for row in delivered.groupBy("source_file").count().collect():
+                log.info("batch %d loaded %d rows from %s", batch_id, row["count"], row["source_file"])
+            delivered.unpersist()
+        finally:
+            batch.unpersist()
+
+    writer = text.writeStream.option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/raw_csv").foreachBatch(load)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()

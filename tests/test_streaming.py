@@ -174,3 +174,33 @@ def test_watermark_drops_trips_whose_hour_has_closed(spark, landing, tmp_path):
         .collect()
     }
     assert counts[1] == 2 and counts[2] == 1 and counts[12] == 2
+
+
+def test_csv_stream_binds_each_header_and_survives_a_rerun(spark, tmp_path):
+    from cablake.plans.raw_ingest import read_raw_layer
+    from cablake.streaming.raw_stream import start_raw_csv_stream
+
+    header = ",".join(TRIP_VALUE_COLUMNS)
+    moved = ",".join([c for c in TRIP_VALUE_COLUMNS if c != "payment_type"][:3] + ["payment_type"]
+                     + [c for c in TRIP_VALUE_COLUMNS if c != "payment_type"][3:])
+    landing_dir = tmp_path / "landing"
+    landing_dir.mkdir()
+
+    def line(order, **change):
+        row = dict(BASE)
+        row.update(change)
+        return ",".join(row[c] for c in order.split(","))
+
+    (landing_dir / "t_2016-01.csv").write_text(header + "\n" + line(header) + "\n" + line(header, payment_type="3") + "\n")
+    raw_dir, ckpt = str(tmp_path / "raw"), str(tmp_path / "ckpt")
+    run(start_raw_csv_stream(spark, str(landing_dir), raw_dir, ckpt))
+    (landing_dir / "t_2016-02.csv").write_text(moved + "\n" + line(moved, payment_type="2") + "\n")
+    (landing_dir / "_ignored.csv").write_text(header + "\n" + line(header) + "\n")
+    run(start_raw_csv_stream(spark, str(landing_dir), raw_dir, ckpt))
+    run(start_raw_csv_stream(spark, str(landing_dir), raw_dir, ckpt))
+    rows = sorted((r.source_file, r.line_no, r.payment_type, r.ref_month) for r in read_raw_layer(spark, raw_dir).collect())
+    assert rows == [
+        ("t_2016-01.csv", 2, "1", "2016-01"),
+        ("t_2016-01.csv", 3, "3", "2016-01"),
+        ("t_2016-02.csv", 2, "2", "2016-02"),
+    ]
