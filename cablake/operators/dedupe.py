@@ -37,18 +37,6 @@ def dedupe_trips(rows: DataFrame, valid: Column | None = None) -> DataFrame:
     )
 
 
-def survivor_ids(rows: DataFrame, valid: Column | None = None) -> DataFrame:
-    """(source_file, line_no) of each trip key's survivor among valid rows."""
-    ident = F.struct(*LINE_ID_COLUMNS)
-    candidate = ident if valid is None else F.when(valid, ident)
-    return (
-        rows.groupBy(*DEDUPE_KEY)
-        .agg(F.min(candidate).alias("_id"))
-        .where(F.col("_id").isNotNull())
-        .select(*[F.col(f"_id.{c}").alias(c) for c in LINE_ID_COLUMNS])
-    )
-
-
 def duplicate_groups(valid: DataFrame) -> DataFrame:
     """Trip keys held by two or more valid rows, with the copy that was kept."""
     p = F.col("payment_type")
