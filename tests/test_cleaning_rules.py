@@ -227,3 +227,25 @@ def test_outcomes_partition_every_line_once(spark):
     assert out.count() == df.count()
     kept = out.where("outcome = 'kept'").count()
     assert kept == silver_trips(df).count()
+
+
+def test_hot_trip_key_keeps_one_survivor(spark):
+    # Made-up delivery where one trip is repeated in a third of all lines,
+    # spread over several files and partitions.
+    hot = [{"payment_type": str(1 + i % 6)} for i in range(300)]
+    cold = [{"total_amount": f"{20 + i / 100:.2f}"} for i in range(600)]
+    rows = []
+    schema = "source_file string, line_no bigint, " + ", ".join(f"{c} string" for c in TRIP_VALUE_COLUMNS)
+    for i, change in enumerate(hot + cold):
+        row = dict(BASE)
+        row.update(change)
+        rows.append((f"cab_trips_2016-01_{i % 7:03d}.csv", 2 + i, *[row[c] for c in TRIP_VALUE_COLUMNS]))
+    df = spark.createDataFrame(rows, schema).repartition(12)
+    silver = silver_trips(df)
+    assert silver.count() == 601
+    survivor = silver.where("total_amount = 14.80").collect()
+    assert [(r.source_file, r.line_no) for r in survivor] == [("cab_trips_2016-01_000.csv", 2)]
+    counts = {r.outcome: r["count"] for r in line_outcomes(df).groupBy("outcome").count().collect()}
+    assert counts == {"kept": 601, "duplicate": 299}
+    plan = silver._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min" in plan
