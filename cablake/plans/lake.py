@@ -74,14 +74,20 @@ class Delivery:
 
 def refresh_lake(
     spark: SparkSession,
-    delivery: Delivery,
+    delivery: Delivery | str,
     lake_dir: str,
     export_dir: str,
     config: LakeConfig = DEFAULT_CONFIG,
     loaded_at: datetime | None = None,
 ) -> DataFrame:
-    """Ingest, rebuild silver, compute gold and export; returns the stored monthly revenue."""
+    """Ingest, rebuild silver, compute gold and export; returns the stored monthly revenue.
+
+    `delivery` is a landing folder of CSV files or a `Delivery` of stored
+    tables.  The stages run in order and any failure stops the ones after it.
+    """
     session.prepare(spark)
+    if isinstance(delivery, str):
+        delivery = Delivery.from_landing(spark, delivery)
     lake = LakeLayout(lake_dir)
     ingest_lines(spark, delivery.lines, delivery.manifest, lake.raw, loaded_at)
     build_silver(spark, read_raw_layer(spark, lake.raw), lake.silver, lake.quarantine, config.rules)

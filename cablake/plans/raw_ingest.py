@@ -79,3 +79,15 @@ def store_raw_layer(spark: SparkSession, rows: DataFrame, raw_dir: str) -> None:
         .partitionBy("ref_month")
         .parquet(raw_dir)
     )
+
+
+def ingest_landing(spark: SparkSession, landing_dir: str, raw_dir: str, loaded_at: datetime | None = None) -> DataFrame:
+    """Load the CSV files of a landing folder into the raw layer; returns rows loaded per file.
+
+    Files are listed and their headers read by Spark; each file's columns are
+    bound by its own header, every value stays text.
+    """
+    from cablake.sources.csv_delivery import read_delivery
+
+    manifest = landing.list_landing(spark, landing_dir)
+    return ingest_lines(spark, read_delivery(spark, landing_dir, manifest), manifest, raw_dir, loaded_at)

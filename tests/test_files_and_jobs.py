@@ -121,7 +121,7 @@ def test_full_refresh_from_landing_csv(spark, tmp_path):
     landing = tmp_path / "landing"
     write_landing(landing)
     lake = tmp_path / "lake"
-    revenue = refresh_lake(spark, Delivery.from_landing(spark, str(landing)), str(lake), str(tmp_path / "out"))
+    revenue = refresh_lake(spark, str(landing), str(lake), str(tmp_path / "out"))
     rows = {r.pickup_month: r for r in revenue.collect()}
     assert set(rows) == {"2015-01", "2016-01", "2016-02"}
     assert rows["2016-01"].trip_count == 2 and rows["2016-01"].total_revenue == 30.6
@@ -267,3 +267,13 @@ def test_upsert_rewrites_only_touched_months(spark, tmp_path):
     after = sorted((Path(lake.gold) / "revenue_by_period" / "pickup_month=2015-12").glob("*.parquet"))
     assert [p.read_bytes() for p in after] == before
     assert read_silver(spark, lake.silver).count() == 2
+
+
+def test_ingest_landing_reads_csv_folder(spark, tmp_path):
+    from cablake.plans.raw_ingest import ingest_landing
+
+    landing = tmp_path / "landing"
+    write_landing(landing)
+    counts = {r.source_file: r.rows_loaded for r in ingest_landing(spark, str(landing), str(tmp_path / "raw")).collect()}
+    assert counts == {"trips_2016-01.csv": 2, "trips_2015-01.csv": 1, "trips_2016-02.csv": 1, "trips_2016-03.csv": 0}
+    assert read_raw_layer(spark, str(tmp_path / "raw")).count() == 4
