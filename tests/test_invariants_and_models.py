@@ -154,3 +154,12 @@ def test_rolling_window_counts_missing_days_as_zero(spark):
     m = df.withColumns({"n": F.lit(1).cast("long"), "s_total": F.col("total_amount"), "c_total": F.lit(1).cast("long")})
     got = {r.pickup_date.isoformat(): (r.trips_7d, r.revenue_7d) for r in analytics.rolling_7day_trips(m).collect()}
     assert got == {"2016-01-01": (2, 3.0), "2016-01-05": (3, 7.0), "2016-01-09": (2, 12.0)}
+
+
+def test_lineage_stamps_one_load_time_and_the_file_month(spark, folder):
+    stamped = queries.lineage_columns(spark, folder)
+    assert stamped.select("ingestion_timestamp").distinct().count() == 1
+    months = {r.source_file: r.ref_month for r in stamped.select("source_file", "ref_month").distinct().collect()}
+    assert months["cab_trips_2016-13_000_0000.csv"] == "2016-13"
+    assert months["cab_trips_backfill_000_0000.csv"] == "unknown"
+    assert stamped.count() == tables.trip_records(spark, folder).count()
