@@ -80,3 +80,22 @@ def spread_small_input(df: DataFrame) -> DataFrame:
         spread = df.repartition(cores)
         return spread.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
     return df
+
+
+def start_stream(spark: SparkSession, writer, state_partitions: int | None = None, path: str | None = None):
+    """Start a streaming query with `state_partitions` shuffle partitions.
+
+    A stateful query keeps one state store per shuffle partition, and the
+    count is fixed in its checkpoint at the first start.  Batch defaults are
+    sized for large shuffles and would give a stream thousands of tiny state
+    stores, so the count is chosen here: by default the cluster's
+    parallelism.  The session's own setting is restored once the query has
+    taken its copy of the configuration.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start(path) if path is not None else writer.start()
+    finally:
+        spark.conf.set(key, previous)

@@ -33,8 +33,9 @@ def silver_stream(spark: SparkSession, silver_dir: str, files_per_batch: int = 8
     return spark.readStream.schema(SILVER_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(silver_dir)
 
 
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+def _start(spark, writer, available_now: bool, state_partitions: int | None, path: str | None = None):
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return session.start_stream(spark, writer, state_partitions, path)
 
 
 def upsert_by_key(spark: SparkSession, fresh: DataFrame, path: str, keys) -> None:
@@ -78,6 +79,7 @@ def start_measure_stream(
     name: str,
     config: LakeConfig = DEFAULT_CONFIG,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running measure totals per `keys`; after each batch `publish(totals)` is upserted by key."""
     session.prepare(spark)
@@ -96,10 +98,12 @@ def start_measure_stream(
         .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/{name}")
         .foreachBatch(upsert)
     )
-    return _trigger(writer, available_now).start()
+    return _start(spark, writer, available_now, state_partitions)
 
 
-def start_trips_by_hour_stream(spark, silver_dir, table_dir, checkpoint_dir, available_now=True) -> StreamingQuery:
+def start_trips_by_hour_stream(
+    spark, silver_dir, table_dir, checkpoint_dir, available_now=True, state_partitions=None
+) -> StreamingQuery:
     """Hourly trips and average ticket per month, upserted after each batch."""
     return start_measure_stream(
         spark,
@@ -110,10 +114,13 @@ def start_trips_by_hour_stream(spark, silver_dir, table_dir, checkpoint_dir, ava
         indicators.trips_by_hour,
         "trips_by_hour",
         available_now=available_now,
+        state_partitions=state_partitions,
     )
 
 
-def start_revenue_stream(spark, silver_dir, table_dir, checkpoint_dir, available_now=True) -> StreamingQuery:
+def start_revenue_stream(
+    spark, silver_dir, table_dir, checkpoint_dir, available_now=True, state_partitions=None
+) -> StreamingQuery:
     """Monthly revenue, upserted after each batch (late files update their own month)."""
     return start_measure_stream(
         spark,
@@ -124,11 +131,12 @@ def start_revenue_stream(spark, silver_dir, table_dir, checkpoint_dir, available
         indicators.revenue_by_period,
         "revenue_by_period",
         available_now=available_now,
+        state_partitions=state_partitions,
     )
 
 
 def start_peak_hours_stream(
-    spark, silver_dir, table_dir, checkpoint_dir, k: int = 5, available_now: bool = True
+    spark, silver_dir, table_dir, checkpoint_dir, k: int = 5, available_now: bool = True, state_partitions=None
 ) -> StreamingQuery:
     """Top-k hours per month: hourly counts are upserted, then the touched months re-ranked."""
     session.prepare(spark)
@@ -162,7 +170,7 @@ def start_peak_hours_stream(
         .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/peak_hours")
         .foreachBatch(upsert)
     )
-    return _trigger(writer, available_now).start()
+    return _start(spark, writer, available_now, state_partitions)
 
 
 def start_hourly_counts_watermarked(
@@ -175,6 +183,7 @@ def start_hourly_counts_watermarked(
     rules: QualityRules = DEFAULT_RULES,
     files_per_batch: int = 1,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Trips per pickup hour with a lateness limit; a window is written once it closes.
 
@@ -204,7 +213,7 @@ def start_hourly_counts_watermarked(
         .outputMode("append")
         .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/hourly_watermarked")
     )
-    return _trigger(writer, available_now).start(out_dir)
+    return _start(spark, writer, available_now, state_partitions, out_dir)
 
 
 def read_published(spark: SparkSession, table_dir: str, name: str, schema: str) -> DataFrame:

@@ -40,6 +40,7 @@ def start_raw_ingest_stream(
     checkpoint_dir: str,
     files_per_batch: int = 1,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append landing lines to `raw_dir` (partitioned by ref_month); returns the running query."""
     session.prepare(spark)
@@ -53,7 +54,7 @@ def start_raw_ingest_stream(
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start(raw_dir)
+    return session.start_stream(spark, writer, state_partitions, raw_dir)
 
 
 def start_file_counts_stream(
@@ -63,6 +64,7 @@ def start_file_counts_stream(
     checkpoint_dir: str,
     files_per_batch: int = 1,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep a table of rows loaded per delivered file, rewritten after every batch.
 
@@ -86,7 +88,7 @@ def start_file_counts_stream(
         .foreachBatch(publish)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return session.start_stream(spark, writer, state_partitions)
 
 
 def read_stream_raw_layer(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -129,6 +131,7 @@ def start_raw_csv_stream(
     checkpoint_dir: str,
     files_per_batch: int = 1,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append landing CSV files to the raw layer as they arrive, each bound by its own header.
 
@@ -168,4 +171,4 @@ def start_raw_csv_stream(
 
     writer = text.writeStream.option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/raw_csv").foreachBatch(load)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return session.start_stream(spark, writer, state_partitions)

@@ -80,6 +80,7 @@ def start_silver_stream(
     rules: QualityRules = DEFAULT_RULES,
     files_per_batch: int = 1,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append first-arrived valid trips to `silver_dir` (partitioned by pickup_month)."""
     session.prepare(spark)
@@ -92,7 +93,7 @@ def start_silver_stream(
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start(silver_dir)
+    return session.start_stream(spark, writer, state_partitions, silver_dir)
 
 
 def read_stream_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
