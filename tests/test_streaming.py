@@ -204,3 +204,28 @@ def test_csv_stream_binds_each_header_and_survives_a_rerun(spark, tmp_path):
         ("t_2016-01.csv", 3, "3", "2016-01"),
         ("t_2016-02.csv", 2, "2", "2016-02"),
     ]
+
+
+def test_silver_stream_matches_first_arrival_reference(spark, landing, tmp_path):
+    import duckdb
+
+    from cablake.operators import reference_sql
+    from tests.compare import assert_same_rows
+
+    silver_dir, ckpt = str(tmp_path / "silver"), str(tmp_path / "ckpt")
+    copy = {"total_amount": "25.00"}
+    landing.land("m_2016-01.csv", [(2, {**copy, "payment_type": "2"}), (3, {}), (4, {"fare_amount": "NaN"})])
+    landing.land("b_2016-01.csv", [(2, {**copy, "payment_type": "4"}), (3, {"VendorID": None}), (4, {"VendorID": None})])
+    run(start_silver_stream(spark, landing.dir, landing.manifest(), silver_dir, ckpt))
+    landing.land("a_2016-02.csv", [(2, copy), (3, {"total_amount": "35.00"})])
+    run(start_silver_stream(spark, landing.dir, landing.manifest(), silver_dir, ckpt))
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    trip_records = landing.lines().toPandas()
+    landing_files = landing.manifest().toPandas()
+    con.register("trip_records", trip_records)
+    con.register("landing_files", landing_files)
+    want = con.execute(reference_sql.statement("silver_first_arrival")).df()
+    got = read_stream_silver(spark, silver_dir).toPandas()
+    assert len(want) == 4
+    assert_same_rows(got, want, list(want.columns), label="first arrival")
