@@ -197,7 +197,8 @@ def start_hourly_counts_watermarked(
     session.prepare(spark)
     lines = with_arrival(line_files_stream(spark, landing_dir, files_per_batch), manifest)
     trips = typed_trips(lines, carry=["_landed_at"]).where(first_failed_rule(rules).isNull())
-    plausible = trips.where(F.col("tpep_pickup_datetime") <= F.col("_landed_at"))
+    # Files missing from the manifest have no arrival time to judge by; their trips are kept.
+    plausible = trips.where(F.col("_landed_at").isNull() | (F.col("tpep_pickup_datetime") <= F.col("_landed_at")))
     counts = (
         plausible.withWatermark("tpep_pickup_datetime", lateness)
         .groupBy(F.window("tpep_pickup_datetime", "1 hour"))
