@@ -32,6 +32,28 @@ def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.trip_records(spark, base_dir)
 
 
+def _lines(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Delivered lines with only the raw columns a line-level report reads.
+
+    Selecting before typing keeps every later step, including the spreading
+    of a small input, to those columns; absent columns type as NULL.
+    """
+    return _raw(spark, base_dir).select(*ID, *columns)
+
+
+PICKUP = "tpep_pickup_datetime"
+DROPOFF = "tpep_dropoff_datetime"
+RULE_INPUTS = {
+    "required": (PICKUP, DROPOFF, "trip_distance", "pickup_latitude", "pickup_longitude",
+                 "dropoff_latitude", "dropoff_longitude", "total_amount"),
+    "bounding_box": ("pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude"),
+    "distance": ("trip_distance",),
+    "duration": (PICKUP, DROPOFF),
+    "passengers": ("passenger_count",),
+    "amounts": ("fare_amount", "tip_amount", "total_amount"),
+}
+
+
 def _manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     session.prepare(spark)
     return tables.landing_files(spark, base_dir)
@@ -57,31 +79,31 @@ def cast_types(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trip_duration(spark: SparkSession, base_dir: str) -> DataFrame:
-    return typed_trips(_raw(spark, base_dir)).select(*ID, "trip_duration_min")
+    return typed_trips(_lines(spark, base_dir, PICKUP, DROPOFF)).select(*ID, "trip_duration_min")
 
 
 def calendar_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return typed_trips(_raw(spark, base_dir)).select(
+    return typed_trips(_lines(spark, base_dir, PICKUP)).select(
         *ID, "pickup_hour", "pickup_dayofweek", "pickup_date", "pickup_month"
     )
 
 
 def trip_speed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return typed_trips(_raw(spark, base_dir)).select(*ID, "avg_speed_mph")
+    return typed_trips(_lines(spark, base_dir, PICKUP, DROPOFF, "trip_distance")).select(*ID, "avg_speed_mph")
 
 
 def payment_labels(spark: SparkSession, base_dir: str) -> DataFrame:
-    typed = typed_trips(_raw(spark, base_dir))
+    typed = typed_trips(_lines(spark, base_dir, "payment_type"))
     return typed.select(*ID, "payment_type", payment_label(F.col("payment_type")).alias("payment_type_label"))
 
 
 def weekday_labels(spark: SparkSession, base_dir: str) -> DataFrame:
-    typed = typed_trips(_raw(spark, base_dir))
+    typed = typed_trips(_lines(spark, base_dir, PICKUP))
     return typed.select(*ID, "pickup_dayofweek", weekday_name(F.col("pickup_dayofweek")).alias("weekday_name"))
 
 
 def grid_cell(spark: SparkSession, base_dir: str) -> DataFrame:
-    typed = typed_trips(_raw(spark, base_dir))
+    typed = typed_trips(_lines(spark, base_dir, "pickup_latitude", "pickup_longitude"))
     return with_grid_cell(typed, DEFAULT_CONFIG.grid_precision).select(*ID, "pickup_lat_grid", "pickup_lon_grid")
 
 
@@ -121,7 +143,7 @@ def header_layout_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _rule(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    typed = typed_trips(_raw(spark, base_dir))
+    typed = typed_trips(_lines(spark, base_dir, *RULE_INPUTS[name]))
     return typed.where(RULES[name](DEFAULT_CONFIG.rules)).select(*ID)
 
 

@@ -48,3 +48,14 @@ def test_gold_cube_is_one_aggregation_over_silver(spark, data_root):
     silver = silver_trips(tables.trip_records(spark, str(data_root / "sf0.01")).repartition(16))
     plan = plan_of(indicators.gold_cube(silver))
     assert plan.count("hashpartitioning(pickup_month") == 1
+
+
+def test_line_reports_read_only_their_columns(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    plan = plan_of(queries.grid_cell(spark, folder))
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "pickup_latitude" in scan and "pickup_longitude" in scan
+    assert "total_amount" not in scan and "VendorID" not in scan
+    plan = plan_of(queries.filter_passengers(spark, folder))
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "passenger_count" in scan and "fare_amount" not in scan
