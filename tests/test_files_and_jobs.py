@@ -277,3 +277,34 @@ def test_ingest_landing_reads_csv_folder(spark, tmp_path):
     counts = {r.source_file: r.rows_loaded for r in ingest_landing(spark, str(landing), str(tmp_path / "raw")).collect()}
     assert counts == {"trips_2016-01.csv": 2, "trips_2015-01.csv": 1, "trips_2016-02.csv": 1, "trips_2016-03.csv": 0}
     assert read_raw_layer(spark, str(tmp_path / "raw")).count() == 4
+
+
+def test_landing_validation_boundaries(spark):
+    from cablake.sources.landing import landing_validation
+
+    # Made-up landing manifest and delivered lines.
+    t0 = dt.datetime(2016, 4, 5, 0, 0, 0)
+    manifest = spark.createDataFrame(
+        [
+            ("a_2016-01.csv", t0, 10, HEADER_2016),
+            ("b_2016-01.csv", t0 + dt.timedelta(hours=24), 10, HEADER_2016),
+            ("c_2016-01.csv", t0 + dt.timedelta(hours=24, seconds=1), 10, HEADER_2015),
+            (".d_2016-01.csv", t0 + dt.timedelta(days=3), 10, HEADER_2016),
+            ("e_2016-13.csv", t0, 10, " vendorid ,TPEP_PICKUP_DATETIME"),
+            ("notes.txt", t0, 5, None),
+        ],
+        "file_name string, landed_at timestamp, byte_size bigint, header_line string",
+    )
+    lines = _lines(spark, [("a_2016-01.csv", 2, *_values()), ("a_2016-01.csv", 3, *_values())])
+    got = {r.file_name: r for r in landing_validation(manifest, lines).collect()}
+    assert got["a_2016-01.csv"].data_rows == 2 and got["a_2016-01.csv"].missing_columns == []
+    assert got["b_2016-01.csv"].redelivered is False  # exactly 24 hours later
+    assert got["c_2016-01.csv"].redelivered is True
+    assert got["c_2016-01.csv"].missing_columns == ["improvement_surcharge"]
+    assert got[".d_2016-01.csv"].is_csv is False and got[".d_2016-01.csv"].redelivered is False
+    e = got["e_2016-13.csv"]
+    assert (e.ref_month, e.month_valid) == ("2016-13", False)
+    assert "VendorID" not in e.missing_columns and "tpep_pickup_datetime" not in e.missing_columns
+    assert len(e.missing_columns) == 17
+    notes = got["notes.txt"]
+    assert (notes.is_csv, notes.ref_month, notes.missing_columns, notes.data_rows) == (False, "unknown", None, 0)
