@@ -11,6 +11,7 @@ later refresh can replace single months, and copied to a one-file CSV.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -58,13 +59,19 @@ def build_gold(
     session.checkpoint_root(spark)
     cube = indicators.gold_cube(silver, config.grid_precision).checkpoint(eager=True)
     run = uuid.uuid4().hex[:8]
-    counts = []
-    for name, table in gold_tables(cube, config).items():
+
+    def store(item) -> tuple[str, int]:
+        name, table = item
         path = f"{gold_dir.rstrip('/')}/{name}"
         observed = Observation(f"{name}_{run}")
         write_gold_table(table.observe(observed, F.count(F.lit(1)).alias("n")), path)
         write_csv_copy(table, f"{path}_csv", indicators.GOLD_KEYS[name])
-        counts.append((name, int(observed.get["n"])))
+        return name, int(observed.get["n"])
+
+    # The tables are small, independent reads of the checkpointed cube: their
+    # writes are submitted as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = list(pool.map(store, gold_tables(cube, config).items()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
