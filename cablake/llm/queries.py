@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cablake.llm import quality_classifier as classifier
 from cablake.llm import quality_rules as rules
 from cablake.llm.piece_encoding import encode_pieces
+from cablake.llm.simhash import near_duplicates
 from cablake.llm.token_counts import count_tokens
 from cablake.session import scratch_dir
 
@@ -59,3 +60,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = classifier.train_quality_model(docs, labels.where(_remainder(5) != 0))
     scored = classifier.score_quality(docs, model, ["doc_id"])
     return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score", F.col("accepted").cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document and name its group of near duplicates."""
+    found = near_duplicates(_table(spark, folder, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")

@@ -160,3 +160,25 @@ def map_texts(docs: DataFrame, keep: list[str], text: str, added: str, function:
                 yield pa.RecordBatch.from_arrays([*piece.columns[:-1], *arrays], names=schema.names)
 
     return docs.select(*[F.col(f"`{name}`") for name in keep], F.col(f"`{text}`").alias(TEXT)).mapInArrow(run, schema)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
+    """Batches of at least `rows` rows that never cut a run of equal keys.
+
+    The input is sorted by `key`; a run of equal keys is held in memory.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        held.append(batch)
+        if sum(x.num_rows for x in held) < rows:
+            continue
+        whole = pa.concat_batches(held)
+        keys = whole.column(key).to_numpy(zero_copy_only=False)
+        cut = int(np.flatnonzero(np.append(keys[1:] != keys[:-1], False))[-1:].sum() + 1) if keys[0] != keys[-1] else 0
+        if cut:
+            yield whole.slice(0, cut)
+        held = [whole.slice(cut)]
+    if held:
+        yield pa.concat_batches(held)
