@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cablake.llm import quality_classifier as classifier
 from cablake.llm import quality_rules as rules
+from cablake.llm.decontamination import find_passages
 from cablake.llm.piece_encoding import encode_pieces
 from cablake.llm.simhash import near_duplicates
 from cablake.llm.token_counts import count_tokens
@@ -66,3 +67,17 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every document and name its group of near duplicates."""
     found = near_duplicates(_table(spark, folder, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Report how many words of every document repeat benchmark items, and which items."""
+    found = find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    hits = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select(
+        F.col("row.doc_id").alias("doc_id"),
+        "n_words",
+        hits.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )
