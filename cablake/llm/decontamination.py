@@ -93,11 +93,22 @@ def _blocks(benchmark: DataFrame, item_column: str, text_column: str) -> Iterato
         yield [tuple(row) for row in items.where(F.pmod(F.xxhash64("item", "text"), F.lit(count)) == block).collect()]
 
 
+def cut_spans(text: str, spans: list[dict[str, int]]) -> str:
+    """A text without the words of some spans, and without what stands between them."""
+    words = [match.span() for match in _WORD.finditer(text)]
+    parts, at = [], 0
+    for span in spans:
+        parts.append(text[at : words[span["start"]][0]])
+        at = words[span["end"] - 1][1]
+    return "".join([*parts, text[at:]])
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id", window: int = WINDOW) -> DataFrame:
-    """(row, text, n_words, spans, items) for every document, `row` holding all its columns.
+    """(row, text, n_words, spans, items, cut) for every document, `row` holding all its columns.
 
     `spans` are the [start, end) word places that benchmark phrases cover,
-    merged; `items` are the ids, as strings, of the items that they come from.
+    merged; `items` are the ids, as strings, of the items that they come from;
+    `cut` is the text without those spans, null where there are none.
     Null texts have no words, null items are not searched.  Documents are read
     once for each block of the benchmark, without a shuffle.
     """
@@ -107,6 +118,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_column: str = "tex
         F.lit(0).cast("long").alias("n_words"),
         F.array().cast("array<struct<start:int,end:int>>").alias("spans"),
         F.array().cast("array<string>").alias("items"),
+        F.lit(None).cast("string").alias("cut"),
     )
     schema: StructType = found.schema
     for items in _blocks(benchmark, item_column, "text"):
@@ -115,27 +127,19 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_column: str = "tex
         def search(batches: Iterator[pa.RecordBatch], phrases: Phrases = phrases) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for piece in pieces(batch, TEXT, SHARD_BYTES):
-                    spans, names, counts = [], [], []
+                    spans, names, counts, left = [], [], [], []
+                    texts = piece.column(TEXT).to_pylist()
                     before = zip(piece.column("spans").to_pylist(), piece.column("items").to_pylist(), strict=True)
-                    for (count, hit, items), (old, known) in zip(phrases.find(piece.column(TEXT).to_pylist()), before, strict=True):
+                    for (count, hit, items), (old, known) in zip(phrases.find(texts), before, strict=True):
                         for span in old:
                             hit[span["start"] : span["end"]] = True
                         edges = np.flatnonzero(np.diff(np.concatenate([[0], hit, [0]]))).tolist() if hit.any() else []
                         counts.append(count)
                         spans.append([{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2], strict=True)])
                         names.append(sorted(items.union(known)))
-                    new = [pa.array(values, piece.schema.field(name).type) for name, values in (("n_words", counts), ("spans", spans), ("items", names))]
+                        left.append(cut_spans(texts[len(left)], spans[-1]) if edges else None)
+                    new = [pa.array(values, piece.schema.field(name).type) for name, values in (("n_words", counts), ("spans", spans), ("items", names), ("cut", left))]
                     yield pa.RecordBatch.from_arrays([*piece.columns[:2], *new], names=piece.schema.names)
 
         found = found.mapInArrow(search, schema)
     return found.withColumnRenamed(TEXT, "text")
-
-
-def cut_spans(text: str, spans: list[tuple[int, int]]) -> str:
-    """A text without the words of some spans, and without what stands between them."""
-    words = [match.span() for match in _WORD.finditer(text)]
-    parts, at = [], 0
-    for start, end in spans:
-        parts.append(text[at : words[start][0]])
-        at = words[end - 1][1]
-    return "".join([*parts, text[at:]])

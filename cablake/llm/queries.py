@@ -16,6 +16,7 @@ from cablake.llm import quality_rules as rules
 from cablake.llm.decontamination import find_passages
 from cablake.llm.piece_encoding import encode_pieces
 from cablake.llm.simhash import near_duplicates
+from cablake.llm.substring_dedup import remove_repeats
 from cablake.llm.token_counts import count_tokens
 from cablake.session import scratch_dir
 
@@ -81,3 +82,10 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove repeated passages from every document and give a digest of the words that are left."""
+    found = remove_repeats(_table(spark, folder, "documents"))
+    words = F.trim(F.regexp_replace(F.coalesce("kept", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return found.select(F.col("row.doc_id").alias("doc_id"), "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

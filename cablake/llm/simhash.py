@@ -143,6 +143,10 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return dealt.repartition("place").sortWithinPartitions("place").mapInArrow(_links(max_bits), "a long, b long")
 
 
+def _fingerprints(docs: DataFrame, keep: list[str], text_column: str, shingle_words: int) -> DataFrame:
+    return map_texts(docs, keep, text_column, "print long", lambda texts: [fingerprint_texts(texts.to_pylist(), shingle_words).view(np.int64)])
+
+
 def near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
@@ -153,8 +157,25 @@ def near_duplicates(
     that links reach, null only where all of them are null.
     """
     checkpoint_root(docs.sparkSession)
-    prints = map_texts(docs, [id_column], text_column, "print long", lambda texts: [fingerprint_texts(texts.to_pylist(), shingle_words).view(np.int64)]).checkpoint()
+    prints = _fingerprints(docs, [id_column], text_column, shingle_words).checkpoint()
     roots = connected_components(near_links(prints.select("print").distinct(), max_bits))
     named = prints.join(roots, prints.print == roots.node, "left").select(f"`{id_column}`", "print", F.coalesce("root", "print").alias("_root"))
     smallest = named.groupBy("_root").agg(F.min(f"`{id_column}`").alias("component_id"))
     return named.join(smallest, "_root").select(f"`{id_column}`", "print", "component_id")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
+) -> DataFrame:
+    """One document of each group of near duplicates, with all its columns.
+
+    Of the documents that have the group's lowest fingerprint, the one with the
+    smallest id stays.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col(f"`{text_column}`").alias("_words"))
+    prints = _fingerprints(rows, ["row"], "_words", shingle_words)
+    others = connected_components(near_links(prints.select("print").distinct(), max_bits)).select(F.col("node").alias("print"))
+    own_id = F.col("row").getField(id_column)
+    order = F.struct(own_id.isNull(), own_id, F.xxhash64(F.col("row").getField(text_column)))
+    first = prints.groupBy("print").agg(F.min_by("row", order).alias("row"))
+    return first.join(others, "print", "left_anti").select("row.*")
