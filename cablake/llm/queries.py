@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cablake.llm import language_id as languages
 from cablake.llm import quality_classifier as classifier
 from cablake.llm import quality_rules as rules
 from cablake.llm.decontamination import find_passages
@@ -89,3 +90,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = remove_repeats(_table(spark, folder, "documents"))
     words = F.trim(F.regexp_replace(F.coalesce("kept", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return found.select(F.col("row.doc_id").alias("doc_id"), "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Identify every document's language with a network that has seen two thirds of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    found = languages.identify_languages(docs, languages.train_language_model(docs.where(_remainder(3) != 1)))
+    return found.select("doc_id", (_remainder(3) == 1).alias("held_out"), "lang_pred", "score")
