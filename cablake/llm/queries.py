@@ -15,6 +15,7 @@ from cablake.llm import language_id as languages
 from cablake.llm import quality_classifier as classifier
 from cablake.llm import quality_rules as rules
 from cablake.llm.decontamination import find_passages
+from cablake.llm.page_text import extract_main_text
 from cablake.llm.piece_encoding import encode_pieces
 from cablake.llm.simhash import near_duplicates
 from cablake.llm.substring_dedup import remove_repeats
@@ -97,3 +98,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     found = languages.identify_languages(docs, languages.train_language_model(docs.where(_remainder(3) != 1)))
     return found.select("doc_id", (_remainder(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every stored web page."""
+    found = extract_main_text(_table(spark, folder, "pages"))
+    return found.select(F.col("row.page_id").alias("page_id"), F.col("row.url").alias("url"), "text", F.length("text").cast("long").alias("n_chars"))
