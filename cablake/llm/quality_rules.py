@@ -33,10 +33,11 @@ from cablake.llm.text import (
 )
 
 BUCKETS = 1 << 14
+PRIOR = 1_000
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# Mean log ratio of an n-gram: e^-0.05 is 5 % less likely in trusted text.
-MIN_LOG_RATIO = -0.05
+# Mean log ratio of an n-gram: e^-0.2 is 18 % less likely in trusted text than in all text.
+MIN_LOG_RATIO = -0.2
 
 _WORD = (~byte_mask(WHITE_SPACE)).astype(np.uint8)
 _SYMBOL = byte_mask(b"#*$%&|<>")
@@ -60,7 +61,8 @@ def ngram_log_ratios(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_
 
     `trusted` holds the ids of trusted documents.  Every document is counted;
     each task adds up its own documents first, so that what reaches the driver
-    is one row for each of the `BUCKETS` buckets.  Counts start at one.
+    is one row for each of the `BUCKETS` buckets.  Trusted text starts as
+    `PRIOR` n-grams spread like all text, so that little of it says little.
     Without trusted documents, or without any, all ratios are zero.
     """
     ids = trusted.select(F.col(f"`{id_column}`").alias("_id")).distinct().withColumn("_trusted", F.lit(True))
@@ -79,13 +81,14 @@ def ngram_log_ratios(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_
         yield pa.RecordBatch.from_arrays([pa.array(seen), *(pa.array(x[seen]) for x in totals)], names=["bucket", "every", "good"])
 
     counted = marked.mapInArrow(count, "bucket long, every long, good long").groupBy("bucket").agg(F.sum("every"), F.sum("good"))
-    totals = np.ones((2, BUCKETS))
+    totals = np.zeros((2, BUCKETS))
     for bucket, every, good in counted.collect():
-        totals[:, bucket] += every, good
-    if totals[1].sum() == BUCKETS:
+        totals[:, bucket] = every, good
+    every, good = totals
+    if not good.any():
         return np.zeros(BUCKETS)
-    logs = np.log(totals / totals.sum(axis=1, keepdims=True))
-    return logs[1] - logs[0]
+    share = np.where(every > 0, every, 1) / every.sum()
+    return np.where(every > 0, np.log((good + PRIOR * share) / (good.sum() + PRIOR) / share), 0.0)
 
 
 def repeated_in_row(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
