@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cablake.config import DEDUPE_KEY, DEFAULT_RULES, LINE_ID_COLUMNS, RAW_COLUMNS, SILVER_COLUMNS, QualityRules
-from cablake.functions.parsing import month_from_name
-from cablake.session import spread_small_input
 from cablake.operators.dedupe import dedupe_trips
 from cablake.operators.features import with_derived_columns
 from cablake.operators.quality import first_failed_rule, quality_filter
@@ -19,7 +17,7 @@ def typed_trips(raw: DataFrame, carry=()) -> DataFrame:
 
     Columns named in `carry` travel along unchanged after the silver columns.
     """
-    typed = cast_types(normalize_schema(spread_small_input(raw)))
+    typed = cast_types(normalize_schema(raw))
     return with_derived_columns(typed).select(*SILVER_COLUMNS, *carry)
 
 
@@ -28,17 +26,19 @@ def valid_trips(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFram
     return quality_filter(typed_trips(raw), rules)
 
 
-def silver_trips(raw: DataFrame, rules: QualityRules = DEFAULT_RULES, only: Column | None = None) -> DataFrame:
+def silver_trips(raw: DataFrame, rules: QualityRules = DEFAULT_RULES, only: Column | None = None, columns=None) -> DataFrame:
     """The silver table: one typed, derived row per distinct valid trip.
 
     `only` optionally restricts the trips to those matching a condition on
     columns that all copies of a trip share (such as its pickup month).
+    `columns` names the columns to return; only those, the trip key and what
+    the rules test are read and shuffled.
     """
     checked = typed_trips(raw).withColumn("_failed", first_failed_rule(rules))
     valid = F.col("_failed").isNull()
     if only is not None:
         valid = valid & F.coalesce(only, F.lit(False))
-    return dedupe_trips(checked, valid).select(*SILVER_COLUMNS)
+    return dedupe_trips(checked, valid, columns or SILVER_COLUMNS)
 
 
 def line_outcomes(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
@@ -79,11 +79,6 @@ def line_outcomes(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFr
 def checked_lines(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """Typed lines with `_failed`, the first failed rule, and `_raw`, the delivered text."""
     raw_values = [c for c in RAW_COLUMNS if c in raw.columns and c not in LINE_ID_COLUMNS]
-    with_text = spread_small_input(raw).withColumn("_raw", F.struct(*[F.col(c) for c in raw_values]))
+    with_text = raw.withColumn("_raw", F.struct(*[F.col(c) for c in raw_values]))
     typed = with_derived_columns(cast_types(normalize_schema(with_text)))
     return typed.select(*SILVER_COLUMNS, "_raw").withColumn("_failed", first_failed_rule(rules))
-
-
-def with_ref_month(df: DataFrame) -> DataFrame:
-    """Delivery month of each row, read from its source file name."""
-    return df.withColumn("ref_month", month_from_name(F.col("source_file")))

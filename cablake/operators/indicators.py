@@ -40,13 +40,17 @@ CUBE_KEYS = (
 
 
 def trip_measures(silver: DataFrame, precision: int = 2) -> DataFrame:
-    """Silver trips with pickup grid cells and one set of additive measures per trip."""
-    cols = {
-        "pickup_lat_grid": grid(F.col("pickup_latitude"), precision),
-        "pickup_lon_grid": grid(F.col("pickup_longitude"), precision),
-        "n": F.lit(1).cast("long"),
-    }
+    """Silver trips with pickup grid cells and one set of additive measures per trip.
+
+    Cells and measures whose source column the trips lack are left out.
+    """
+    cols = {"n": F.lit(1).cast("long")}
+    for cell, src in (("pickup_lat_grid", "pickup_latitude"), ("pickup_lon_grid", "pickup_longitude")):
+        if src in silver.columns:
+            cols[cell] = grid(F.col(src), precision)
     for m, src in SUMMED.items():
+        if src not in silver.columns:
+            continue
         cols[f"s_{m}"] = F.col(src).cast("double")
         cols[f"c_{m}"] = F.col(src).isNotNull().cast("long")
     return silver.withColumns(cols)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cablake.config import CHARGE_COLUMNS, COLUMN_ALIASES, TRIP_VALUE_COLUMNS
 from cablake.functions.parsing import parse_double, parse_truncated_int, parse_utc_timestamp
 from cablake.functions.rounding import round2
-from cablake.session import spread_small_input
 
 
 def _typed_value(name: str):
@@ -31,7 +30,6 @@ def raw_column_profile(raw: DataFrame) -> DataFrame:
     then unpivoted into one row per column.
     """
     columns = [c for c in TRIP_VALUE_COLUMNS if c in raw.columns]
-    raw = spread_small_input(raw)
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in columns:
         aggs += [

@@ -8,13 +8,14 @@ with the same operators the silver job uses, so they always agree with it.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cablake import session
 from cablake.config import DEFAULT_CONFIG
 from cablake.functions.labels import payment_label, weekday_name
-from cablake.functions.parsing import month_from_name
 from cablake.operators import analytics, audit, distributions, indicators, modeling, profiling
 from cablake.operators.cleaning import line_outcomes, silver_trips, typed_trips, valid_trips
 from cablake.operators.dedupe import duplicate_groups as _duplicate_groups
@@ -22,6 +23,7 @@ from cablake.operators.features import with_grid_cell
 from cablake.operators.quality import RULES, quality_filter as _quality_filter
 from cablake.operators.schema import cast_types as _cast_types
 from cablake.operators.schema import normalize_schema as _normalize_schema
+from cablake.plans.raw_ingest import with_lineage
 from cablake.sources import landing, tables
 
 ID = ["source_file", "line_no"]
@@ -35,8 +37,7 @@ def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
 def _lines(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
     """Delivered lines with only the raw columns a line-level report reads.
 
-    Selecting before typing keeps every later step, including the spreading
-    of a small input, to those columns; absent columns type as NULL.
+    Absent columns type as NULL.
     """
     return _raw(spark, base_dir).select(*ID, *columns)
 
@@ -59,12 +60,13 @@ def _manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.landing_files(spark, base_dir)
 
 
-def _silver(spark: SparkSession, base_dir: str) -> DataFrame:
-    return silver_trips(_raw(spark, base_dir), DEFAULT_CONFIG.rules)
+def _silver(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Clean trips with the columns that a report reads (all when none are named)."""
+    return silver_trips(_raw(spark, base_dir), DEFAULT_CONFIG.rules, columns=columns or None)
 
 
-def _measures(spark: SparkSession, base_dir: str) -> DataFrame:
-    return indicators.trip_measures(_silver(spark, base_dir), DEFAULT_CONFIG.grid_precision)
+def _measures(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    return indicators.trip_measures(_silver(spark, base_dir, *columns), DEFAULT_CONFIG.grid_precision)
 
 
 # Line-level typing and features -------------------------------------------
@@ -108,12 +110,7 @@ def grid_cell(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lineage_columns(spark: SparkSession, base_dir: str) -> DataFrame:
-    raw = _raw(spark, base_dir)
-    return raw.select(
-        *ID,
-        F.current_timestamp().alias("ingestion_timestamp"),
-        month_from_name(F.col("source_file")).alias("ref_month"),
-    )
+    return with_lineage(_raw(spark, base_dir), datetime.now(timezone.utc))
 
 
 # Landing checks -------------------------------------------------------------
@@ -176,7 +173,7 @@ def quality_filter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dedupe_trips(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _silver(spark, base_dir).select(*ID)
+    return _silver(spark, base_dir, "source_file", "line_no").select(*ID)
 
 
 def duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -216,137 +213,160 @@ def raw_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def amount_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiling.amount_reconciliation(_silver(spark, base_dir))
+    trips = _silver(spark, base_dir, "source_file", "line_no", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount")
+    return profiling.amount_reconciliation(trips)
 
 
 # Indicator tables ---------------------------------------------------------------
 
 
 def trips_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
-    return indicators.trips_by_hour(_measures(spark, base_dir))
+    return indicators.trips_by_hour(_measures(spark, base_dir, "total_amount", "pickup_hour", "pickup_month"))
 
 
 def trips_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
-    return indicators.trips_by_weekday(_measures(spark, base_dir))
+    return indicators.trips_by_weekday(_measures(spark, base_dir, "pickup_dayofweek", "pickup_month"))
 
 
 def revenue_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
-    return indicators.revenue_by_period(_measures(spark, base_dir))
+    trips = _measures(spark, base_dir, "fare_amount", "tip_amount", "tolls_amount", "total_amount", "pickup_month")
+    return indicators.revenue_by_period(trips)
 
 
 def distance_duration_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return indicators.distance_duration_stats(_measures(spark, base_dir))
+    trips = _measures(spark, base_dir, "trip_distance", "trip_duration_min", "avg_speed_mph", "pickup_month")
+    return indicators.distance_duration_stats(trips)
 
 
 def demand_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
-    return indicators.demand_by_region(_measures(spark, base_dir))
+    trips = _measures(spark, base_dir, "pickup_longitude", "pickup_latitude", "total_amount", "pickup_month")
+    return indicators.demand_by_region(trips)
 
 
 def payment_type_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return indicators.payment_type_distribution(_measures(spark, base_dir))
+    trips = _measures(spark, base_dir, "payment_type", "tip_amount", "total_amount", "pickup_month")
+    return indicators.payment_type_distribution(trips)
 
 
 def peak_hours(spark: SparkSession, base_dir: str) -> DataFrame:
-    return indicators.peak_hours(_measures(spark, base_dir), DEFAULT_CONFIG.peak_hours_k)
+    trips = _measures(spark, base_dir, "pickup_hour", "pickup_month")
+    return indicators.peak_hours(trips, DEFAULT_CONFIG.peak_hours_k)
 
 
 # Further reports ------------------------------------------------------------------
 
 
 def hour_weekday_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.hour_weekday_matrix(_measures(spark, base_dir))
+    trips = _measures(spark, base_dir, "total_amount", "pickup_hour", "pickup_dayofweek", "pickup_month")
+    return analytics.hour_weekday_matrix(trips)
 
 
 def daily_trip_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.daily_trip_counts(_measures(spark, base_dir))
+    trips = _measures(spark, base_dir, "trip_distance", "tip_amount", "total_amount", "pickup_date", "pickup_month")
+    return analytics.daily_trip_counts(trips)
 
 
 def month_over_month_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.month_over_month_revenue(_measures(spark, base_dir))
+    return analytics.month_over_month_revenue(_measures(spark, base_dir, "total_amount", "pickup_month"))
 
 
 def top_demand_cells(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.top_demand_cells(_measures(spark, base_dir), k=10)
+    trips = _measures(spark, base_dir, "pickup_longitude", "pickup_latitude", "total_amount", "pickup_month")
+    return analytics.top_demand_cells(trips, k=10)
 
 
 def dropoff_demand_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.dropoff_demand_by_region(_measures(spark, base_dir), DEFAULT_CONFIG.grid_precision)
+    trips = _measures(spark, base_dir, "dropoff_longitude", "dropoff_latitude", "total_amount", "pickup_month")
+    return analytics.dropoff_demand_by_region(trips, DEFAULT_CONFIG.grid_precision)
 
 
 def origin_destination_flows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.origin_destination_flows(_measures(spark, base_dir), DEFAULT_CONFIG.grid_precision)
+    trips = _measures(spark, base_dir, "trip_distance", "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude", "total_amount", "trip_duration_min", "pickup_month")
+    return analytics.origin_destination_flows(trips, DEFAULT_CONFIG.grid_precision)
 
 
 def peak_hours_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.peak_hours_by_weekday(_measures(spark, base_dir), k=3)
+    trips = _measures(spark, base_dir, "pickup_hour", "pickup_dayofweek", "pickup_month")
+    return analytics.peak_hours_by_weekday(trips, k=3)
 
 
 def payment_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.payment_share(_measures(spark, base_dir))
+    return analytics.payment_share(_measures(spark, base_dir, "payment_type", "total_amount", "pickup_month"))
 
 
 def vendor_monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.vendor_monthly_summary(_measures(spark, base_dir))
+    trips = _measures(spark, base_dir, "vendor_id", "trip_distance", "store_and_fwd_flag", "total_amount", "pickup_month")
+    return analytics.vendor_monthly_summary(trips)
 
 
 def ratecode_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.ratecode_summary(_measures(spark, base_dir))
+    trips = _measures(spark, base_dir, "trip_distance", "ratecode_id", "fare_amount", "tolls_amount", "pickup_month")
+    return analytics.ratecode_summary(trips)
 
 
 def passenger_count_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.passenger_count_distribution(_measures(spark, base_dir))
+    trips = _measures(spark, base_dir, "passenger_count", "total_amount", "pickup_month")
+    return analytics.passenger_count_distribution(trips)
 
 
 def distance_bands(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.distance_bands(_measures(spark, base_dir))
+    trips = _measures(spark, base_dir, "trip_distance", "total_amount", "trip_duration_min", "avg_speed_mph", "pickup_month")
+    return analytics.distance_bands(trips)
 
 
 def speed_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.speed_profile(_measures(spark, base_dir))
+    trips = _measures(spark, base_dir, "trip_duration_min", "pickup_hour", "pickup_dayofweek", "avg_speed_mph")
+    return analytics.speed_profile(trips)
 
 
 def busiest_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.busiest_days(_measures(spark, base_dir), k=5)
+    return analytics.busiest_days(_measures(spark, base_dir, "total_amount", "pickup_date", "pickup_month"), k=5)
 
 
 def rolling_7day_trips(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.rolling_7day_trips(_measures(spark, base_dir))
+    return analytics.rolling_7day_trips(_measures(spark, base_dir, "total_amount", "pickup_date"))
 
 
 def tip_rate_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.tip_rate_by_hour(_measures(spark, base_dir))
+    trips = _measures(spark, base_dir, "payment_type", "fare_amount", "tip_amount", "pickup_hour", "pickup_month")
+    return analytics.tip_rate_by_hour(trips)
 
 
 def trips_by_ref_vs_pickup_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.trips_by_ref_vs_pickup_month(_silver(spark, base_dir))
+    return analytics.trips_by_ref_vs_pickup_month(_silver(spark, base_dir, "source_file", "pickup_month"))
 
 
 def demand_anomaly_hours(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.demand_anomaly_hours(_silver(spark, base_dir), threshold=2.5)
+    trips = _silver(spark, base_dir, "pickup_hour", "pickup_dayofweek", "pickup_date", "pickup_month")
+    return analytics.demand_anomaly_hours(trips, threshold=2.5)
 
 
 def duration_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return distributions.duration_percentiles(_silver(spark, base_dir))
+    return distributions.duration_percentiles(_silver(spark, base_dir, "trip_duration_min", "pickup_month"))
 
 
 def approx_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return distributions.approx_duration_quantiles(_silver(spark, base_dir))
+    return distributions.approx_duration_quantiles(_silver(spark, base_dir, "trip_duration_min", "pickup_month"))
 
 
 def approx_distinct_cells(spark: SparkSession, base_dir: str) -> DataFrame:
-    return distributions.approx_distinct_cells(_silver(spark, base_dir), DEFAULT_CONFIG.grid_precision)
+    trips = _silver(spark, base_dir, "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude", "pickup_month")
+    return distributions.approx_distinct_cells(trips, DEFAULT_CONFIG.grid_precision)
 
 
 def approx_heavy_cells(spark: SparkSession, base_dir: str) -> DataFrame:
-    return distributions.approx_heavy_cells(_silver(spark, base_dir), DEFAULT_CONFIG.grid_precision)
+    trips = _silver(spark, base_dir, "pickup_longitude", "pickup_latitude", "pickup_month")
+    return distributions.approx_heavy_cells(trips, DEFAULT_CONFIG.grid_precision)
 
 
 def fare_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    return modeling.fare_model(_silver(spark, base_dir), ratecode=1)
+    trips = _silver(spark, base_dir, "trip_distance", "ratecode_id", "fare_amount", "trip_duration_min")
+    return modeling.fare_model(trips, ratecode=1)
 
 
 def fare_model_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return modeling.fare_model(_silver(spark, base_dir), ratecode=1, by=("pickup_month",))
+    trips = _silver(spark, base_dir, "trip_distance", "ratecode_id", "fare_amount", "trip_duration_min", "pickup_month")
+    return modeling.fare_model(trips, ratecode=1, by=("pickup_month",))
 
 
 def quarantine_reason_trends(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -354,4 +374,5 @@ def quarantine_reason_trends(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pickup_hotspot_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
-    return modeling.pickup_hotspot_clusters(_silver(spark, base_dir), k=8)
+    trips = _silver(spark, base_dir, "pickup_longitude", "pickup_latitude", "total_amount")
+    return modeling.pickup_hotspot_clusters(trips, k=8)

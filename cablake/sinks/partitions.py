@@ -19,7 +19,7 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, column:
     if not values:
         return
     (
-        rows.repartition(column)
+        rows.hint("rebalance", column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)

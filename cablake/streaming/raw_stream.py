@@ -152,7 +152,7 @@ def start_raw_csv_stream(
         .load(landing_dir)
         .select(
             F.col("value"),
-            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_name").alias("_path"),
             F.col("_metadata.file_block_start").alias("_block"),
         )
     )

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cablake import session
 from cablake.config import DEFAULT_CONFIG
 from cablake.operators import indicators
-from cablake.operators.cleaning import silver_trips
+from cablake.operators.audit import rejected_rows
+from cablake.operators.cleaning import line_outcomes, silver_trips
 from cablake.plans.export import export_dashboard
 from cablake.plans.gold import build_gold, read_gold_table, write_gold_table
 from cablake.plans.lake import Delivery, LakeLayout, refresh_lake, upsert_delivery
 from cablake.plans.raw_ingest import ingest_lines, read_raw_layer, store_raw_layer
-from cablake.plans.silver import build_silver, read_silver
+from cablake.plans.silver import build_silver, read_silver, write_quarantine
 from cablake.schemas import GOLD_SCHEMAS
 from cablake.sinks.csv_export import read_named_csv, write_named_csv
 from cablake.sources import tables
@@ -44,6 +45,15 @@ def silver_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_silver(spark, lake.silver)
 
 
+def rejected_rows_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store every line that does not reach silver beside it, partitioned by reason; read it back."""
+    lake = _lake(spark, "quarantine")
+    lines = tables.trip_records(spark, base_dir)
+    write_quarantine(lines, f"{lake.root}/quarantine", DEFAULT_CONFIG.rules)
+    columns = rejected_rows(line_outcomes(lines, DEFAULT_CONFIG.rules))
+    return spark.read.schema(columns.schema).parquet(f"{lake.root}/quarantine").select(*columns.columns)
+
+
 def gold_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store all seven indicator tables of the delivered lines' silver trips; returns rows per table.
 
@@ -74,10 +84,14 @@ def named_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def raw_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load the delivery into the existing raw layer, replacing delivered months; read the layer back."""
+    """Load the delivery into the existing raw layer, replacing delivered months; read the layer back.
+
+    The rows loaded from each file are stored beside the layer, in `rows_per_file`.
+    """
     lake = _seeded_lake(spark, base_dir, "raw-ingest")
     delivery = Delivery.from_tables(spark, base_dir)
-    ingest_lines(spark, delivery.lines, delivery.manifest, lake.raw)
+    counts = ingest_lines(spark, delivery.lines, delivery.manifest, lake.raw)
+    counts.write.parquet(f"{lake.root}/rows_per_file")
     return read_raw_layer(spark, lake.raw)
 
 

@@ -24,7 +24,6 @@ def test_batch_reports_run_without_python(spark, data_root):
 
 
 def test_deduplication_shuffles_once_by_trip_key(spark, data_root):
-    # Many input splits: the small-input spreading does not apply.
     raw = tables.trip_records(spark, str(data_root / "sf0.01")).repartition(16)
     plan = plan_of(silver_trips(raw))
     hashed = plan.count("hashpartitioning(vendor_id")
@@ -59,3 +58,9 @@ def test_line_reports_read_only_their_columns(spark, data_root):
     plan = plan_of(queries.filter_passengers(spark, folder))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "passenger_count" in scan and "fare_amount" not in scan
+
+
+def test_reports_read_only_their_columns(spark, data_root):
+    plan = plan_of(queries.revenue_by_period(spark, str(data_root / "sf0.001")))
+    assert "total_amount" in plan
+    assert "store_and_fwd_flag" not in plan
