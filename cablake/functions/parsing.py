@@ -79,6 +79,11 @@ def base_name(path: Column) -> Column:
     return F.regexp_replace(path, r"^.*/", "")
 
 
+def read_file_name() -> Column:
+    """Base name of the file that a row was read from, which Spark gives URL-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
 def month_text(ts: Column) -> Column:
     """'YYYY-MM' of a timestamp with a four-digit year."""
     return F.when(ts.isNotNull(), F.format_string("%04d-%02d", F.year(ts), F.month(ts)))

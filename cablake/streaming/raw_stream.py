@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cablake import session
-from cablake.functions.parsing import base_name, month_from_name
+from cablake.functions.parsing import base_name, month_from_name, read_file_name
 from cablake.schemas import RAW_LAYER_SCHEMA
 from cablake.sinks import files
 from cablake.streaming.sources import line_files_stream
@@ -152,7 +152,7 @@ def start_raw_csv_stream(
         .load(landing_dir)
         .select(
             F.col("value"),
-            F.col("_metadata.file_name").alias("_path"),
+            read_file_name().alias("_path"),
             F.col("_metadata.file_block_start").alias("_block"),
         )
     )
