@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cablake.llm.fm_index import FMIndex
-from cablake.llm.text import TEXT, pieces
+from cablake.llm.text import TEXT, pieces, small_batches
 
 WINDOW = 10
 # Benchmark text that a task holds at a time; a larger benchmark takes several passes.
 BLOCK_BYTES = 8 << 20
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 8 << 20
 
 _WORD_BYTES = {*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)}
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b in _WORD_BYTES else 32 for b in range(256))
@@ -112,6 +112,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_column: str = "tex
     Null texts have no words, null items are not searched.  Documents are read
     once for each block of the benchmark, without a shuffle.
     """
+    small_batches(docs)
     found = docs.select(
         F.struct("*").alias("row"),
         F.col(f"`{text_column}`").alias(TEXT),

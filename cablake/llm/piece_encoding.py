@@ -27,8 +27,8 @@ from cablake.llm.text import map_texts
 SPACE = "▁"
 # Words up to this length are merged side by side.
 SHORT_WORD = 40
-# Encoded words that a worker remembers between texts, some 150 MB.
-REMEMBERED_WORDS = 500_000
+# Encoded words that a worker remembers between texts, some 70 MB.
+REMEMBERED_WORDS = 300_000
 
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 _NO_PAIR = np.iinfo(np.int64).max
@@ -240,4 +240,4 @@ def encode_pieces(docs: DataFrame, model: str, id_column: str = "doc_id", text_c
         encoded, corrected = own.encode([text or "" for text in texts.to_pylist()])
         return [pa.array(encoded, pa.binary()), own.decode(encoded), np.full(len(encoded), corrected)]
 
-    return map_texts(docs, [id_column], text_column, "ids binary, decoded string, n_corrected long", encode)
+    return map_texts(docs, [id_column], text_column, "ids binary, decoded string, n_corrected long", encode, 1 << 22)

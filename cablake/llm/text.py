@@ -23,7 +23,9 @@ TEXT = "_text_of_row"
 
 # Text bytes that are turned into arrays at once; the arrays of one piece take
 # some 60 times as much memory.
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 19
+
+BATCH_ROWS = 500
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 
@@ -144,18 +146,25 @@ def within_row(words: Words, length: int) -> np.ndarray:
     return words.row[length - 1 :] == words.row[:count] if count > 0 else np.zeros(0, dtype=bool)
 
 
-def map_texts(docs: DataFrame, keep: list[str], text: str, added: str, function: Callable[[pa.Array], list]) -> DataFrame:
+def small_batches(docs: DataFrame) -> None:
+    """Let Spark hand texts to Python in batches of `BATCH_ROWS`: texts can be long, and both sides hold a batch."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
+def map_texts(docs: DataFrame, keep: list[str], text: str, added: str, function: Callable[[pa.Array], list], limit: int = PIECE_BYTES) -> DataFrame:
     """The columns `keep` of `docs` with columns that `function` makes from a piece of texts.
 
     `added` declares the new columns as a Spark schema string; `function` gets
-    the texts of one piece and returns one array for each of them.
+    the texts of one piece, of `limit` bytes or one text, and returns one array
+    for each of them.
     """
+    small_batches(docs)
     kept = [StructField(name, docs.schema[name].dataType) for name in keep]
     schema = StructType([*kept, *StructType.fromDDL(added).fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, TEXT):
+            for piece in pieces(batch, TEXT, limit):
                 arrays = [pa.array(values) for values in function(piece.column(TEXT))]
                 yield pa.RecordBatch.from_arrays([*piece.columns[:-1], *arrays], names=schema.names)
 

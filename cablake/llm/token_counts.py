@@ -23,8 +23,8 @@ from cablake.llm.text import TEXT, map_texts
 
 CACHE_SCHEMA = "tokenizer string, content binary, n_tokens long"
 TOKEN_LIMIT = 512
-# Counts of words that a worker remembers between texts, some 150 MB.
-REMEMBERED_WORDS = 1_000_000
+# Counts of words that a worker remembers between texts, some 80 MB.
+REMEMBERED_WORDS = 500_000
 
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
@@ -114,7 +114,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, id_column: str = "
 
     known = _cached(spark, cache).where(F.col("tokenizer") == version).select("content", "n_tokens")
     missing = docs.select(content.alias("content"), text.alias(TEXT)).dropDuplicates(["content"]).join(known, "content", "left_anti")
-    encoded = map_texts(missing, ["content"], TEXT, "n_tokens long", counts)
+    encoded = map_texts(missing, ["content"], TEXT, "n_tokens long", counts, 1 << 22)
     encoded.select(F.lit(version).alias("tokenizer"), "content", "n_tokens").write.mode("append").parquet(cache)
 
     # Two runs at a time may both have added a content.
