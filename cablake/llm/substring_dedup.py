@@ -192,17 +192,18 @@ def remove_repeats(docs: DataFrame, text_column: str = "text", window: int = WIN
     without those words and without the white space after them, unchanged
     where nothing is removed, and null for a null text.
     """
-    text = F.col(f"`{text_column}`")
-    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64(text).alias("key"), text.alias(TEXT))
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64(F.col(f"`{text_column}`")).alias("key"))
+    # Texts are taken out of their rows after a join, so as not to be shuffled twice.
+    text = F.col("row").getField(text_column)
 
-    listed = map_texts(keyed, ["key"], TEXT, "prefixes array<long>, places array<int>", _prefixes(window))
+    listed = map_texts(keyed.withColumn(TEXT, text), ["key"], TEXT, "prefixes array<long>, places array<int>", _prefixes(window))
     prefixes = listed.select("key", F.explode(F.arrays_zip("prefixes", "places")).alias("x")).select("key", "x.*").withColumnRenamed("prefixes", "prefix")
     counts = prefixes.groupBy("prefix").count().where("count > 1")
     repeated = prefixes.join(counts, "prefix").groupBy("key").agg(
         F.collect_set(F.when(F.col("count") <= FREQUENT, F.col("places"))).alias("rare"),
         F.collect_set(F.when(F.col("count") > FREQUENT, F.col("places"))).alias("frequent"),
     )
-    suffixes = keyed.join(repeated, "key").mapInArrow(_suffixes(window), _SUFFIXES)
+    suffixes = keyed.join(repeated, "key").withColumn(TEXT, text).mapInArrow(_suffixes(window), _SUFFIXES)
     spans = suffixes.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(_repeats(window), "key long, start int, end int")
     spans = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
@@ -226,7 +227,7 @@ def remove_repeats(docs: DataFrame, text_column: str = "text", window: int = WIN
                     texts[row] = _without(texts[row].encode(), words.start[own] - bounds[row], gone).decode()
                 yield pa.RecordBatch.from_arrays([piece.column("row"), *map(pa.array, (words.per_row.astype(np.int64), removed)), pa.array(texts, pa.string())], names=schema.names)
 
-    return keyed.join(spans, "key", "left").mapInArrow(cut, schema)
+    return keyed.join(spans, "key", "left").withColumn(TEXT, text).mapInArrow(cut, schema)
 
 
 def _without(data: bytes, starts: np.ndarray, gone: np.ndarray) -> bytes:
