@@ -133,7 +133,7 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", url_column: s
     """
     source, url = F.col(f"`{html_column}`"), F.col(f"`{url_column}`")
     host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    read = pages.select(F.struct("*").alias("row"), host.alias("host"), source.alias(TEXT))
+    read = pages.select(F.struct("*").alias("row"), host.alias("host"))
     templates = host_templates(pages.select(host.alias("host"), F.xxhash64(url, source).alias("page"), source.alias("html")))
     schema = StructType([read.schema["row"], *StructType.fromDDL("text string").fields])
 
@@ -144,4 +144,6 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", url_column: s
                 texts = [main_text(source or "", set(template or ())) for source, template in zip(piece.column(TEXT).to_pylist(), templates, strict=True)]
                 yield pa.RecordBatch.from_arrays([piece.column("row"), pa.array(texts, pa.string())], names=schema.names)
 
-    return read.join(templates, "host", "left").mapInArrow(extract, schema)
+    # The page is taken out of its row after the join, so as not to be shuffled twice.
+    joined = read.join(templates, "host", "left").withColumn(TEXT, F.col("row").getField(html_column))
+    return joined.mapInArrow(extract, schema)
