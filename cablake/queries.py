@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from cablake import session
 from cablake.config import DEFAULT_CONFIG
 from cablake.functions.labels import payment_label, weekday_name
-from cablake.operators import analytics, audit, distributions, indicators, modeling, profiling
+from cablake.operators import analytics, audit, distributions, fleet, indicators, modeling, profiling
 from cablake.operators.cleaning import line_outcomes, silver_trips, typed_trips, valid_trips
+from cablake.operators.corrections import delivery_corrections as _delivery_corrections
 from cablake.operators.dedupe import duplicate_groups as _duplicate_groups
 from cablake.operators.features import with_grid_cell
 from cablake.operators.quality import RULES, quality_filter as _quality_filter
@@ -217,6 +218,10 @@ def amount_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.amount_reconciliation(trips)
 
 
+def delivery_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _delivery_corrections(_raw(spark, base_dir), _manifest(spark, base_dir), DEFAULT_CONFIG.rules)
+
+
 # Indicator tables ---------------------------------------------------------------
 
 
@@ -341,6 +346,15 @@ def demand_anomaly_hours(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.demand_anomaly_hours(trips, threshold=2.5)
 
 
+def trips_in_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fleet.trips_in_progress(_silver(spark, base_dir, "tpep_pickup_datetime", "tpep_dropoff_datetime"))
+
+
+def shared_ride_potential(spark: SparkSession, base_dir: str) -> DataFrame:
+    trips = _silver(spark, base_dir, "tpep_pickup_datetime", "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude", "pickup_hour", "pickup_month")
+    return fleet.shared_ride_potential(trips, DEFAULT_CONFIG.grid_precision)
+
+
 def duration_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return distributions.duration_percentiles(_silver(spark, base_dir, "trip_duration_min", "pickup_month"))
 
