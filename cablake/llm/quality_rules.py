@@ -34,6 +34,8 @@ from cablake.llm.text import (
 
 BUCKETS = 1 << 14
 PRIOR = 1_000
+# Most documents that trusted text is learned from; their ids fit in every executor's memory.
+TRUSTED_DOCUMENTS = 200_000
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # Mean log ratio of an n-gram: e^-0.2 is 18 % less likely in trusted text than in all text.
@@ -59,15 +61,18 @@ def ngram_buckets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
 def ngram_log_ratios(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> np.ndarray:
     """Log ratio of each bucket's probability in trusted documents to that in all documents.
 
-    `trusted` holds the ids of trusted documents.  Every document is counted;
-    each task adds up its own documents first, so that what reaches the driver
-    is one row for each of the `BUCKETS` buckets.  Trusted text starts as
+    `trusted` holds the ids of trusted documents; at most `TRUSTED_DOCUMENTS`
+    are taken, those whose ids hash lowest, so that no text has to move to its
+    mark.  Every document counts as corpus.  Each task adds up its own
+    documents first, so that what reaches the driver is one row for each of
+    the `BUCKETS` buckets.  Trusted text starts as
     `PRIOR` n-grams spread like all text, so that little of it says little.
     Without trusted documents, or without any, all ratios are zero.
     """
-    ids = trusted.select(F.col(f"`{id_column}`").alias("_id")).distinct().withColumn("_trusted", F.lit(True))
+    ids = trusted.select(F.col(f"`{id_column}`").alias("_id")).distinct()
+    ids = ids.orderBy(F.xxhash64("_id"), "_id").limit(TRUSTED_DOCUMENTS).withColumn("_trusted", F.lit(True))
     marked = docs.select(F.col(f"`{id_column}`").alias("_id"), F.col(f"`{text_column}`").alias(TEXT))
-    marked = marked.join(ids, "_id", "left").select(TEXT, F.coalesce("_trusted", F.lit(False)).alias("_trusted"))
+    marked = marked.join(F.broadcast(ids), "_id", "left").select(TEXT, F.coalesce("_trusted", F.lit(False)).alias("_trusted"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, BUCKETS), dtype=np.int64)
