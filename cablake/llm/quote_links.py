@@ -59,18 +59,24 @@ def answered_messages(messages: DataFrame) -> DataFrame:
 def conversation_starts(answers: DataFrame) -> DataFrame:
     """(id, parent, start, depth) for each answer: its conversation's first message, and the steps to it.
 
-    Each round doubles the steps that a message looks back.
+    Each round doubles the steps that a message looks back.  Messages that
+    have reached the first one take no part in later rounds, so that a few long
+    conversations do not add rounds for all others.
     """
     checkpoint_root(answers.sparkSession)
-    now = answers.select("id", "parent", F.col("parent").alias("start"), F.lit(1).cast("long").alias("depth")).checkpoint()
+    now = answers.select("id", "parent", F.col("parent").alias("start"), F.lit(1).cast("long").alias("depth"), F.lit(False).alias("done")).checkpoint()
     while True:
-        ahead = now.select(F.col("id").alias("start"), F.col("start").alias("next"), F.col("depth").alias("more"))
-        joined = now.join(ahead, "start", "left").select(
-            "id", "parent", F.coalesce("next", "start").alias("start"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved")
+        ahead = now.select(F.col("id").alias("start"), F.col("start").alias("next"), F.col("depth").alias("more"), F.col("done").alias("reached"))
+        moved = now.where("not done").join(ahead, "start", "left").select(
+            "id",
+            "parent",
+            F.coalesce("next", "start").alias("start"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.coalesce("reached", F.lit(True)).alias("done"),
         )
-        now = joined.checkpoint()
-        if now.where("moved").isEmpty():
-            return now.drop("moved")
+        now = now.where("done").unionByName(moved).checkpoint()
+        if now.where("not done").isEmpty():
+            return now.drop("done")
 
 
 def link_quotations(messages: DataFrame, id_column: str, text_column: str) -> DataFrame:
