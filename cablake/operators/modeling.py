@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cablake.session import checkpoint_root
+
+# Miles beyond which a trip's distance gains no more influence on a robust fit.
+LONG_TRIP = 20.0
+# Dollars by which a metered fare may miss the fit before it loses influence.
+FARE_NOISE = 2.0
+
 
 def fare_model(silver: DataFrame, ratecode: int = 1, by=()) -> DataFrame:
     """Ordinary least squares of fare on distance and duration for one rate code.
@@ -15,23 +22,55 @@ def fare_model(silver: DataFrame, ratecode: int = 1, by=()) -> DataFrame:
     single map-side-combined pass with one row per group of `by` (one row
     when `by` is empty).
     """
+    return _least_squares(_metered_trips(silver, ratecode), by)
+
+
+def robust_fare_model(silver: DataFrame, ratecode: int = 1, by=("pickup_month",), passes: int = 6) -> DataFrame:
+    """The fare model of each group of `by`, little moved by absurd distances and fares.
+
+    Every trip counts, but one that misses the last fit by more than
+    `FARE_NOISE`, or is longer than `LONG_TRIP`, weighs less the further off it
+    is.  `by` names columns with few values, such as months: each pass sends
+    one row per group to all tasks and reads the trips once.
+    """
+    checkpoint_root(silver.sparkSession)
+    trips = _metered_trips(silver, ratecode).select(*by, "fare_amount", "trip_distance", "trip_duration_min").checkpoint()
+    distance = F.col("trip_distance")
+    reach = F.when(distance > LONG_TRIP, F.pow(F.lit(LONG_TRIP) / distance, F.lit(2.0))).otherwise(1.0)
+    fitted = _least_squares(trips, by, reach)
+    for _ in range(passes):
+        rates = F.broadcast(fitted.select(*by, "intercept", "per_mile", "per_minute"))
+        expected = F.col("intercept") + F.col("per_mile") * distance + F.col("per_minute") * F.col("trip_duration_min")
+        miss = F.abs(F.col("fare_amount") - expected)
+        fitted = _least_squares(trips.join(rates, list(by)), by, reach * F.when(miss > FARE_NOISE, FARE_NOISE / miss).otherwise(1.0))
+    return fitted
+
+
+def _metered_trips(silver: DataFrame, ratecode: int) -> DataFrame:
+    known = F.col("fare_amount").isNotNull() & F.col("trip_distance").isNotNull() & F.col("trip_duration_min").isNotNull()
+    return silver.where((F.col("ratecode_id") == ratecode) & known)
+
+
+def _least_squares(trips: DataFrame, by, weight: Column | None = None) -> DataFrame:
+    """Fare on distance and duration for each group of `by`, each trip with its weight (1 if omitted)."""
     y, x1, x2 = F.col("fare_amount"), F.col("trip_distance"), F.col("trip_duration_min")
-    trips = silver.where(
-        (F.col("ratecode_id") == ratecode) & y.isNotNull() & x1.isNotNull() & x2.isNotNull()
-    )
+    if weight is not None:
+        trips = trips.withColumn("_weight", weight)
+    total = lambda x: F.sum(x if weight is None else F.col("_weight") * x)
     m = trips.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(x1).alias("s1"),
-        F.sum(x2).alias("s2"),
-        F.sum(y).alias("sy"),
-        F.sum(x1 * x1).alias("s11"),
-        F.sum(x2 * x2).alias("s22"),
-        F.sum(x1 * x2).alias("s12"),
-        F.sum(x1 * y).alias("s1y"),
-        F.sum(x2 * y).alias("s2y"),
-        F.sum(y * y).alias("syy"),
+        (F.count(F.lit(1)).cast("double") if weight is None else F.sum("_weight")).alias("w"),
+        total(x1).alias("s1"),
+        total(x2).alias("s2"),
+        total(y).alias("sy"),
+        total(x1 * x1).alias("s11"),
+        total(x2 * x2).alias("s22"),
+        total(x1 * x2).alias("s12"),
+        total(x1 * y).alias("s1y"),
+        total(x2 * y).alias("s2y"),
+        total(y * y).alias("syy"),
     )
-    n = F.col("n").cast("double")
+    n = F.col("w")
     c = {
         "a11": F.col("s11") - F.col("s1") * F.col("s1") / n,
         "a22": F.col("s22") - F.col("s2") * F.col("s2") / n,
@@ -40,14 +79,14 @@ def fare_model(silver: DataFrame, ratecode: int = 1, by=()) -> DataFrame:
         "b2": F.col("s2y") - F.col("s2") * F.col("sy") / n,
         "tyy": F.col("syy") - F.col("sy") * F.col("sy") / n,
     }
-    centred = m.select(*by, "n", "s1", "s2", "sy", *[v.alias(k) for k, v in c.items()])
+    centred = m.select(*by, "n", "w", "s1", "s2", "sy", *[v.alias(k) for k, v in c.items()])
     det = F.col("a11") * F.col("a22") - F.col("a12") * F.col("a12")
     solved = centred.select(
         "*",
         F.when(det != 0, (F.col("b1") * F.col("a22") - F.col("b2") * F.col("a12")) / det).alias("per_mile"),
         F.when(det != 0, (F.col("b2") * F.col("a11") - F.col("b1") * F.col("a12")) / det).alias("per_minute"),
     )
-    nn = F.col("n").cast("double")
+    nn = F.col("w")
     return solved.select(
         *by,
         F.col("n").cast("long").alias("n"),

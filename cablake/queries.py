@@ -380,7 +380,7 @@ def fare_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fare_model_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     trips = _silver(spark, base_dir, "trip_distance", "ratecode_id", "fare_amount", "trip_duration_min", "pickup_month")
-    return modeling.fare_model(trips, ratecode=1, by=("pickup_month",))
+    return modeling.robust_fare_model(trips, ratecode=1, by=("pickup_month",))
 
 
 def quarantine_reason_trends(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Fleet reports and delivery corrections on a few hand-computed trips, made up for the test."""
+"""Fleet reports, delivery corrections and the robust fare fit on a few hand-computed trips, made up for the test."""
 
 from __future__ import annotations
 
 from cablake.operators.cleaning import silver_trips
 from cablake.operators.corrections import delivery_corrections
 from cablake.operators.fleet import shared_ride_potential, trips_in_progress
+from cablake.operators.modeling import robust_fare_model
 from tests.test_files_and_jobs import _lines, _manifest, _values
 
 
@@ -48,3 +49,12 @@ def test_corrections_compare_kept_line_with_latest_copy(spark):
     # A file that the manifest lacks counts as landed last.
     found = delivery_corrections(lines, _manifest(spark, ["a_2016-01.csv", "c_2016-01.csv"])).collect()
     assert [tuple(r) for r in found] == [("a_2016-01.csv", 2, "passenger_count", "1", "3", "b_2016-01.csv", 2)]
+
+
+def test_robust_fare_fit_recovers_rates_despite_absurd_trips(spark):
+    trips = [("2016-01", 1, 2.5 + 2.5 * (i % 12 + 1) + 0.5 * (i % 17 + 3), float(i % 12 + 1), float(i % 17 + 3)) for i in range(300)]
+    trips += [("2016-01", 1, 10.0, 1e6 * k, 9.0) for k in (1, 2, 3)] + [("2016-01", 1, 4000.0, 2.0, 8.0)]
+    silver = spark.createDataFrame(trips, "pickup_month string, ratecode_id int, fare_amount double, trip_distance double, trip_duration_min double")
+    fit = robust_fare_model(silver).first()
+    assert fit.n == len(trips)
+    assert abs(fit.per_mile - 2.5) < 0.02 and abs(fit.per_minute - 0.5) < 0.02 and abs(fit.intercept - 2.5) < 0.2
