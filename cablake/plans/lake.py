@@ -6,11 +6,13 @@ reason a line was rejected) and `gold/` (indicator tables partitioned by
 pickup month, with `<table>_csv/` copies).  `refresh_lake` runs the stages in
 order; a failing stage raises and stops the ones after it.  `upsert_delivery`
 is the incremental variant that recomputes only the months a delivery
-touches.
+touches; `upserts/` logs which months it set out to refresh and whether it
+finished.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -19,12 +21,14 @@ from pyspark.sql import functions as F
 
 from cablake import session
 from cablake.config import DEFAULT_CONFIG, RAW_COLUMNS, LakeConfig
+from cablake.functions.parsing import clean_text
 from cablake.operators import indicators
 from cablake.operators.cleaning import silver_trips, valid_trips
 from cablake.plans.export import export_dashboard
 from cablake.plans.gold import build_gold, gold_tables, read_gold_table, write_csv_copy
 from cablake.plans.raw_ingest import delivered_lines, ingest_lines, read_raw_layer, with_lineage
 from cablake.plans.silver import build_silver, read_silver
+from cablake.sinks import files
 from cablake.sinks.partitions import replace_partitions
 from cablake.sources import tables
 
@@ -49,6 +53,10 @@ class LakeLayout:
     def gold(self) -> str:
         return f"{self.root.rstrip('/')}/gold"
 
+    @property
+    def upserts(self) -> str:
+        return f"{self.root.rstrip('/')}/upserts"
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -110,6 +118,21 @@ def touched_months(raw_before: DataFrame, delivery: Delivery, config: LakeConfig
     return [r[0] for r in months.collect()]
 
 
+UPSERT_LOG = "run string, month string, finished boolean"
+
+
+def _log_upsert(spark: SparkSession, lake: LakeLayout, rows: list[tuple]) -> None:
+    spark.createDataFrame(rows, UPSERT_LOG).coalesce(1).write.mode("append").parquet(lake.upserts)
+
+
+def _unfinished_upserts(spark: SparkSession, lake: LakeLayout) -> list[tuple[str, str]]:
+    """(run, month) of upserts that stopped before all layers were refreshed."""
+    if not files.exists(spark, lake.upserts):
+        return []
+    log = spark.read.schema(UPSERT_LOG).parquet(lake.upserts)
+    return [tuple(r) for r in log.where("not finished").join(log.where("finished"), "run", "left_anti").select("run", "month").collect()]
+
+
 def upsert_delivery(
     spark: SparkSession,
     delivery: Delivery,
@@ -121,19 +144,25 @@ def upsert_delivery(
 
     Touched months are recomputed from the whole raw layer after the load (a
     trip's copies may sit in any file) and replaced partition by partition;
-    all other months keep their stored files byte for byte.  Returns the
-    touched months.
+    all other months keep their stored files byte for byte.  The months are
+    logged before the raw layer changes, so that the next upsert after a failed
+    one refreshes its months too.  Returns the refreshed months.
     """
     session.prepare(spark)
     lake = LakeLayout(lake_dir)
-    months = touched_months(read_raw_layer(spark, lake.raw), delivery, config)
+    unfinished = _unfinished_upserts(spark, lake)
+    months = sorted({month for _, month in unfinished} | set(touched_months(read_raw_layer(spark, lake.raw), delivery, config)))
+    run = uuid.uuid4().hex
+    if months:
+        _log_upsert(spark, lake, [(run, month, False) for month in months])
     ingest_lines(spark, delivery.lines, delivery.manifest, lake.raw, loaded_at)
     if not months:
         return months
-    raw = read_raw_layer(spark, lake.raw)
     # Copies of a trip share its pickup time, hence its month: restricting
-    # lines to the touched months before deduplication loses no survivor.
-    silver = silver_trips(raw, config.rules, F.col("pickup_month").isin(months))
+    # lines to the touched months before deduplication loses no survivor, and
+    # a valid pickup time begins with its month, so other lines need no typing.
+    pickup_month = F.substring(clean_text(F.col("tpep_pickup_datetime")), 1, 7)
+    silver = silver_trips(read_raw_layer(spark, lake.raw).where(pickup_month.isin(months)), config.rules)
     session.checkpoint_root(spark)
     silver = silver.checkpoint(eager=True)
     replace_partitions(spark, silver, lake.silver, "pickup_month", months)
@@ -142,5 +171,6 @@ def upsert_delivery(
         path = f"{lake.gold.rstrip('/')}/{name}"
         replace_partitions(spark, table, path, "pickup_month", months)
         write_csv_copy(read_gold_table(spark, lake.gold, name), f"{path}_csv", indicators.GOLD_KEYS[name])
+    _log_upsert(spark, lake, [(done, None, True) for done in sorted({run, *(earlier for earlier, _ in unfinished)})])
     return months
 

@@ -279,6 +279,31 @@ def test_upsert_rewrites_only_touched_months(spark, tmp_path):
     assert read_silver(spark, lake.silver).count() == 2
 
 
+def test_upsert_after_a_failed_one_leaves_no_stale_month(spark, tmp_path, monkeypatch):
+    from cablake.plans import lake as lake_plan
+
+    lake = LakeLayout(str(tmp_path / "lake"))
+    stray = _values(tpep_pickup_datetime="2006-01-03 08:00:00", tpep_dropoff_datetime="2006-01-03 08:15:00")
+    old = dt.datetime(2016, 3, 1)
+    store_raw_layer(spark, _raw_rows(spark, [("old_2016-01.csv", 2, *stray, old, "2016-01"), ("old_2016-01.csv", 3, *_values(), old, "2016-01")]), lake.raw)
+    build_silver(spark, read_raw_layer(spark, lake.raw), lake.silver)
+    build_gold(spark, read_silver(spark, lake.silver), lake.gold)
+    delivery = Delivery(_lines(spark, [("new_2016-01.csv", 2, *_values(total_amount="16.80"))]), _manifest(spark, ["new_2016-01.csv"]))
+
+    def fail(*args):
+        raise OSError("storage is away")
+
+    # The raw layer and silver are replaced, gold is not.
+    with monkeypatch.context() as patch:
+        patch.setattr(lake_plan, "gold_tables", fail)
+        with pytest.raises(OSError):
+            upsert_delivery(spark, delivery, lake.root)
+    assert upsert_delivery(spark, delivery, lake.root) == ["2006-01", "2016-01"]
+    revenue = {r.pickup_month: r.total_revenue for r in read_gold_table(spark, lake.gold, "revenue_by_period").collect()}
+    assert revenue == {"2016-01": 16.8}
+    assert upsert_delivery(spark, delivery, lake.root) == ["2016-01"]
+
+
 def test_ingest_landing_reads_csv_folder(spark, tmp_path):
     from cablake.plans.raw_ingest import ingest_landing
 
