@@ -1,7 +1,8 @@
 """Accounting for every delivered line: kept, duplicate or rejected, and why.
 
-All reports here derive from `cleaning.line_outcomes`, so the silver table,
-the quarantine and the counts always agree line for line.
+`rejected_rows` takes the lines of `cleaning.line_outcomes`, `cleaning_audit`
+the delivered lines, and the other reports the counts of
+`cleaning.outcome_counts`, so that counting matches no lines with each other.
 """
 
 from __future__ import annotations
@@ -9,23 +10,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cablake.config import RAW_COLUMNS
+from cablake.config import DEDUPE_KEY, DEFAULT_RULES, RAW_COLUMNS, QualityRules
 from cablake.functions.parsing import month_from_name
 from cablake.functions.rounding import ratio
+from cablake.operators.cleaning import typed_trips
+from cablake.operators.quality import first_failed_rule
 
 
-def cleaning_audit(outcomes: DataFrame) -> DataFrame:
-    """Rows read, kept and discarded, and the discarded share (NULL for no input)."""
-    return outcomes.agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(F.col("outcome") == "kept").alias("rows_kept"),
-    ).select(
+def cleaning_audit(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
+    """Rows read, kept and discarded, and the discarded share (NULL for no input).
+
+    One pass: lines are counted per trip key, and a key with a valid line keeps one.
+    """
+    trips = (
+        typed_trips(raw)
+        .withColumn("_valid", first_failed_rule(rules).isNull())
+        .groupBy(*DEDUPE_KEY)
+        .agg(F.count("*").alias("lines"), F.max("_valid").alias("kept"))
+    )
+    counts = trips.agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("rows_read"), F.count_if("kept").alias("rows_kept"))
+    discarded = F.col("rows_read") - F.col("rows_kept")
+    return counts.select(
         "rows_read",
         "rows_kept",
-        (F.col("rows_read") - F.col("rows_kept")).alias("rows_discarded"),
-        ratio(
-            (F.col("rows_read") - F.col("rows_kept")).cast("double"), F.col("rows_read").cast("double")
-        ).alias("discarded_share"),
+        discarded.alias("rows_discarded"),
+        ratio(discarded.cast("double"), F.col("rows_read").cast("double")).alias("discarded_share"),
     )
 
 
@@ -40,24 +49,18 @@ def rejected_rows(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def rule_failure_counts(outcomes: DataFrame) -> DataFrame:
+def rule_failure_counts(counts: DataFrame) -> DataFrame:
     """Lines per delivered file and outcome (first failed rule, duplicate or kept)."""
-    return outcomes.groupBy("source_file", "outcome").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.select("source_file", "outcome", "rows")
 
 
-def file_quality_scorecard(outcomes: DataFrame) -> DataFrame:
+def file_quality_scorecard(counts: DataFrame) -> DataFrame:
     """Per delivered file: lines, kept, duplicates, rejected and off-month trips."""
-    ref = month_from_name(F.col("source_file"))
-    kept = F.col("outcome") == "kept"
+    of = lambda outcome: F.coalesce(F.sum(F.when(F.col("outcome") == outcome, F.col("rows"))), F.lit(0))
     per_file = (
-        outcomes.withColumn("ref_month", ref)
+        counts.withColumn("ref_month", month_from_name(F.col("source_file")))
         .groupBy("source_file", "ref_month")
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_if(kept).alias("kept"),
-            F.count_if(F.col("outcome") == "duplicate").alias("duplicates"),
-            F.count_if(kept & (F.col("pickup_month") != F.col("ref_month"))).alias("_off"),
-        )
+        .agg(F.sum("rows").alias("lines"), of("kept").alias("kept"), of("duplicate").alias("duplicates"), F.sum("off_month").alias("_off"))
     )
     return per_file.select(
         "source_file",
@@ -71,7 +74,7 @@ def file_quality_scorecard(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_reason_trends(outcomes: DataFrame) -> DataFrame:
+def quarantine_reason_trends(counts: DataFrame) -> DataFrame:
     """Lines not reaching silver per delivery month and reason, with their share of the month's lines.
 
     Shows whether a kind of defect grows or shrinks from one delivery to the
@@ -81,9 +84,9 @@ def quarantine_reason_trends(outcomes: DataFrame) -> DataFrame:
     from pyspark.sql import Window
 
     per_month = (
-        outcomes.withColumn("ref_month", month_from_name(F.col("source_file")))
+        counts.withColumn("ref_month", month_from_name(F.col("source_file")))
         .groupBy("ref_month", "outcome")
-        .agg(F.count(F.lit(1)).alias("rows"))
+        .agg(F.sum("rows").alias("rows"))
     )
     month = Window.partitionBy("ref_month")
     return (

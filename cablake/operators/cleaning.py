@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cablake.config import DEDUPE_KEY, DEFAULT_RULES, LINE_ID_COLUMNS, RAW_COLUMNS, SILVER_COLUMNS, QualityRules
+from cablake.functions.parsing import month_from_name
 from cablake.operators.dedupe import dedupe_trips
 from cablake.operators.features import with_derived_columns
 from cablake.operators.quality import first_failed_rule, quality_filter
@@ -26,19 +27,33 @@ def valid_trips(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFram
     return quality_filter(typed_trips(raw), rules)
 
 
-def silver_trips(raw: DataFrame, rules: QualityRules = DEFAULT_RULES, only: Column | None = None, columns=None) -> DataFrame:
+def silver_trips(raw: DataFrame, rules: QualityRules = DEFAULT_RULES, columns=None) -> DataFrame:
     """The silver table: one typed, derived row per distinct valid trip.
 
-    `only` optionally restricts the trips to those matching a condition on
-    columns that all copies of a trip share (such as its pickup month).
     `columns` names the columns to return; only those, the trip key and what
     the rules test are read and shuffled.
     """
     checked = typed_trips(raw).withColumn("_failed", first_failed_rule(rules))
-    valid = F.col("_failed").isNull()
-    if only is not None:
-        valid = valid & F.coalesce(only, F.lit(False))
-    return dedupe_trips(checked, valid, columns or SILVER_COLUMNS)
+    return dedupe_trips(checked, F.col("_failed").isNull(), columns or SILVER_COLUMNS)
+
+
+def outcome_counts(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
+    """(source_file, outcome, rows, off_month): lines per delivered file and outcome.
+
+    The outcomes are those of `line_outcomes`, but no line is matched with
+    another: a file's duplicates are its valid lines less those in silver.
+    `off_month` counts kept trips picked up in another month than the file's.
+    """
+    checked = typed_trips(raw).select("source_file", F.coalesce(first_failed_rule(rules), F.lit("duplicate")).alias("outcome"))
+    judged = checked.groupBy("source_file", "outcome").agg(F.count("*").alias("rows")).withColumn("off_month", F.lit(0))
+    off = F.col("pickup_month") != month_from_name(F.col("source_file"))
+    kept = silver_trips(raw, rules, ["source_file", "line_no", "pickup_month"]).groupBy("source_file").agg(F.count("*").alias("n"), F.count_if(off).alias("off"))
+    moved = F.array(
+        F.struct(F.lit("kept").alias("outcome"), F.col("n").alias("rows"), F.col("off").alias("off_month")),
+        F.struct(F.lit("duplicate").alias("outcome"), (-F.col("n")).alias("rows"), F.lit(0).cast("long").alias("off_month")),
+    )
+    both = judged.unionByName(kept.select("source_file", F.explode(moved).alias("x")).select("source_file", "x.*"))
+    return both.groupBy("source_file", "outcome").agg(F.sum("rows").alias("rows"), F.sum("off_month").alias("off_month")).where("rows > 0")
 
 
 def line_outcomes(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:

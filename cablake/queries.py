@@ -17,7 +17,7 @@ from cablake import session
 from cablake.config import DEFAULT_CONFIG
 from cablake.functions.labels import payment_label, weekday_name
 from cablake.operators import analytics, audit, distributions, fleet, indicators, modeling, profiling
-from cablake.operators.cleaning import line_outcomes, silver_trips, typed_trips, valid_trips
+from cablake.operators.cleaning import line_outcomes, outcome_counts, silver_trips, typed_trips, valid_trips
 from cablake.operators.corrections import delivery_corrections as _delivery_corrections
 from cablake.operators.dedupe import duplicate_groups as _duplicate_groups
 from cablake.operators.features import with_grid_cell
@@ -189,24 +189,24 @@ def silver_trips_table(spark: SparkSession, base_dir: str) -> DataFrame:
 # Line accounting --------------------------------------------------------------
 
 
-def _outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return line_outcomes(_raw(spark, base_dir), DEFAULT_CONFIG.rules)
+def _outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outcome_counts(_raw(spark, base_dir), DEFAULT_CONFIG.rules)
 
 
 def rejected_rows_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audit.rejected_rows(_outcomes(spark, base_dir))
+    return audit.rejected_rows(line_outcomes(_raw(spark, base_dir), DEFAULT_CONFIG.rules))
 
 
 def rule_failure_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audit.rule_failure_counts(_outcomes(spark, base_dir))
+    return audit.rule_failure_counts(_outcome_counts(spark, base_dir))
 
 
 def cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audit.cleaning_audit(_outcomes(spark, base_dir))
+    return audit.cleaning_audit(_raw(spark, base_dir), DEFAULT_CONFIG.rules)
 
 
 def file_quality_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audit.file_quality_scorecard(_outcomes(spark, base_dir))
+    return audit.file_quality_scorecard(_outcome_counts(spark, base_dir))
 
 
 def raw_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -384,7 +384,7 @@ def fare_model_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_reason_trends(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audit.quarantine_reason_trends(_outcomes(spark, base_dir))
+    return audit.quarantine_reason_trends(_outcome_counts(spark, base_dir))
 
 
 def pickup_hotspot_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
