@@ -4,13 +4,15 @@ A trip is identified by vendor, pickup and drop-off times, distance and total
 (NULLs equal each other).  The survivor is the copy with the smallest
 (source_file, line_no), so results never depend on partitioning or order.
 
-Both operators are aggregations keyed by the trip, not windows: Spark combines
+The first and the last operator are aggregations keyed by the trip, not windows: Spark combines
 copies map-side before the shuffle, so even a key held by a large share of all
 rows reaches the reducer as one partial row per map task.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,13 @@ def dedupe_trips(rows: DataFrame, valid: Column | None = None, columns=None) ->
     )
 
 
+def without_keys(rows: DataFrame, others: DataFrame, keys) -> DataFrame:
+    """Rows whose key (NULLs equal) is not among those of `others`."""
+    found = others.select(*[F.col(k).alias(f"_other_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_other_{k}")) for k in keys]
+    return rows.join(found, reduce(Column.__and__, same), "left_anti")
+
+
 def duplicate_groups(valid: DataFrame) -> DataFrame:
     """Trip keys held by two or more valid rows, with the copy that was kept."""
     p = F.col("payment_type")

@@ -1,7 +1,7 @@
 """Indicator tables kept current while silver trips stream in.
 
-Each stream reads the silver table as it grows (the silver stream's file
-sink output is itself a stream source), aggregates additive measures with
+Each stream reads the silver table as it grows (the files that the silver
+stream adds are never changed), aggregates additive measures with
 Spark's state store, and after every batch upserts the changed keys into a
 month-partitioned table.  The update output carries each changed key's full
 running totals, not deltas, so re-running a batch after a failure writes the
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cablake import session
-from cablake.config import DEFAULT_CONFIG, DEFAULT_RULES, LakeConfig, QualityRules
+from cablake.config import DEDUPE_KEY, DEFAULT_CONFIG, DEFAULT_RULES, LakeConfig, QualityRules
 from cablake.operators import indicators
+from cablake.operators.dedupe import without_keys
 from cablake.operators.quality import first_failed_rule
 from cablake.schemas import SILVER_SCHEMA
 from cablake.sinks import files
@@ -51,24 +52,13 @@ def upsert_by_key(spark: SparkSession, fresh: DataFrame, path: str, keys) -> Non
     merged = fresh
     if files.exists(spark, path):
         stored = spark.read.schema(fresh.schema).parquet(path).where(F.col("pickup_month").isin(months))
-        kept = _anti_by_key(stored, fresh, keys)
+        kept = without_keys(stored, fresh, keys)
         merged = kept.unionByName(fresh)
     session.checkpoint_root(spark)
     merged = merged.checkpoint(eager=True)
     replace_partitions(spark, merged.select(*fresh.columns), path, "pickup_month", months)
 
 
-def _anti_by_key(stored: DataFrame, fresh: DataFrame, keys) -> DataFrame:
-    """Stored rows whose key (NULLs equal) is not among the fresh rows."""
-    s = stored.alias("s")
-    f = fresh.select(*keys).alias("f")
-    cond = None
-    for k in keys:
-        term = F.col(f"s.{k}").eqNullSafe(F.col(f"f.{k}"))
-        cond = term if cond is None else cond & term
-    return s.join(f, cond, "left_anti").select("s.*")
-
-
 def start_measure_stream(
     spark: SparkSession,
     silver_dir: str,
@@ -179,28 +169,30 @@ def start_hourly_counts_watermarked(
     manifest: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    lateness: str = "6 hours",
+    lateness: str = "40 days",
     rules: QualityRules = DEFAULT_RULES,
-    files_per_batch: int = 1,
     available_now: bool = True,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Trips per pickup hour with a lateness limit; a window is written once it closes.
+    """Distinct trips per pickup hour with a lateness limit; a window is written once it closes.
 
     The event time is the pickup.  A trip cannot start after its file landed,
     so pickups later than their file's arrival are discarded before they can
     push the watermark into the future.  The watermark trails the latest
-    pickup seen by `lateness`; a trip whose hour ended before the watermark
-    of the previous batch is dropped by Spark, and each hour's count is
-    appended once, when its window closes.
+    pickup in the files before by `lateness`, which by default lets a month's
+    file arrive after the next month's.  Trips before the watermark are
+    dropped, and each hour's count is appended once, when its window closes.
+    What is late must not depend on how files are batched: each batch is one
+    file, in landing order.
     """
     session.prepare(spark)
-    lines = with_arrival(line_files_stream(spark, landing_dir, files_per_batch), manifest)
+    lines = with_arrival(line_files_stream(spark, landing_dir, files_per_batch=1), manifest)
     trips = typed_trips(lines, carry=["_landed_at"]).where(first_failed_rule(rules).isNull())
-    # Files missing from the manifest have no arrival time to judge by; their trips are kept.
-    plausible = trips.where(F.col("_landed_at").isNull() | (F.col("tpep_pickup_datetime") <= F.col("_landed_at")))
+    plausible = trips.where(F.col("tpep_pickup_datetime") <= F.col("_landed_at"))
     counts = (
-        plausible.withWatermark("tpep_pickup_datetime", lateness)
+        plausible.select(*DEDUPE_KEY)
+        .withWatermark("tpep_pickup_datetime", lateness)
+        .dropDuplicates(list(DEDUPE_KEY))
         .groupBy(F.window("tpep_pickup_datetime", "1 hour"))
         .agg(F.count(F.lit(1)).alias("trip_count"))
         .select(

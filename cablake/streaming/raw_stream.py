@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cablake import session
 from cablake.functions.parsing import base_name, month_from_name, read_file_name
 from cablake.schemas import RAW_LAYER_SCHEMA
-from cablake.sinks import files
+from cablake.sinks.batches import append_batch
 from cablake.streaming.sources import line_files_stream
 
 log = logging.getLogger(__name__)
@@ -96,34 +96,6 @@ def read_stream_raw_layer(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spark.read.schema(RAW_LAYER_SCHEMA).parquet(raw_dir).select(*RAW_LAYER_SCHEMA.fieldNames())
 
 
-
-def write_batch_files(spark: SparkSession, rows: DataFrame, raw_dir: str, batch_id: int) -> None:
-    """Add one micro-batch's rows to the raw layer under names fixed by the batch id.
-
-    Each delivery month of the batch becomes exactly one file,
-    `ref_month=<m>/batch-<id>.parquet`, written to a staging folder first and
-    then renamed into place.  Re-running a batch after a failure renames the
-    same files over themselves, so the layer holds each batch once.
-    """
-    staging = files.staging_folder(raw_dir)
-    (
-        rows.select(*RAW_LAYER_SCHEMA.fieldNames())
-        .repartition("ref_month")
-        .write.mode("errorifexists")
-        .partitionBy("ref_month")
-        .parquet(staging)
-    )
-    for month_dir in files.list_names(spark, staging):
-        if not month_dir.startswith("ref_month="):
-            continue
-        parts = [n for n in files.list_names(spark, f"{staging}/{month_dir}") if n.endswith(".parquet")]
-        if len(parts) != 1:
-            raise RuntimeError(f"expected one file for {month_dir} in batch {batch_id}, found {parts}")
-        files.make_dirs(spark, f"{raw_dir}/{month_dir}")
-        files.move_replacing(spark, f"{staging}/{month_dir}/{parts[0]}", f"{raw_dir}/{month_dir}/batch-{batch_id:012d}.parquet")
-    files.remove_own_folder(spark, staging)
-
-
 def start_raw_csv_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -139,7 +111,7 @@ def start_raw_csv_stream(
     micro-batch holds whole files, so each batch numbers its lines, takes
     every file's header from its first line, binds the values by name and
     adds lineage; the rows are then added under batch-named files (see
-    `write_batch_files`), which makes the layer exactly-once across restarts.
+    `sinks.batches`), which makes the layer exactly-once across restarts.
     Rows loaded per file are logged as each batch completes.
     """
     from cablake.sources.csv_delivery import bind_by_header, headers_of, numbered_lines
@@ -162,7 +134,7 @@ def start_raw_csv_stream(
         try:
             lines = numbered_lines(batch)
             delivered = with_stream_lineage(bind_by_header(lines, headers_of(lines))).persist()
-            write_batch_files(spark, delivered, raw_dir, batch_id)
+            append_batch(spark, delivered.select(*RAW_LAYER_SCHEMA.fieldNames()), raw_dir, "ref_month", batch_id)
             for row in delivered.groupBy("source_file").count().collect():
                 log.info("batch %d loaded %d rows from %s", batch_id, row["count"], row["source_file"])
             delivered.unpersist()

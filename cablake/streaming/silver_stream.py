@@ -2,56 +2,30 @@
 
 Lines are typed and checked exactly as in the batch silver job.  A trip key
 is kept only the first time it arrives: the survivor is the valid copy from
-the earliest-landed file, then the smallest line number.  The set of keys
-already seen is state in the streaming checkpoint (one small record per key,
-kept by Spark's state store), so a copy that arrives later, however late,
-never adds a row.  Survivors are final once written, which makes silver an
-append-only file sink with exactly-once commits.
+the earliest-landed file, then the smallest line number.  The keys already seen
+are those in stored silver: copies of a trip share its pickup time, so each
+batch is compared with the stored trips of its own pickup months, and a copy
+that arrives later, however late, never adds a row.  Survivors are final once
+written, and a batch that runs again replaces its own files.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cablake import session
 from cablake.config import DEDUPE_KEY, DEFAULT_RULES, SILVER_COLUMNS, QualityRules
 from cablake.operators.cleaning import typed_trips
+from cablake.operators.dedupe import without_keys
 from cablake.operators.quality import first_failed_rule
 from cablake.schemas import SILVER_SCHEMA
+from cablake.sinks import files
+from cablake.sinks.batches import append_batch, of_other_batches
 from cablake.streaming.sources import line_files_stream, with_arrival
 
-ARRIVAL_ORDER = ["_landed_at", "source_file", "line_no"]
-OUTPUT_COLUMNS = list(SILVER_COLUMNS)
-
-# The state function runs in Python workers, which need not have this package
-# installed: it is shipped by value with the task.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def keep_first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the first-arrived copy of a trip key once, and remember the key."""
-    if state.exists:
-        return
-    best = None
-    for rows in batches:
-        if len(rows) > 1:
-            rows = rows.sort_values(ARRIVAL_ORDER, kind="stable", na_position="last").head(1)
-        if best is None:
-            best = rows
-        else:
-            both = pd.concat([best, rows], ignore_index=True)
-            best = both.sort_values(ARRIVAL_ORDER, kind="stable", na_position="last").head(1)
-    if best is None or best.empty:
-        return
-    state.update((True,))
-    yield best[OUTPUT_COLUMNS]
+ARRIVAL_ORDER = ["_landed_at", "line_no", "source_file"]
 
 
 def valid_arrivals(lines: DataFrame, manifest: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
@@ -61,14 +35,10 @@ def valid_arrivals(lines: DataFrame, manifest: DataFrame, rules: QualityRules =
 
 
 def first_arrivals(valid: DataFrame) -> DataFrame:
-    """One row per trip key across the whole stream: its first-arrived valid copy."""
-    return valid.groupBy(*DEDUPE_KEY).applyInPandasWithState(
-        keep_first_arrival,
-        outputStructType=SILVER_SCHEMA,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    """One row per trip key: its first-arrived copy."""
+    rest = [c for c in SILVER_COLUMNS if c not in ARRIVAL_ORDER]
+    first = valid.groupBy(*DEDUPE_KEY).agg(F.min(F.struct(*ARRIVAL_ORDER, *rest)).alias("_first"))
+    return first.select(*[F.col(f"_first.{c}").alias(c) for c in SILVER_COLUMNS])
 
 
 def start_silver_stream(
@@ -84,19 +54,25 @@ def start_silver_stream(
 ) -> StreamingQuery:
     """Append first-arrived valid trips to `silver_dir` (partitioned by pickup_month)."""
     session.prepare(spark)
-    lines = line_files_stream(spark, landing_dir, files_per_batch)
-    survivors = first_arrivals(valid_arrivals(lines, manifest, rules))
-    writer = (
-        survivors.writeStream.format("parquet")
-        .partitionBy("pickup_month")
-        .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/silver")
-        .outputMode("append")
-    )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        arrived = first_arrivals(batch).persist()
+        months = [r[0] for r in arrived.select("pickup_month").distinct().collect()]
+        stored = spark.read.schema(SILVER_SCHEMA).parquet(silver_dir).where(F.col("pickup_month").isin(months) & of_other_batches(batch_id))
+        fresh = without_keys(arrived, stored, DEDUPE_KEY).persist()
+        try:
+            append_batch(spark, fresh, silver_dir, "pickup_month", batch_id)
+        finally:
+            fresh.unpersist()
+            arrived.unpersist()
+
+    files.make_dirs(spark, silver_dir)
+    arrivals = valid_arrivals(line_files_stream(spark, landing_dir, files_per_batch), manifest, rules)
+    writer = arrivals.writeStream.option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/silver").foreachBatch(append)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return session.start_stream(spark, writer, state_partitions, silver_dir)
+    return session.start_stream(spark, writer, state_partitions)
 
 
 def read_stream_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
-    """The committed rows of a silver table written by the stream."""
+    """The rows of a silver table written by the stream."""
     return spark.read.schema(SILVER_SCHEMA).parquet(silver_dir).select(*SILVER_COLUMNS)
-

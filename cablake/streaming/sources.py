@@ -10,7 +10,7 @@ from cablake.sources.landing import is_csv_name
 
 
 def line_files_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Delivered lines (source_file, line_no, 19 text columns) from Parquet line files.
+    """Delivered lines (source_file, line_no, 19 text columns, `_modified`) from Parquet line files.
 
     The schema is declared, never inferred, so a new file cannot change the
     stream's columns.  Files are taken in arrival (modification time) order,
@@ -21,11 +21,16 @@ def line_files_stream(spark: SparkSession, landing_dir: str, files_per_batch: in
         spark.readStream.schema(RAW_LINE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing_dir)
+        .withColumn("_modified", F.col("_metadata.file_modification_time"))
         .where(is_csv_name(F.col("source_file")))
     )
 
 
 def with_arrival(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Lines with `_landed_at`, the arrival time of their file from the landing manifest."""
-    arrivals = manifest.select(F.col("file_name").alias("source_file"), F.col("landed_at").alias("_landed_at"))
-    return lines.join(arrivals, "source_file", "left")
+    """Streamed lines with `_landed_at`, their file's arrival time.
+
+    It comes from the landing manifest, or is the time the file was last
+    modified where the manifest lacks the file.
+    """
+    arrivals = manifest.groupBy(F.col("file_name").alias("source_file")).agg(F.min("landed_at").alias("_listed"))
+    return lines.join(arrivals, "source_file", "left").withColumn("_landed_at", F.coalesce("_listed", "_modified"))

@@ -164,7 +164,7 @@ def test_watermark_drops_trips_whose_hour_has_closed(spark, landing, tmp_path):
     landing.land("t_2016-01_e.csv", [(2, at(20))])  # moves the watermark past 13:00
     landing.land("t_2016-01_f.csv", [(2, at(21))])
     query = ind.start_hourly_counts_watermarked(
-        spark, landing.dir, landing.manifest(), out_dir, ckpt, lateness="1 hour", files_per_batch=1
+        spark, landing.dir, landing.manifest(), out_dir, ckpt, lateness="1 hour"
     )
     run(query)
     counts = {
@@ -176,6 +176,36 @@ def test_watermark_drops_trips_whose_hour_has_closed(spark, landing, tmp_path):
     assert counts[1] == 2 and counts[2] == 1 and counts[12] == 2
 
 
+def test_hourly_counts_take_each_trip_once_and_do_without_a_manifest_row(spark, landing, tmp_path):
+    out_dir, ckpt = str(tmp_path / "hourly"), str(tmp_path / "ckpt")
+
+    def at(day, **change):
+        return {"tpep_pickup_datetime": f"{day} 08:00:00", "tpep_dropoff_datetime": f"{day} 08:15:00", **change}
+
+    # The second file is missing from the manifest and has a pickup in the future.
+    landing.land("t_2016-01.csv", [(2, at("2016-01-03")), (3, at("2016-01-03", total_amount="20.00"))])
+    landing.land("t_2016-02.csv", [(2, at("2016-02-03")), (3, at("2084-02-03")), (4, at("2016-01-03"))])
+    landing.land("t_2016-01_late.csv", [(2, at("2016-01-04")), (3, at("2016-01-03"))])
+    landing.land("t_2016-05.csv", [(2, at("2016-04-03"))])
+    manifest = landing.manifest().where("file_name <> 't_2016-02.csv'")
+    run(ind.start_hourly_counts_watermarked(spark, landing.dir, manifest, out_dir, ckpt))
+    stored = spark.read.schema("window_start timestamp, window_end timestamp, trip_count bigint").parquet(out_dir)
+    assert {str(r.window_start.date()): r.trip_count for r in stored.collect()} == {"2016-01-03": 2, "2016-01-04": 1, "2016-02-03": 1}
+
+
+def test_a_batch_that_runs_again_replaces_its_own_files(spark, tmp_path, monkeypatch):
+    from cablake.sinks import batches
+
+    monkeypatch.setattr(batches, "ROWS_PER_FILE", 10)
+    table = str(tmp_path / "table")
+    rows = spark.range(40).selectExpr("'a.csv' as source_file", "id as line_no", "if(id < 35, '2016-01', '2016-02') as month")
+    for batch_id in (0, 0, 1):
+        batches.append_batch(spark, rows, table, "month", batch_id)
+    assert spark.read.parquet(table).count() == 80
+    assert spark.read.parquet(table).where(batches.of_other_batches(1)).count() == 40
+    assert len([name for name in os.listdir(f"{table}/month=2016-01") if name.startswith("batch-")]) > 2
+
+
 def test_csv_stream_binds_each_header_and_survives_a_rerun(spark, tmp_path):
     from cablake.plans.raw_ingest import read_raw_layer
     from cablake.streaming.raw_stream import start_raw_csv_stream
