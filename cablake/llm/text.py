@@ -25,7 +25,9 @@ TEXT = "_text_of_row"
 # some 60 times as much memory.
 PIECE_BYTES = 1 << 19
 
+# Rows and bytes of texts that Spark hands to Python at once.
 BATCH_ROWS = 500
+BATCH_BYTES = 4 << 20
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 
@@ -147,8 +149,9 @@ def within_row(words: Words, length: int) -> np.ndarray:
 
 
 def small_batches(docs: DataFrame) -> None:
-    """Let Spark hand texts to Python in batches of `BATCH_ROWS`: texts can be long, and both sides hold a batch."""
-    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    """Let Spark hand texts to Python in small batches: texts can be long, and both sides hold a batch."""
+    for limit, value in (("maxRecordsPerBatch", BATCH_ROWS), ("maxBytesPerBatch", BATCH_BYTES)):
+        docs.sparkSession.conf.set(f"spark.sql.execution.arrow.{limit}", str(value))
 
 
 def map_texts(docs: DataFrame, keep: list[str], text: str, added: str, function: Callable[[pa.Array], list], limit: int = PIECE_BYTES) -> DataFrame:
