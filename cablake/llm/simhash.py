@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cablake.llm.components import connected_components, forest
-from cablake.llm.text import map_texts, whole_groups
+from cablake.llm.text import join_grouped, map_texts, whole_groups
 from cablake.session import checkpoint_root
 
 SHINGLE_WORDS = 4
@@ -161,7 +161,7 @@ def near_duplicates(
     roots = connected_components(near_links(prints.select("print").distinct(), max_bits))
     named = prints.join(roots, prints.print == roots.node, "left").select(f"`{id_column}`", "print", F.coalesce("root", "print").alias("_root"))
     smallest = named.groupBy("_root").agg(F.min(f"`{id_column}`").alias("component_id"))
-    return named.join(smallest, "_root").select(f"`{id_column}`", "print", "component_id")
+    return join_grouped(named, smallest, "_root").select(f"`{id_column}`", "print", "component_id")
 
 
 def drop_near_duplicates(

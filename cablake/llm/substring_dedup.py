@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cablake.llm.text import TEXT, WHITE_SPACE, Words, byte_mask, map_texts, pieces, run_hashes, split_words, text_bytes, whole_groups, within_row, word_hashes
+from cablake.llm.text import TEXT, WHITE_SPACE, Words, byte_mask, join_grouped, map_texts, pieces, run_hashes, split_words, text_bytes, whole_groups, within_row, word_hashes
 
 WINDOW = 35
 PREFIX_WORDS = 8
@@ -199,11 +199,11 @@ def remove_repeats(docs: DataFrame, text_column: str = "text", window: int = WIN
     listed = map_texts(keyed.withColumn(TEXT, text), ["key"], TEXT, "prefixes array<long>, places array<int>", _prefixes(window))
     prefixes = listed.select("key", F.explode(F.arrays_zip("prefixes", "places")).alias("x")).select("key", "x.*").withColumnRenamed("prefixes", "prefix")
     counts = prefixes.groupBy("prefix").count().where("count > 1")
-    repeated = prefixes.join(counts, "prefix").groupBy("key").agg(
+    repeated = join_grouped(prefixes, counts, "prefix").groupBy("key").agg(
         F.collect_set(F.when(F.col("count") <= FREQUENT, F.col("places"))).alias("rare"),
         F.collect_set(F.when(F.col("count") > FREQUENT, F.col("places"))).alias("frequent"),
     )
-    suffixes = keyed.join(repeated, "key").withColumn(TEXT, text).mapInArrow(_suffixes(window), _SUFFIXES)
+    suffixes = join_grouped(keyed, repeated, "key").withColumn(TEXT, text).mapInArrow(_suffixes(window), _SUFFIXES)
     spans = suffixes.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(_repeats(window), "key long, start int, end int")
     spans = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
@@ -227,7 +227,7 @@ def remove_repeats(docs: DataFrame, text_column: str = "text", window: int = WIN
                     texts[row] = _without(texts[row].encode(), words.start[own] - bounds[row], gone).decode()
                 yield pa.RecordBatch.from_arrays([piece.column("row"), *map(pa.array, (words.per_row.astype(np.int64), removed)), pa.array(texts, pa.string())], names=schema.names)
 
-    return keyed.join(spans, "key", "left").withColumn(TEXT, text).mapInArrow(cut, schema)
+    return join_grouped(keyed, spans, "key", "left").withColumn(TEXT, text).mapInArrow(cut, schema)
 
 
 def _without(data: bytes, starts: np.ndarray, gone: np.ndarray) -> bytes:

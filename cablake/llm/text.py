@@ -174,6 +174,17 @@ def map_texts(docs: DataFrame, keep: list[str], text: str, added: str, function:
     return docs.select(*[F.col(f"`{name}`") for name in keep], F.col(f"`{text}`").alias(TEXT)).mapInArrow(run, schema)
 
 
+def join_grouped(rows: DataFrame, grouped: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join `rows` with an aggregate that has one row for each value of the long column `key`.
+
+    Any share of the rows may have the same key.  Adaptive execution splits
+    such a key only if both sides are shuffled for the join, and an aggregate
+    already lies where its key puts it; so the join is on the key's complement.
+    """
+    place = F.bitwise_not(F.col(key))
+    return rows.withColumn("_place", place).join(grouped.withColumn("_place", place).drop(key), "_place", how).drop("_place")
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
     """Batches of at least `rows` rows that never cut a run of equal keys.
 
