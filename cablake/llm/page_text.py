@@ -37,12 +37,18 @@ CONTAINERS = set("html body div section article main nav header footer aside for
 # Tags that run on within a block of text; all others begin a new one.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img".split())
 ARTICLE = {"article", "main"}
+WHOLE = {"html", "body", "main"}
+# Tags that hold no page's own text, unless an article is in them.
+BESIDE = {"nav", "footer", "aside", "menu", "dialog"}
 FURNITURE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "header"}
 FURNITURE_NAMES = set(
     "ad ads adv advert adverts advertisement banner sponsor sponsored promo nav navbar navigation menu breadcrumb breadcrumbs header footer sidebar"
     " cookie cookies consent notice notices alert popup modal comment comments reply replies disqus share sharing social related newsletter subscribe signup login search widget".split()
 )
 
+# How many times its length an article weighs against other text, and what each mark of furniture divides a text's by.
+PREFERENCE = 10.0
+
 
 def _label(tag: str, attributes: str) -> str:
     names = " ".join("".join(found) for found in _NAMES.findall(attributes)).lower().split() if "=" in attributes else []
@@ -79,28 +85,54 @@ def read_page(source: str) -> Iterator[tuple[tuple[str, ...], str | None]]:
     yield from ended()
 
 
-def _furniture(path: tuple[str, ...]) -> bool:
-    """Whether a container on the path marks its text as other than the page's own.
+def _tags(path: tuple[str, ...]) -> list[str]:
+    return [name.split(".")[0] for name in path]
+
 
-    A header within an article belongs to it.
+def _furniture(path: tuple[str, ...], slot: tuple[str, ...] = ()) -> int:
+    """How many containers on the path mark its text as other than the page's own.
+
+    Those that hold the whole page, and those that hold `slot`, never do,
+    whatever they are called.  An article does only within another one, where
+    it is a comment; a header within an article belongs to it.
     """
-    inside = False
-    for name in path:
-        tag, *names = name.split(".")
-        if (tag in FURNITURE_TAGS and not (tag == "header" and inside)) or any(FURNITURE_NAMES.intersection(re.split(r"[-_]", x)) for x in names):
-            return True
-        inside = inside or tag in ARTICLE
-    return False
+    marks, outer = 0, set()
+    for place, (name, tag) in enumerate(zip(path, _tags(path), strict=True)):
+        judged = tag not in WHOLE and (tag != "article" or tag in outer) and path[: place + 1] != slot[: place + 1]
+        named = any(FURNITURE_NAMES.intersection(re.split(r"[-_]", x)) for x in name.split(".")[1:])
+        marks += judged and (named or (tag in FURNITURE_TAGS and not (tag == "header" and outer & ARTICLE)))
+        outer.add(tag)
+    return marks
+
+
+def _slot(path: tuple[str, ...], template: set[str]) -> tuple[str, ...]:
+    """The article that a path leads into, or else the innermost container that the template has."""
+    tags = _tags(path)
+    if "article" in tags:
+        return path[: tags.index("article") + 1]
+    return next((path[:end] for end in range(len(path), 0, -1) if "/".join(path[:end]) in template), path)
 
 
 def main_text(source: str, template: set[str]) -> str:
-    """Text in the article slots of a template, or of the page if it has none of the template's."""
-    read = [(path, text) for path, text in read_page(source) if text is not None and not _furniture(path)]
-    slots = {path for path in template if path.rpartition("/")[2].split(".")[0] in ARTICLE}
-    paths = lambda path: {"/".join(path[: i + 1]) for i in range(len(path))}
-    chosen = [text for path, text in read if slots and not slots.isdisjoint(paths(path))]
-    chosen = chosen or [text for path, text in read if any(name.split(".")[0] in ARTICLE for name in path)]
-    return " ".join(chosen or [text for _, text in read])
+    """Text of the page's articles, or of all slots but furniture if most of it is in no article.
+
+    The slot with most text is the page's own; tags and names weigh in that
+    choice, and then tell furniture beside and inside the slot.
+    """
+    read = [(path, text) for path, text in read_page(source) if text is not None]
+    sizes: Counter = Counter()
+    for path, text in read:
+        sizes[path] += len(text)
+    slots: dict[bool, Counter] = {True: Counter(), False: Counter()}
+    for path, size in sizes.items():
+        slots[not ARTICLE.isdisjoint(_tags(path))][_slot(path, template)] += size / PREFERENCE ** _furniture(path)
+    (own, _), (other, weight) = (max(slots[x].items(), key=lambda item: item[1], default=((), 0)) for x in (True, False))
+    beside = lambda path: not BESIDE.isdisjoint(_tags(path))
+    length = sum(size for path, size in sizes.items() if own and path[: len(own)] == own)
+    article = length > 0 and length * (1 if beside(own) else PREFERENCE) >= weight
+    slot = own if article else () if beside(other) else other
+    chosen = {path for path in sizes if not _furniture(path, slot) and (not article or not ARTICLE.isdisjoint(_tags(path)))}
+    return " ".join(text for path, text in read if path in chosen)
 
 
 def host_templates(pages: DataFrame) -> DataFrame:

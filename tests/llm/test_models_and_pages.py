@@ -70,6 +70,21 @@ def test_main_text_leaves_furniture_out(spark):
     assert found == {**{i: f"Title {i} Some bold & more text next End <{i}>" for i in range(5)}, 10: "bare text", 11: "", 12: "", 13: "a < b"}
 
 
+def test_names_of_outer_containers_do_not_hide_the_article():
+    # Made-up pages whose text lies in containers that are named or tagged like furniture.
+    form = "<body><a href='#c'>Skip</a><form id=f><nav>Menu</nav>{}<div class=sidebar>Side</div></form></body>"
+    pages = {
+        "<html class=notice><body class='no-sidebar'><p>Some text</p><footer>Us</footer></body></html>": "Some text",
+        "<body><main class='has-ads'><p>Some text</p><div class=ads>Buy</div></main></body>": "Some text",
+        "<body><article class='post share'>Some text<article class=comment>First!</article></article></body>": "Some text",
+        form.format("<div class=widget><article>Some text</article></div>"): "Some text",
+        form.format("<div id=content>" + "Some text " * 30 + "</div>"): "Skip " + " ".join(["Some text"] * 30),
+        "<body><div id=content>" + "Some text " * 30 + "</div><aside><article>Teaser</article></aside></body>": " ".join(["Some text"] * 30),
+        "<body><nav>Menu</nav><footer>Us</footer></body>": "",
+    }
+    assert {source: page_text.main_text(source, set()) for source in pages} == pages
+
+
 def test_host_template_holds_tokens_of_most_pages(spark):
     rows = [("h", i, "<body><main>x</main>" + ("<div class=rare></div>" if i == 1 else "") + "</body>") for i in range(4)]
     template = page_text.host_templates(spark.createDataFrame(rows, "host string, page long, html string")).first().template
