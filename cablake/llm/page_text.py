@@ -1,20 +1,22 @@
 """Main text of web pages, through a template deduced for each host.
 
 Pages of a host come from one template.  The tokens here are a page's
-containers, each named by its path (`html/body/div.ad`).  Tokens that occur
-equally often on every page of the host have the same occurrence vector and
-form an equivalence class.  Classes that most pages have are valid; nested by
-their paths they make up the template, and what is left between them are its
-slots.  Main text is in the slots for articles, or, on a host without such
-slots, in those that nothing marks as furniture.
+containers, each named by its path (`html/body/div.ad`), and its blocks of
+text.  Tokens that occur equally often on every page of the host have the same
+occurrence vector and form an equivalence class.  Classes that most pages have
+and that hold a container are valid; nested by their paths they make up the
+template.  Their text is the template's, and what is left lies in its slots.
+The page's own slot is the one with most text; tags and names of containers
+help to choose it.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +27,8 @@ from cablake.llm.text import TEXT, map_texts, pieces
 
 # A valid class is on at least this share of a host's pages.
 SUPPORT = 0.5
+# Text is a template's only if so many pages have it; fewer may be versions of one page.
+REPEATED_ON = 3
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -113,13 +117,22 @@ def _slot(path: tuple[str, ...], template: set[str]) -> tuple[str, ...]:
     return next((path[:end] for end in range(len(path), 0, -1) if "/".join(path[:end]) in template), path)
 
 
-def main_text(source: str, template: set[str]) -> str:
+def _text_token(path: tuple[str, ...], text: str) -> int:
+    """A text's token: a hash of it and of the tags around it, as ids in names can differ on each page."""
+    return int.from_bytes(hashlib.blake2b("/".join([*_tags(path), text]).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def main_text(source: str, template: set[str], repeated: Set[int] = frozenset()) -> str:
     """Text of the page's articles, or of all slots but furniture if most of it is in no article.
 
-    The slot with most text is the page's own; tags and names weigh in that
-    choice, and then tell furniture beside and inside the slot.
+    Text whose token is in `repeated` is the template's and left out, unless it
+    stands directly in an article, or the page has no other.  The slot with
+    most text is the page's own; tags and names weigh in that choice, and then
+    tell furniture beside and inside the slot.
     """
     read = [(path, text) for path, text in read_page(source) if text is not None]
+    if repeated:
+        read = [(path, text) for path, text in read if not ARTICLE.isdisjoint(_tags(path[-1:])) or _text_token(path, text) not in repeated] or read
     sizes: Counter = Counter()
     for path, text in read:
         sizes[path] += len(text)
@@ -136,24 +149,39 @@ def main_text(source: str, template: set[str]) -> str:
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, template) with the paths of each host's valid classes, from pages (host, page, html).
+    """(host, template, repeated) from pages (host, page, html): each host's valid classes.
 
-    Occurrence vectors are compared by a sum of hashes of page and count, which
-    partial aggregates add up, so that no task needs a host's pages together.
+    `template` has the paths of their containers and `repeated` the tokens of
+    their texts.  Occurrence vectors are compared by a combined hash of page and
+    count, which partial aggregates add up, so that no task needs a host's pages
+    together.
     """
 
     def count(texts: pa.Array) -> list[list]:
-        counts = [Counter("/".join(path) for path, text in read_page(source or "") if text is None) for source in texts.to_pylist()]
-        return [pa.array([list(x) for x in counts], pa.list_(pa.string())), pa.array([list(x.values()) for x in counts], pa.list_(pa.int64()))]
-
-    tokens = map_texts(pages, ["host", "page"], "html", "paths array<string>, counts array<long>", count)
-    tokens = tokens.select("host", "page", F.explode(F.arrays_zip("paths", "counts")).alias("x")).select("host", "page", "x.*")
-    entry = F.xxhash64("page", "counts").cast("decimal(20,0)")
-    vectors = tokens.groupBy("host", "paths").agg(F.sum(entry).alias("vector"), F.count("*").alias("on_pages"))
+        containers, blocks = [], []
+        for source in texts.to_pylist():
+            read = list(read_page(source or ""))
+            containers.append(Counter("/".join(path) for path, text in read if text is None))
+            blocks.append(Counter(_text_token(path, text) for path, text in read if text is not None))
+        arrays = []
+        for counts, kind in ((containers, pa.string()), (blocks, pa.int64())):
+            arrays += [pa.array([list(x) for x in counts], pa.list_(kind)), pa.array([list(x.values()) for x in counts], pa.list_(pa.int32()))]
+        return arrays
+
+    tokens = map_texts(pages, ["host", "page"], "html", "paths array<string>, path_counts array<int>, texts array<long>, text_counts array<int>", count)
+    entry = lambda x, path, text: F.struct(path.alias("path"), text.alias("text"), x.alias("count"))
+    found = F.concat(
+        F.zip_with("paths", "path_counts", lambda path, x: entry(x, path, F.lit(None).cast("long"))),
+        F.zip_with("texts", "text_counts", lambda text, x: entry(x, F.lit(None).cast("string"), text)),
+    )
+    tokens = tokens.select("host", "page", F.explode(found).alias("x")).select("host", "page", "x.*")
+    vectors = tokens.groupBy("host", "path", "text").agg(F.bit_xor(F.xxhash64("page", "count")).alias("vector"), F.count("*").alias("on_pages"))
+    # Most texts are on one page: they are left out before the classes are formed.
+    classes = vectors.where(F.col("path").isNotNull() | (F.col("on_pages") >= REPEATED_ON))
+    classes = classes.groupBy("host", "vector", "on_pages").agg(F.collect_set("path").alias("paths"), F.collect_set("text").alias("texts"))
     sizes = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    classes = vectors.groupBy("host", "vector", "on_pages").agg(F.collect_set("paths").alias("members"))
-    valid = classes.join(sizes, "host").where(F.col("on_pages") >= SUPPORT * F.col("pages"))
-    return valid.groupBy("host").agg(F.array_sort(F.flatten(F.collect_list("members"))).alias("template"))
+    valid = classes.where(F.size("paths") > 0).join(sizes, "host").where(F.col("on_pages") >= SUPPORT * F.col("pages"))
+    return valid.groupBy("host").agg(F.array_sort(F.flatten(F.collect_list("paths"))).alias("template"), F.flatten(F.collect_list("texts")).alias("repeated"))
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", url_column: str = "url") -> DataFrame:
@@ -172,8 +200,8 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", url_column: s
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, TEXT):
-                templates = piece.column("template").to_pylist()
-                texts = [main_text(source or "", set(template or ())) for source, template in zip(piece.column(TEXT).to_pylist(), templates, strict=True)]
+                columns = (piece.column(name).to_pylist() for name in (TEXT, "template", "repeated"))
+                texts = [main_text(source or "", set(template or ()), set(repeated or ())) for source, template, repeated in zip(*columns, strict=True)]
                 yield pa.RecordBatch.from_arrays([piece.column("row"), pa.array(texts, pa.string())], names=schema.names)
 
     # The page is taken out of its row after the join, so as not to be shuffled twice.

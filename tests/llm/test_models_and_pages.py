@@ -85,6 +85,14 @@ def test_names_of_outer_containers_do_not_hide_the_article():
     assert {source: page_text.main_text(source, set()) for source in pages} == pages
 
 
+def test_text_of_the_template_is_left_out(spark):
+    # A made-up site without telling names; only what its pages share gives the template away.
+    page = lambda i: f"<body><div class=x7>Join us today</div><div class=x8 id=n{i}><p>Text {i}</p><div class=x9>Read more</div></div>{'<div>Rare</div>' if i == 2 else ''}</body>"
+    rows = [(i, f"https://plain.example/{i}", page(i)) for i in range(6)] + [(9, "https://single.example", page(9))]
+    found = {row.row.page_id: row.text for row in page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {**{i: f"Text {i}" for i in range(6)}, 2: "Text 2 Rare", 9: "Join us today Text 9 Read more"}
+
+
 def test_host_template_holds_tokens_of_most_pages(spark):
     rows = [("h", i, "<body><main>x</main>" + ("<div class=rare></div>" if i == 1 else "") + "</body>") for i in range(4)]
     template = page_text.host_templates(spark.createDataFrame(rows, "host string, page long, html string")).first().template
