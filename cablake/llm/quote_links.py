@@ -1,28 +1,37 @@
 """Quotation linking: rebuild conversations from messages that quote each other.
 
 Lines that begin with `>` are quoted, once for each mark.  Lines of one level
-in a row form a passage.  A passage that a message quotes directly is looked
-up, by the hash of its normalised words, among the passages that earlier
-messages wrote themselves; the message answers the one it quotes at greatest
-length.  Answers lead back to the first message of a conversation, and each
-message keeps only its own words.
+in a row form a passage.  A quoted passage is looked up by hashes of its
+normalised words among what earlier messages wrote themselves: first together
+with the passage that it quotes in turn, then alone, and each time as a whole
+or, if it was trimmed, line by line.  The message answers the one it quotes at
+greatest length; deeper quotes count where the direct ones lead nowhere.
+Answers lead back to the first message of a conversation, and each message
+keeps only its own words.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cablake.llm.text import join_grouped
 from cablake.session import checkpoint_root
 
 _MARKS = r"^([ \t]*>)+"
 
 
+def _words(text: Column) -> Column:
+    """The text in lower case with single spaces, for comparisons."""
+    return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
+
+
 def passages(messages: DataFrame) -> DataFrame:
-    """(id, level, text, words) of each passage of messages (id, text).
+    """(id, place, level, text, words, nested) of each passage of messages (id, text).
 
-    `level` counts the quote marks, 0 being the message's own words; `words`
-    is the text in lower case with single spaces, for comparisons.
+    `level` counts the quote marks, 0 being the message's own words.  `nested`
+    is a hash of the words that the passage quotes: those of a deeper level
+    next to it, after it if there are such, else before it.
     """
     lines = messages.select("id", F.split(F.coalesce("text", F.lit("")), "\r?\n", -1).alias("lines"))
     marked = lines.select(
@@ -39,21 +48,54 @@ def passages(messages: DataFrame) -> DataFrame:
             F.array_join(F.slice("lines", begin + 1, F.coalesce(F.get("begins", i + 1), F.size("lines")) - begin), "\n").alias("text"),
         ),
     )
-    split = cut.select("id", F.explode(found).alias("x")).select("id", "x.*")
-    return split.withColumn("words", F.trim(F.regexp_replace(F.lower("text"), r"\s+", " ")))
+    split = cut.select("id", found.alias("found"))
+    split = split.select("id", F.transform("found", lambda x: F.struct(x["level"].alias("level"), x["text"].alias("text"), _words(x["text"]).alias("words"))).alias("found"))
+
+    def nested(x: Column, i: Column) -> Column:
+        near = [F.get("found", i + 1), F.get("found", i - 1)]
+        return F.coalesce(*[F.when((y["level"] > x["level"]) & (y["words"] != ""), F.xxhash64(y["words"])) for y in near])
+
+    whole = F.transform("found", lambda x, i: F.struct(i.alias("place"), x["level"].alias("level"), x["text"].alias("text"), x["words"].alias("words"), nested(x, i).alias("nested")))
+    return split.select("id", F.explode(whole).alias("x")).select("id", "x.*")
+
+
+def _keys(messages: DataFrame) -> DataFrame:
+    """(id, place, level, length, whole, size, context, key) for each passage, and for each line of one with several.
+
+    `length` is the passage's and `size` that of what the key stands for.  What
+    has a nested quote has a second key together with it (`context`).
+    """
+    written = passages(messages.where("id is not null")).where("words <> ''")
+    unit = lambda words, whole: F.struct(F.lit(whole).alias("whole"), F.length(words).alias("size"), F.xxhash64(words).alias("plain"))
+    lines = F.filter(F.transform(F.split("text", "\n"), _words), lambda x: x != "")
+    written = written.select("id", "place", "level", "nested", "words", F.length("words").alias("length"), lines.alias("lines"))
+    units = F.concat(F.array(unit(F.col("words"), True)), F.transform(F.when(F.size("lines") > 1, F.col("lines")).otherwise(F.array().cast("array<string>")), lambda x: unit(x, False)))
+    split = written.select("id", "place", "level", "length", "nested", F.explode(units).alias("x")).select("id", "place", "level", "length", "nested", "x.*")
+    key = lambda context, value: F.struct(F.lit(context).alias("context"), value.alias("key"))
+    keys = F.array(key(False, F.col("plain")))
+    return split.select("id", "place", "level", "length", "whole", "size", F.explode(keys).alias("x")).select("id", "place", "level", "length", "whole", "size", "x.*")
 
 
 def answered_messages(messages: DataFrame) -> DataFrame:
     """(id, parent) for each message (id, text) that quotes an earlier one; ids grow with time.
 
-    Where several messages wrote the same passage, the earliest counts as its
-    source, so that a passage that many share leads to one link each.
+    Where several messages wrote the same words under the same quote, the
+    earliest counts as their source, so that words that many share lead to one
+    link each.  Lines are a trimmed passage's source only if they make up half
+    of it, so that a common greeting links nothing.
     """
-    written = passages(messages.where("id is not null")).where("words <> ''").select("id", "level", F.sha2("words", 256).alias("key"), F.length("words").alias("size"))
-    source = written.where("level = 0").groupBy("key").agg(F.min("id").alias("parent"))
-    quoted = written.where("level = 1").join(source, "key").where("parent < id")
-    sizes = quoted.groupBy("id", "parent").agg(F.sum("size").alias("size"))
-    return sizes.groupBy("id").agg(F.min_by("parent", F.struct(-F.col("size"), "parent")).alias("parent"))
+    keys = _keys(messages)
+    source = keys.where("level = 0").groupBy("key").agg(F.min(F.when(F.col("whole"), F.col("id"))).alias("passage_by"), F.min("id").alias("line_by"))
+    quoted = join_grouped(keys.where("level = 1"), source, "key").where("line_by < id")
+    whole = F.col("whole") & F.coalesce(F.col("passage_by") < F.col("id"), F.lit(False))
+    # 0 to 3: whole or lines with the nested quote, then whole or lines without.
+    rank = F.when(F.col("context"), 0).otherwise(2) + F.when(whole, 0).otherwise(1)
+    quoted = quoted.select("id", "level", "place", "length", "size", rank.alias("rank"), F.when(whole, F.col("passage_by")).otherwise(F.col("line_by")).alias("parent"))
+    # All further groups are parts of one message, and stay where its id puts them.
+    found = quoted.repartition("id").groupBy("id", "level", "place", "length", "rank", "parent").agg(F.sum("size").alias("size")).where("2 * size >= length")
+    best = found.groupBy("id", "level", "place").agg(F.min(F.struct("rank", (-F.col("size")).alias("less"), "parent")).alias("x"))
+    sizes = best.groupBy("id", "level", F.col("x.parent").alias("parent")).agg(F.sum("x.less").alias("less"))
+    return sizes.groupBy("id").agg(F.min_by("parent", F.struct("level", "less", "parent")).alias("parent"))
 
 
 def conversation_starts(answers: DataFrame) -> DataFrame:

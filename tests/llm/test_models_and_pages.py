@@ -124,6 +124,23 @@ def test_quotes_lead_to_conversations(spark):
     ]
 
 
+def _parents(spark, rows):
+    found = quote_links.link_quotations(spark.createDataFrame(rows, "id long, body string"), "id", "body")
+    return {row.message_id: row.parent_id for row in found.collect()}
+
+
+def test_trimmed_and_interleaved_quotes_find_their_source(spark):
+    # Made-up mail: 3 and 4 quote parts of 2; 5 shares only a greeting with it.
+    rows = [
+        (1, "Hello,\nunrelated"),
+        (2, "Hello,\nshall we meet on Monday?\nWho brings the maps?\nBye"),
+        (3, "> shall we meet on Monday?\nYes.\n> Who brings the maps?\nI do."),
+        (4, "> Hello,\n> Who brings the  maps?\nNot me."),
+        (5, "> Hello,\n> a long message that is not among these\nFine."),
+    ]
+    assert _parents(spark, rows) == {1: None, 2: None, 3: 2, 4: 2, 5: None}
+
+
 def test_pipeline_stages_keep_columns_and_survive_odd_rows(spark, tmp_path):
     docs = documents(spark, texts()).selectExpr("doc_id", "text", "'aa' lang", "'s' source", "cast(length(text) as long) n_chars", "row", "spans")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
