@@ -72,7 +72,8 @@ def _keys(messages: DataFrame) -> DataFrame:
     units = F.concat(F.array(unit(F.col("words"), True)), F.transform(F.when(F.size("lines") > 1, F.col("lines")).otherwise(F.array().cast("array<string>")), lambda x: unit(x, False)))
     split = written.select("id", "place", "level", "length", "nested", F.explode(units).alias("x")).select("id", "place", "level", "length", "nested", "x.*")
     key = lambda context, value: F.struct(F.lit(context).alias("context"), value.alias("key"))
-    keys = F.array(key(False, F.col("plain")))
+    alone, together = key(False, F.col("plain")), key(True, F.xxhash64("plain", "nested"))
+    keys = F.when(F.col("nested").isNull(), F.array(alone)).otherwise(F.array(alone, together))
     return split.select("id", "place", "level", "length", "whole", "size", F.explode(keys).alias("x")).select("id", "place", "level", "length", "whole", "size", "x.*")
 
 
@@ -86,7 +87,7 @@ def answered_messages(messages: DataFrame) -> DataFrame:
     """
     keys = _keys(messages)
     source = keys.where("level = 0").groupBy("key").agg(F.min(F.when(F.col("whole"), F.col("id"))).alias("passage_by"), F.min("id").alias("line_by"))
-    quoted = join_grouped(keys.where("level = 1"), source, "key").where("line_by < id")
+    quoted = join_grouped(keys.where("level > 0"), source, "key").where("line_by < id")
     whole = F.col("whole") & F.coalesce(F.col("passage_by") < F.col("id"), F.lit(False))
     # 0 to 3: whole or lines with the nested quote, then whole or lines without.
     rank = F.when(F.col("context"), 0).otherwise(2) + F.when(whole, 0).otherwise(1)

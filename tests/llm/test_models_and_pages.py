@@ -141,6 +141,20 @@ def test_trimmed_and_interleaved_quotes_find_their_source(spark):
     assert _parents(spark, rows) == {1: None, 2: None, 3: 2, 4: 2, 5: None}
 
 
+def test_nested_quotes_tell_common_answers_apart(spark):
+    # Made-up mail: 3 and 4 are the same answer to 1 and 2; 7 answers 6, which has no words of its own.
+    rows = [
+        (1, "First question"),
+        (2, "Second question"),
+        (3, "Thanks!\n> First question"),
+        (4, "Thanks!\n> Second question"),
+        (5, "Welcome\n> Thanks!\n> > Second question"),
+        (6, "> Second question"),
+        (7, "Empty?\n> > Second question"),
+    ]
+    assert _parents(spark, rows) == {1: None, 2: None, 3: 1, 4: 2, 5: 4, 6: 2, 7: 2}
+
+
 def test_pipeline_stages_keep_columns_and_survive_odd_rows(spark, tmp_path):
     docs = documents(spark, texts()).selectExpr("doc_id", "text", "'aa' lang", "'s' source", "cast(length(text) as long) n_chars", "row", "spans")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
