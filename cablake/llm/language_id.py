@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cablake.llm.text import TEXT, map_texts, text_bytes
 
-# Most documents that the network is trained on, and the characters taken from anywhere in each.
+# Most documents of each language that the network is trained on, and the characters taken from anywhere in each.
 TRAINING_ROWS = 3_000
 TRAINING_CHARACTERS = 2_000
 UNKNOWN = "und"
@@ -112,7 +112,7 @@ class ByteNetwork:
         by_language = [np.flatnonzero(labels == i) for i in range(len(self.languages))]
         means = [(np.zeros_like(w), np.zeros_like(w)) for w in self._weights()]
         for step in range(1, STEPS + 1):
-            chosen = np.arange(BATCH) % len(by_language)
+            chosen = np.arange((step - 1) * BATCH, step * BATCH) % len(by_language)
             data = np.full((STRETCH // 2, BATCH), 32, dtype=np.uint8)
             for lane, language in enumerate(chosen):
                 text = texts[draw.choice(by_language[language])]
@@ -145,19 +145,29 @@ class ByteNetwork:
 def train_language_model(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> ByteNetwork | None:
     """Train on documents with a text and a language; None if there are none.
 
-    At most `TRAINING_ROWS` documents are taken, those whose ids hash lowest,
-    with `TRAINING_CHARACTERS` characters from a place in the text that the hash gives.
+    At most `TRAINING_ROWS` documents of each language are taken, those whose ids
+    hash lowest, with `TRAINING_CHARACTERS` characters from a place in the text
+    that the hash gives.  Each language's number of documents tells below which
+    hash these lie, so that no task has to sort a language.
     """
     text = F.col(f"`{text_column}`")
     known = docs.where(text.isNotNull() & (F.length(text) > 0) & F.col(f"`{language_column}`").isNotNull())
     order = F.xxhash64(F.col(f"`{id_column}`"), text)
     part = F.substring(text, 1 + F.pmod(order, F.greatest(F.lit(1), F.length(text) - TRAINING_CHARACTERS)).cast("int"), F.lit(TRAINING_CHARACTERS))
-    sample = known.select(part, F.col(f"`{language_column}`"), order.alias("_order")).orderBy("_order").limit(TRAINING_ROWS).collect()
-    if not sample:
+    language = F.col(f"`{language_column}`").alias("_language")
+    # Hashes are spread evenly; six standard deviations more make sure that there are enough.
+    wanted = TRAINING_ROWS + 6 * TRAINING_ROWS**0.5
+    highest = known.groupBy(language).agg((F.lit(wanted) / F.count("*") * 2.0**64 - 2.0**63).alias("_highest"))
+    low = known.select(part.alias("_part"), language, order.alias("_order")).join(F.broadcast(highest), "_language").where("_order <= _highest")
+    by_language: dict[str, list] = {}
+    for row in low.select("_language", "_order", "_part").collect():
+        by_language.setdefault(row[0], []).append((row[1], row[2]))
+    if not by_language:
         return None
-    languages = sorted({row[1] for row in sample})
+    languages = sorted(by_language)
+    sample = [(text, i) for i, name in enumerate(languages) for _, text in sorted(by_language[name])[:TRAINING_ROWS]]
     model = ByteNetwork.untrained(languages)
-    model.train([row[0].encode() for row in sample], np.array([languages.index(row[1]) for row in sample]))
+    model.train([text.encode() for text, _ in sample], np.array([i for _, i in sample]))
     return model
 
 

@@ -43,6 +43,27 @@ def test_languages_are_identified_on_held_out_texts(spark):
     assert language_id.train_language_model(docs.limit(0)) is None
 
 
+def test_rare_languages_are_trained(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAINING_ROWS", 20)
+    monkeypatch.setattr(language_id, "STEPS", 3)
+    trained = []
+    train = language_id.ByteNetwork.train
+    monkeypatch.setattr(language_id.ByteNetwork, "train", lambda self, texts, labels: (trained.append(np.bincount(labels).tolist()), train(self, texts, labels)))
+    rows = [(i, f"text {i}", "rare" if i % 200 == 7 else "common") for i in range(600)]
+    model = language_id.train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert (model.languages, trained) == (["common", "rare"], [[20, 3]])
+
+
+def test_every_language_takes_part_in_training(monkeypatch):
+    monkeypatch.setattr(language_id, "STEPS", 3)
+    seen = set()
+    gradients = language_id.ByteNetwork._gradients
+    monkeypatch.setattr(language_id.ByteNetwork, "_gradients", lambda self, data, labels: (seen.update(labels.tolist()), gradients(self, data, labels))[1])
+    count = 2 * language_id.BATCH + 5
+    language_id.ByteNetwork.untrained([f"l{i:03}" for i in range(count)]).train([b"some text"] * count, np.arange(count))
+    assert seen == set(range(count))
+
+
 def test_network_gradients_match_differences():
     model = language_id.ByteNetwork.untrained(["a", "b", "c"])
     data, labels = np.random.default_rng(0).integers(0, 256, (7, 5)).astype(np.uint8), np.array([0, 1, 2, 1, 0])
