@@ -64,6 +64,11 @@ def test_quality_rules_prefer_trusted_text(spark):
     assert not quality_rules.ngram_log_ratios(docs.limit(0), docs.limit(0)).any()
 
 
+def test_all_trusted_documents_are_counted(spark):
+    docs = spark.range(201_000).selectExpr("id doc_id", "concat('word', id) text")
+    assert np.allclose(quality_rules.ngram_log_ratios(docs, docs), 0, atol=1e-9)
+
+
 def test_repeated_windows_are_removed(docs, values):
     windows = Counter(tuple(w[i : i + 35]) for w in (WORD.findall(t or "") for t in values) for i in range(len(w) - 34))
     found = by_text(substring_dedup.remove_repeats(docs).collect())
