@@ -7,6 +7,7 @@ and the other tables, and returns one row for each document or page.
 from __future__ import annotations
 
 import os
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from cablake.llm.decontamination import find_passages
 from cablake.llm.page_text import extract_main_text
 from cablake.llm.piece_encoding import encode_pieces
 from cablake.llm.simhash import near_duplicates
+from cablake.llm.source_mix import mix_sources
 from cablake.llm.substring_dedup import remove_repeats
 from cablake.llm.token_counts import count_tokens
 from cablake.session import scratch_dir
@@ -104,3 +106,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the main text of every stored web page."""
     found = extract_main_text(_table(spark, folder, "pages"))
     return found.select(F.col("row.page_id").alias("page_id"), F.col("row.url").alias("url"), "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all sources, every third one favoured, and report how many words each document gives."""
+    docs = _table(spark, folder, "documents")
+    sources = [row["source"] for row in docs.select("source").distinct().collect()]
+    weights = dict(zip(sorted(sources, key=lambda name: (name is None, name or "")), cycle((5, 2, 1))))
+    mix = mix_sources(docs, weights)
+    taken = mix.groupBy("row", F.col("id").alias("doc_id"), "size", "source_size", "target").agg(F.sum("taken").alias("taken"))
+    return taken.drop("row")
