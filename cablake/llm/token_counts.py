@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import pyarrow as pa
@@ -25,6 +25,8 @@ CACHE_SCHEMA = "tokenizer string, content binary, n_tokens long"
 TOKEN_LIMIT = 512
 # Counts of words that a worker remembers between texts, some 80 MB.
 REMEMBERED_WORDS = 500_000
+# Words encoded in one call; the library keeps a large object for each until it returns.
+ENCODED_WORDS = 2_000
 
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
@@ -62,7 +64,8 @@ class TokenCounter:
     def _learn(self, known: dict[str, int], words: set[str], lead: str) -> set[str]:
         """Count the tokens of words that are new; which they are."""
         new = words.difference(known)
-        known.update(zip(new, self.encode([lead + word for word in new]), strict=True))
+        for some in batched(new, ENCODED_WORDS):
+            known.update(zip(some, self.encode([lead + word for word in some]), strict=True))
         return new
 
     def count(self, texts: list[str]) -> list[int]:
@@ -120,6 +123,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, id_column: str = "
     # Two runs at a time may both have added a content.
     known = _cached(spark, cache).where(F.col("tokenizer") == version).groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
     sizes = docs.select(F.col(f"`{id_column}`"), F.octet_length(text).cast("long").alias("n_bytes"), content.alias("_content"))
-    return sizes.join(known, F.col("_content") == F.col("content")).select(
+    # The second key has both sides shuffled for the join, so that adaptive execution can split the copies of one text.
+    same = (F.col("_content") == F.col("content")) & (F.xxhash64("_content") == F.xxhash64("content"))
+    return sizes.join(known, same).select(
         f"`{id_column}`", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
     )
