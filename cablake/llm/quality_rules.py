@@ -65,7 +65,7 @@ def ngram_log_ratios(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_
     `PRIOR` n-grams spread like all text, so that little of it says little.
     Without trusted documents, or without any, all ratios are zero.
     """
-    ids = trusted.select(F.col(f"`{id_column}`").alias("_id")).distinct().withColumn("_trusted", F.lit(True))
+    ids = trusted.select(F.col(f"`{id_column}`").alias("_id")).distinct().withColumn("_trusted", F.lit(True)).hint("merge")
     marked = docs.select(F.col(f"`{id_column}`").alias("_id"), F.col(f"`{text_column}`").alias(TEXT))
     marked = marked.join(ids, "_id", "left").select(TEXT, F.coalesce("_trusted", F.lit(False)).alias("_trusted"))
 
