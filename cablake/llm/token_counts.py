@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import re
 from itertools import batched, chain
 from pathlib import Path
@@ -23,8 +24,10 @@ from cablake.llm.text import TEXT, map_texts
 
 CACHE_SCHEMA = "tokenizer string, content binary, n_tokens long"
 TOKEN_LIMIT = 512
-# Counts of words that a worker remembers between texts, some 80 MB.
-REMEMBERED_WORDS = 500_000
+# Counts of words that a worker remembers between texts, some 40 MB.
+REMEMBERED_WORDS = 100_000
+# Text bytes whose words are counted together.
+COUNTED_BYTES = 1 << 20
 # Words encoded in one call; the library keeps a large object for each until it returns.
 ENCODED_WORDS = 2_000
 
@@ -51,6 +54,8 @@ class TokenCounter:
             return
         from tokenizers import Tokenizer
 
+        # Spark's tasks share the cores already; threads of the library's own would each keep memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(vocabulary.decode())
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -117,7 +122,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, id_column: str = "
 
     known = _cached(spark, cache).where(F.col("tokenizer") == version).select("content", "n_tokens")
     missing = docs.select(content.alias("content"), text.alias(TEXT)).dropDuplicates(["content"]).join(known, "content", "left_anti")
-    encoded = map_texts(missing, ["content"], TEXT, "n_tokens long", counts, 1 << 22)
+    encoded = map_texts(missing, ["content"], TEXT, "n_tokens long", counts, COUNTED_BYTES)
     encoded.select(F.lit(version).alias("tokenizer"), "content", "n_tokens").write.mode("append").parquet(cache)
 
     # Two runs at a time may both have added a content.
