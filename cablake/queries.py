@@ -16,14 +16,18 @@ from pyspark.sql import functions as F
 from cablake import session
 from cablake.config import DEFAULT_CONFIG
 from cablake.functions.labels import payment_label, weekday_name
-from cablake.operators import analytics, audit, distributions, fleet, indicators, modeling, profiling
+from cablake.operators import analytics, areas, audit, distributions, fleet, indicators, modeling, profiling, travel
 from cablake.operators.cleaning import line_outcomes, outcome_counts, silver_trips, typed_trips, valid_trips
 from cablake.operators.corrections import delivery_corrections as _delivery_corrections
+from cablake.operators.demand_forecast import hourly_demand_forecast as _hourly_demand_forecast
 from cablake.operators.dedupe import duplicate_groups as _duplicate_groups
 from cablake.operators.features import with_grid_cell
+from cablake.operators.fleet_size import min_fleet_size as _min_fleet_size
+from cablake.operators.near_copies import near_duplicate_trips as _near_duplicate_trips
 from cablake.operators.quality import RULES, quality_filter as _quality_filter
 from cablake.operators.schema import cast_types as _cast_types
 from cablake.operators.schema import normalize_schema as _normalize_schema
+from cablake.operators.tariffs import tariff_change_dates as _tariff_change_dates
 from cablake.plans.raw_ingest import with_lineage
 from cablake.sources import landing, tables
 
@@ -390,3 +394,42 @@ def quarantine_reason_trends(spark: SparkSession, base_dir: str) -> DataFrame:
 def pickup_hotspot_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     trips = _silver(spark, base_dir, "pickup_longitude", "pickup_latitude", "total_amount")
     return modeling.pickup_hotspot_clusters(trips, k=8)
+
+
+# Planning --------------------------------------------------------------------
+
+PICKUP_POINT = ("pickup_latitude", "pickup_longitude")
+DROPOFF_POINT = ("dropoff_latitude", "dropoff_longitude")
+
+
+def min_fleet_size(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _min_fleet_size(_silver(spark, base_dir, "pickup_date", PICKUP, DROPOFF, *PICKUP_POINT, *DROPOFF_POINT))
+
+
+def cell_travel_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    return travel.cell_travel_times(_silver(spark, base_dir, "trip_duration_min", *PICKUP_POINT, *DROPOFF_POINT), precision=DEFAULT_CONFIG.grid_precision)
+
+
+def adaptive_demand_areas(spark: SparkSession, base_dir: str) -> DataFrame:
+    return areas.adaptive_demand_areas(_silver(spark, base_dir, *PICKUP_POINT))
+
+
+def near_duplicate_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    trips = _silver(spark, base_dir, *ID, "vendor_id", PICKUP, DROPOFF, "trip_distance", "total_amount", *PICKUP_POINT, *DROPOFF_POINT)
+    return _near_duplicate_trips(trips)
+
+
+def tariff_change_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _tariff_change_dates(_silver(spark, base_dir, "pickup_date", "ratecode_id", "fare_amount", "trip_distance"))
+
+
+def hourly_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _hourly_demand_forecast(_silver(spark, base_dir, PICKUP, *PICKUP_POINT), precision=DEFAULT_CONFIG.grid_precision)
+
+
+def demand_hotspot_significance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return areas.demand_hotspot_significance(_silver(spark, base_dir, "pickup_month", *PICKUP_POINT), precision=DEFAULT_CONFIG.grid_precision)
+
+
+def balanced_od_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return travel.balanced_od_matrix(typed_trips(_raw(spark, base_dir)), precision=DEFAULT_CONFIG.grid_precision)

@@ -11,12 +11,14 @@ left it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cablake import session
 from cablake.config import DEFAULT_CONFIG
 from cablake.operators import indicators
 from cablake.operators.audit import rejected_rows
 from cablake.operators.cleaning import line_outcomes, silver_trips
+from cablake.operators.duration_model import fit_duration_model, predict_durations
 from cablake.plans.export import export_dashboard
 from cablake.plans.gold import build_gold, read_gold_table, write_gold_table
 from cablake.plans.lake import Delivery, LakeLayout, refresh_lake, upsert_delivery
@@ -109,3 +111,14 @@ def gold_month_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     build_gold(spark, read_silver(spark, lake.silver), lake.gold, DEFAULT_CONFIG)
     upsert_delivery(spark, Delivery.from_tables(spark, base_dir), lake.root, DEFAULT_CONFIG)
     return read_gold_table(spark, lake.gold, "revenue_by_period")
+
+
+def trip_duration_forecast(spark: SparkSession, base_dir: str, test_month: str = "2016-03") -> DataFrame:
+    """Store a duration model of all trips before `test_month`, and predict that month's trips with it."""
+    lake = _lake(spark, "duration-model")
+    session.checkpoint_root(spark)
+    ends = [f"{end}_{axis}" for end in ("pickup", "dropoff") for axis in ("latitude", "longitude")]
+    columns = ["source_file", "line_no", "pickup_month", "trip_duration_min", "tpep_pickup_datetime", *ends, "passenger_count", "vendor_id", "ratecode_id"]
+    silver = silver_trips(tables.trip_records(spark, base_dir), DEFAULT_CONFIG.rules, columns).checkpoint()
+    model = fit_duration_model(silver.where(F.col("pickup_month") < test_month), f"{lake.root}/model", DEFAULT_CONFIG.grid_precision)
+    return predict_durations(silver.where(F.col("pickup_month") == test_month), model, DEFAULT_CONFIG.grid_precision)
