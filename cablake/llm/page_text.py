@@ -6,8 +6,9 @@ text.  Tokens that occur equally often on every page of the host have the same
 occurrence vector and form an equivalence class.  Classes that most pages have
 and that hold a container are valid; nested by their paths they make up the
 template.  Their text is the template's, and what is left lies in its slots.
-The page's own slot is the one with most text; tags and names of containers
-help to choose it.
+The page's own slot is the one with most text that other pages lack; tags and
+names of containers help to choose it.  Text that pages share stays if it
+stands within the page's own text, as the headings of a recipe do.
 """
 
 from __future__ import annotations
@@ -39,15 +40,19 @@ _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|
 
 CONTAINERS = set("html body div section article main nav header footer aside form ul ol dl table figure fieldset dialog menu details".split())
 # Tags that run on within a block of text; all others begin a new one.
-INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img".split())
+INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img".split())
+# Blocks that end where the next one begins.
+PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6".split())
+CONTROLS = {"button", "label"}
 ARTICLE = {"article", "main"}
 WHOLE = {"html", "body", "main"}
 # Tags that hold no page's own text, unless an article is in them.
 BESIDE = {"nav", "footer", "aside", "menu", "dialog"}
-FURNITURE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "header"}
+FURNITURE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "header", *CONTROLS}
 FURNITURE_NAMES = set(
     "ad ads adv advert adverts advertisement banner sponsor sponsored promo nav navbar navigation menu breadcrumb breadcrumbs header footer sidebar"
-    " cookie cookies consent notice notices alert popup modal comment comments reply replies disqus share sharing social related newsletter subscribe signup login search widget".split()
+    " cookie cookies consent notice notices alert popup modal comment comments reply replies disqus share sharing social related newsletter subscribe signup login search widget"
+    " ad-banner ad-container cookie-banner cookie-notice cookie-consent site-header site-footer site-nav main-menu share-buttons related-posts comment-list".split()
 )
 
 # How many times its length an article weighs against other text, and what each mark of furniture divides a text's by.
@@ -79,9 +84,17 @@ def read_page(source: str) -> Iterator[tuple[tuple[str, ...], str | None]]:
         if not tag or tag in INLINE:
             continue
         yield from ended()
-        if tag in CONTAINERS:
+        if path and path[-1].split(".")[0] in PARAGRAPHS:
+            path.pop()
+            if closing and tag in PARAGRAPHS:
+                continue
+        elif path and not closing and tag not in CONTAINERS and path[-1].split(".")[0] == tag:
+            path.pop()  # an item of a list or table without its end
+        label = "" if closing else _label(tag, attributes)
+        # Any block can be an advert; other blocks need no path of their own.
+        if tag in CONTAINERS or tag in CONTROLS or closing or FURNITURE_NAMES.intersection(label.split(".")[1:]):
             if not closing:
-                path.append(_label(tag, attributes))
+                path.append(label)
                 yield tuple(path), None
             elif any(name.split(".")[0] == tag for name in path):
                 while path.pop().split(".")[0] != tag:
@@ -103,7 +116,7 @@ def _furniture(path: tuple[str, ...], slot: tuple[str, ...] = ()) -> int:
     marks, outer = 0, set()
     for place, (name, tag) in enumerate(zip(path, _tags(path), strict=True)):
         judged = tag not in WHOLE and (tag != "article" or tag in outer) and path[: place + 1] != slot[: place + 1]
-        named = any(FURNITURE_NAMES.intersection(re.split(r"[-_]", x)) for x in name.split(".")[1:])
+        named = not FURNITURE_NAMES.isdisjoint(name.split(".")[1:])
         marks += judged and (named or (tag in FURNITURE_TAGS and not (tag == "header" and outer & ARTICLE)))
         outer.add(tag)
     return marks
@@ -125,17 +138,23 @@ def _text_token(path: tuple[str, ...], text: str) -> int:
 def main_text(source: str, template: set[str], repeated: Set[int] = frozenset()) -> str:
     """Text of the page's articles, or of all slots but furniture if most of it is in no article.
 
-    Text whose token is in `repeated` is the template's and left out, unless it
-    stands directly in an article, or the page has no other.  The slot with
-    most text is the page's own; tags and names weigh in that choice, and then
-    tell furniture beside and inside the slot.
+    Text whose token is in `repeated` is the template's.  It is left out unless
+    it is in an article, or stands between texts of the page's own in a
+    container that has some, or the page has no other text.  The slot with most
+    text of its own is the page's; tags and names weigh in that choice, and
+    then tell furniture beside and inside the slot.
     """
     read = [(path, text) for path, text in read_page(source) if text is not None]
-    if repeated:
-        read = [(path, text) for path, text in read if not ARTICLE.isdisjoint(_tags(path[-1:])) or _text_token(path, text) not in repeated] or read
-    sizes: Counter = Counter()
-    for path, text in read:
-        sizes[path] += len(text)
+    own_text = [place for place, (path, text) in enumerate(read) if _text_token(path, text) not in repeated] if repeated else []
+    own_text = own_text or list(range(len(read)))
+    sizes: Counter = Counter({path: 0 for path, _ in read})
+    for place in own_text:
+        sizes[read[place][0]] += len(read[place][1])
+    if len(own_text) < len(read):
+        lived_in = {path[:end] for path, size in sizes.items() if size for end in range(len(path) + 1)}
+        within = range(own_text[0], own_text[-1] + 1)
+        kept = set(own_text)
+        read = [(path, text) for place, (path, text) in enumerate(read) if place in kept or not ARTICLE.isdisjoint(_tags(path)) or (place in within and path in lived_in)]
     slots: dict[bool, Counter] = {True: Counter(), False: Counter()}
     for path, size in sizes.items():
         slots[not ARTICLE.isdisjoint(_tags(path))][_slot(path, template)] += size / PREFERENCE ** _furniture(path)
@@ -205,5 +224,7 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", url_column: s
                 yield pa.RecordBatch.from_arrays([piece.column("row"), pa.array(texts, pa.string())], names=schema.names)
 
     # The page is taken out of its row after the join, so as not to be shuffled twice.
-    joined = read.join(templates, "host", "left").withColumn(TEXT, F.col("row").getField(html_column))
+    # The second key has both sides shuffled for the join, so that adaptive execution can split a large host.
+    templates = templates.withColumn("place", F.xxhash64("host"))
+    joined = read.withColumn("place", F.xxhash64("host")).join(templates, ["host", "place"], "left").withColumn(TEXT, F.col("row").getField(html_column))
     return joined.mapInArrow(extract, schema)

@@ -114,6 +114,21 @@ def test_text_of_the_template_is_left_out(spark):
     assert found == {**{i: f"Text {i}" for i in range(6)}, 2: "Text 2 Rare", 9: "Join us today Text 9 Read more"}
 
 
+def test_articles_keep_their_headings(spark):
+    # Made-up recipes: all pages share the headings, the buttons and the adverts.
+    recipe = "<section><h2>Ingredients</h2><ul><li>Item {0}</ul></section><section><h2>Method</h2><p>Step {0}</p></section>"
+    page = "<header class=entry-header><h1>Dish {0}</h1></header>" + recipe + "<p class=ad>Buy now</p><button>Share</button><label>Your name</label><ul><li class=ad>Sale<li>Salt {0}</ul>"
+    sites = {"tagged": f"<body><div>Home</div><article>{page}</article><div>Imprint</div></body>", "plain": f"<body><p>Home</p><div class=search-engines>{page.replace('header', 'div')}</div><p>Imprint</p></body>"}
+    rows = [(f"https://{site}.example/{i}", source.format(i)) for site, source in sites.items() for i in range(6)]
+    found = {row.row.url: row.text for row in page_text.extract_main_text(spark.createDataFrame(rows, "url string, html string")).collect()}
+    want = "Dish {0} Ingredients Item {0} Method Step {0} Salt {0}"
+    assert found == {f"https://tagged.example/{i}": want.format(i) for i in range(6)} | {f"https://plain.example/{i}": want.format(i) for i in range(6)}
+
+
+def test_paragraphs_without_an_end_close_by_themselves():
+    assert page_text.main_text("<article><p class=ad>Buy<p>One<h2 class=promo>Now</h2>Two</article>", set()) == "One Two"
+
+
 def test_host_template_holds_tokens_of_most_pages(spark):
     rows = [("h", i, "<body><main>x</main>" + ("<div class=rare></div>" if i == 1 else "") + "</body>") for i in range(4)]
     template = page_text.host_templates(spark.createDataFrame(rows, "host string, page long, html string")).first().template
