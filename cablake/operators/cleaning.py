@@ -57,7 +57,12 @@ def outcome_counts(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataF
 
 
 def line_outcomes(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
-    """Every delivered line with its outcome and typed values.
+    """Every delivered line with its outcome and typed values; see `outcomes_of_checked`."""
+    return outcomes_of_checked(checked_lines(raw, rules))
+
+
+def outcomes_of_checked(checked: DataFrame) -> DataFrame:
+    """Every line of `checked_lines` with its outcome and typed values.
 
     `outcome` is the first quality rule the line fails, 'duplicate' when it is
     valid but another copy of its trip survives, or 'kept'.  The raw text
@@ -69,7 +74,6 @@ def line_outcomes(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFr
     is large the match falls back to a shuffled join, whose skewed keys
     adaptive execution splits.
     """
-    checked = checked_lines(raw, rules)
     ident = F.struct(*LINE_ID_COLUMNS)
     copies = (
         checked.groupBy(*[F.col(k).alias(f"_k_{k}") for k in DEDUPE_KEY])

@@ -4,21 +4,27 @@ A trip's pickup month can differ from its file's delivery month, so silver
 is always rebuilt in full rather than patched month by month.  Rows read and
 kept are observed during the write itself (no extra counting pass), and the
 lines that do not survive are written beside silver, partitioned by reason.
+Where both are wanted, lines are typed and judged once, stored in the shared
+scratch folder, and both tables are written from that.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cablake import session
-from cablake.config import DEFAULT_RULES, QualityRules
+from cablake.config import DEFAULT_RULES, SILVER_COLUMNS, QualityRules
 from cablake.operators.audit import rejected_rows
-from cablake.operators.cleaning import line_outcomes, silver_trips
+from cablake.operators.cleaning import checked_lines, outcomes_of_checked, silver_trips
+from cablake.operators.dedupe import dedupe_trips
 from cablake.schemas import SILVER_SCHEMA
+from cablake.sinks import files
 
 
 @dataclass(frozen=True)
@@ -54,17 +60,30 @@ def build_silver(
     read_obs = Observation(f"rows_read_{run}")
     kept_obs = Observation(f"rows_kept_{run}")
     observed_raw = raw.observe(read_obs, F.count(F.lit(1)).alias("n"))
-    silver = silver_trips(observed_raw, rules).observe(kept_obs, F.count(F.lit(1)).alias("n"))
-    (
-        silver.hint("rebalance", "pickup_month")
-        .write.mode("overwrite")
-        .partitionBy("pickup_month")
-        .parquet(silver_dir)
-    )
-    report = CleaningReport(_observed(read_obs, raw), _observed(kept_obs, None))
-    if quarantine_dir is not None:
-        write_quarantine(raw, quarantine_dir, rules)
-    return report
+
+    def write(silver: DataFrame) -> None:
+        kept = silver.observe(kept_obs, F.count(F.lit(1)).alias("n"))
+        kept.hint("rebalance", "pickup_month").write.mode("overwrite").partitionBy("pickup_month").parquet(silver_dir)
+
+    if quarantine_dir is None:
+        write(silver_trips(observed_raw, rules))
+    else:
+        with stored_checks(observed_raw, rules) as checked:
+            write(dedupe_trips(checked, F.col("_failed").isNull(), SILVER_COLUMNS))
+            _write_rejected(checked, quarantine_dir)
+    return CleaningReport(_observed(read_obs, raw), _observed(kept_obs, None))
+
+
+@contextmanager
+def stored_checks(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> Iterator[DataFrame]:
+    """The lines of `checked_lines`, stored while the block runs, so that they are typed once however often they are read."""
+    spark = raw.sparkSession
+    folder, checked = files.staging_folder(session.checkpoint_root(spark)), checked_lines(raw, rules)
+    checked.write.parquet(folder)
+    try:
+        yield spark.read.schema(checked.schema).parquet(folder)
+    finally:
+        files.remove_own_folder(spark, folder)
 
 
 def _observed(observation: Observation, fallback: DataFrame | None) -> int:
@@ -76,15 +95,15 @@ def _observed(observation: Observation, fallback: DataFrame | None) -> int:
         return 0 if fallback is None else fallback.count()
 
 
+def _write_rejected(checked: DataFrame, quarantine_dir: str) -> None:
+    rejected = rejected_rows(outcomes_of_checked(checked)).hint("rebalance", "reason")
+    rejected.write.mode("overwrite").partitionBy("reason").parquet(quarantine_dir)
+
+
 def write_quarantine(raw: DataFrame, quarantine_dir: str, rules: QualityRules = DEFAULT_RULES) -> None:
     """Write every line that does not reach silver, partitioned by the reason."""
-    (
-        rejected_rows(line_outcomes(raw, rules))
-        .hint("rebalance", "reason")
-        .write.mode("overwrite")
-        .partitionBy("reason")
-        .parquet(quarantine_dir)
-    )
+    with stored_checks(raw, rules) as checked:
+        _write_rejected(checked, quarantine_dir)
 
 
 def read_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
