@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cablake.llm.components import connected_components, forest
 from cablake.llm.text import join_grouped, map_texts, whole_groups
-from cablake.session import checkpoint_root
+from cablake.session import checkpoint_root, scratch_dir
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -170,10 +170,13 @@ def drop_near_duplicates(
     """One document of each group of near duplicates, with all its columns.
 
     Of the documents that have the group's lowest fingerprint, the one with the
-    smallest id stays.
+    smallest id stays.  The fingerprints are stored with the rows in the shared
+    scratch folder, so that they are computed once.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(f"`{text_column}`").alias("_words"))
-    prints = _fingerprints(rows, ["row"], "_words", shingle_words)
+    prints, folder = _fingerprints(rows, ["row"], "_words", shingle_words), scratch_dir(docs.sparkSession, "fingerprints")
+    prints.write.parquet(folder)
+    prints = docs.sparkSession.read.schema(prints.schema).parquet(folder)
     others = connected_components(near_links(prints.select("print").distinct(), max_bits)).select(F.col("node").alias("print"))
     own_id = F.col("row").getField(id_column)
     order = F.struct(own_id.isNull(), own_id, F.xxhash64(F.col("row").getField(text_column)))
