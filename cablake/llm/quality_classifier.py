@@ -153,14 +153,19 @@ def fit(features: np.ndarray, labels: np.ndarray) -> AdditiveModel:
 def train_quality_model(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> AdditiveModel:
     """Fit the model on the documents that `labels` (id, quality) marks 0 or 1.
 
-    At most `TRAINING_ROWS` of them are taken, those whose ids hash lowest.
-    An id with several labels counts as good if one of them is 1.
+    About `TRAINING_ROWS` of them are taken at most, those whose ids hash
+    lowest; only their texts are measured.  An id with several labels counts as
+    good if one of them is 1.
     """
     marks = labels.where("quality in (0, 1)").groupBy(F.col(f"`{id_column}`").alias("_id")).agg(F.max("quality").alias("_label"))
     wanted = docs.select(F.col(f"`{id_column}`").alias("_id"), F.col(f"`{text_column}`").alias("_words"))
-    measured = map_texts(wanted, ["_id"], "_words", "features array<double>", lambda texts: [list(text_features(texts))])
-    sample = measured.join(marks, "_id").orderBy(F.xxhash64("_id"), "features").limit(TRAINING_ROWS)
-    rows = sample.select("features", "_label").collect()
+    known = marks.join(wanted.select("_id"), "_id").count()
+    # The share of all hashes that leaves so many rows; their ids and labels are few enough for every task.
+    lowest = F.shiftrightunsigned(F.xxhash64("_id"), 32) < int(2**32 * min(1.0, TRAINING_ROWS / max(1, known)))
+    chosen = wanted.join(F.broadcast(marks.where(lowest)), "_id")
+    measured = map_texts(chosen, ["_id", "_label"], "_words", "features array<double>", lambda texts: [list(text_features(texts))])
+    # The order of rows must not change the sums.
+    rows = sorted(measured.select("features", "_label").collect())
     return fit(np.array([row[0] for row in rows]).reshape(-1, len(FEATURES)), np.array([row[1] for row in rows], dtype=np.float64))
 
 
