@@ -159,9 +159,9 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_column: str = "do
     """
     marks = labels.where("quality in (0, 1)").groupBy(F.col(f"`{id_column}`").alias("_id")).agg(F.max("quality").alias("_label"))
     wanted = docs.select(F.col(f"`{id_column}`").alias("_id"), F.col(f"`{text_column}`").alias("_words"))
-    known = marks.join(wanted.select("_id"), "_id").count()
+    marks = marks.join(wanted.select("_id"), "_id", "left_semi")
     # The share of all hashes that leaves so many rows; their ids and labels are few enough for every task.
-    lowest = F.shiftrightunsigned(F.xxhash64("_id"), 32) < int(2**32 * min(1.0, TRAINING_ROWS / max(1, known)))
+    lowest = F.shiftrightunsigned(F.xxhash64("_id"), 32) < int(2**32 * min(1.0, TRAINING_ROWS / max(1, marks.count())))
     chosen = wanted.join(F.broadcast(marks.where(lowest)), "_id")
     measured = map_texts(chosen, ["_id", "_label"], "_words", "features array<double>", lambda texts: [list(text_features(texts))])
     # The order of rows must not change the sums.
