@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cablake import session
 from cablake.config import DEFAULT_CONFIG, GOLD_TABLES, LakeConfig
 from cablake.operators import indicators
+from cablake.plans.silver import observed_count
 from cablake.schemas import GOLD_SCHEMAS
 
 
@@ -66,7 +67,7 @@ def build_gold(
         observed = Observation(f"{name}_{run}")
         write_gold_table(table.observe(observed, F.count(F.lit(1)).alias("n")), path)
         write_csv_copy(table, f"{path}_csv", indicators.GOLD_KEYS[name])
-        return name, int(observed.get["n"])
+        return name, observed_count(observed, table)
 
     # The tables are small, independent reads of the checkpointed cube: their
     # writes are submitted as concurrent Spark jobs.

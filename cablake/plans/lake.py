@@ -6,8 +6,8 @@ reason a line was rejected) and `gold/` (indicator tables partitioned by
 pickup month, with `<table>_csv/` copies).  `refresh_lake` runs the stages in
 order; a failing stage raises and stops the ones after it.  `upsert_delivery`
 is the incremental variant that recomputes only the months a delivery
-touches; `upserts/` logs which months it set out to refresh and whether it
-finished.
+touches, and `withdraw_files` takes files back out; `upserts/` logs which
+months they set out to refresh and whether they finished.
 """
 
 from __future__ import annotations
@@ -15,12 +15,13 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cablake import session
-from cablake.config import DEFAULT_CONFIG, RAW_COLUMNS, LakeConfig
+from cablake.config import DEDUPE_KEY, DEFAULT_CONFIG, LINE_ID_COLUMNS, RAW_COLUMNS, LakeConfig
 from cablake.functions.parsing import clean_text
 from cablake.operators import indicators
 from cablake.operators.cleaning import silver_trips, valid_trips
@@ -156,8 +157,14 @@ def upsert_delivery(
     if months:
         _log_upsert(spark, lake, [(run, month, False) for month in months])
     ingest_lines(spark, delivery.lines, delivery.manifest, lake.raw, loaded_at)
-    if not months:
-        return months
+    if months:
+        _refresh_months(spark, lake, months, config)
+        _log_upsert(spark, lake, [(done, None, True) for done in sorted({run, *(earlier for earlier, _ in unfinished)})])
+    return months
+
+
+def _refresh_months(spark: SparkSession, lake: LakeLayout, months: list[str], config: LakeConfig) -> None:
+    """Recompute silver and gold of some pickup months from the raw layer."""
     # Copies of a trip share its pickup time, hence its month: restricting
     # lines to the touched months before deduplication loses no survivor, and
     # a valid pickup time begins with its month, so other lines need no typing.
@@ -171,6 +178,41 @@ def upsert_delivery(
         path = f"{lake.gold.rstrip('/')}/{name}"
         replace_partitions(spark, table, path, "pickup_month", months)
         write_csv_copy(read_gold_table(spark, lake.gold, name), f"{path}_csv", indicators.GOLD_KEYS[name])
-    _log_upsert(spark, lake, [(done, None, True) for done in sorted({run, *(earlier for earlier, _ in unfinished)})])
-    return months
 
+
+def withdraw_files(spark: SparkSession, names: DataFrame, lake_dir: str, config: LakeConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Take wrongly delivered files (source_file) out of raw, silver and gold, as if they had never come.
+
+    Returns (source_file, line_no, pickup_month, new_source_file, new_line_no)
+    of each silver trip that came from them, with the line that silver now
+    keeps for the same trip, null where no valid copy remains.  Only delivery
+    months that hold such lines and pickup months that lose such trips are
+    written anew.  The months are logged first, so that the next withdrawal or
+    upsert completes a failed one.  The quarantine is left to the next refresh.
+    """
+    session.prepare(spark)
+    session.checkpoint_root(spark)
+    lake = LakeLayout(lake_dir)
+    # Kept apart from the layers, which may be where the names were read from.
+    names = names.select("source_file").distinct().checkpoint()
+    kept = read_silver(spark, lake.silver).select(*LINE_ID_COLUMNS, "pickup_month", *[c for c in DEDUPE_KEY if c not in LINE_ID_COLUMNS])
+    lost = kept.join(names, "source_file", "left_semi").checkpoint()
+    unfinished = _unfinished_upserts(spark, lake)
+    months = sorted({r[0] for r in lost.select("pickup_month").distinct().collect()} | {month for _, month in unfinished})
+    run = uuid.uuid4().hex
+    if months:
+        _log_upsert(spark, lake, [(run, month, False) for month in months])
+
+    raw = read_raw_layer(spark, lake.raw)
+    delivered = [r[0] for r in raw.join(names, "source_file", "left_semi").select("ref_month").distinct().collect()]
+    if delivered:
+        remaining = raw.where(F.col("ref_month").isin(delivered)).join(names, "source_file", "left_anti").checkpoint()
+        replace_partitions(spark, remaining, lake.raw, "ref_month", delivered)
+    if months:
+        _refresh_months(spark, lake, months, config)
+        _log_upsert(spark, lake, [(done, None, True) for done in sorted({run, *(earlier for earlier, _ in unfinished)})])
+
+    now = read_silver(spark, lake.silver).where(F.col("pickup_month").isin(months))
+    now = now.select(*[F.col(c).alias(f"new_{c}") for c in (*LINE_ID_COLUMNS, *DEDUPE_KEY)])
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in DEDUPE_KEY])
+    return lost.join(now, same, "left").select(*LINE_ID_COLUMNS, "pickup_month", "new_source_file", "new_line_no")

@@ -71,7 +71,7 @@ def build_silver(
         with stored_checks(observed_raw, rules) as checked:
             write(dedupe_trips(checked, F.col("_failed").isNull(), SILVER_COLUMNS))
             _write_rejected(checked, quarantine_dir)
-    return CleaningReport(_observed(read_obs, raw), _observed(kept_obs, None))
+    return CleaningReport(observed_count(read_obs, raw), observed_count(kept_obs, None))
 
 
 @contextmanager
@@ -86,7 +86,7 @@ def stored_checks(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> Iterat
         files.remove_own_folder(spark, folder)
 
 
-def _observed(observation: Observation, fallback: DataFrame | None) -> int:
+def observed_count(observation: Observation, fallback: DataFrame | None) -> int:
     """The observed row count; when Spark pruned the plan as provably empty no
     metrics are produced, and the count is taken directly (it is 0)."""
     try:

@@ -10,6 +10,8 @@ left it.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +21,12 @@ from cablake.operators import indicators
 from cablake.operators.audit import rejected_rows
 from cablake.operators.cleaning import line_outcomes, silver_trips
 from cablake.operators.duration_model import fit_duration_model, predict_durations
+from cablake.operators.public_release import ENDS, public_trip_release as _public_trip_release
+from cablake.plans.drift import judge_deliveries
 from cablake.plans.export import export_dashboard
 from cablake.plans.gold import build_gold, read_gold_table, write_gold_table
-from cablake.plans.lake import Delivery, LakeLayout, refresh_lake, upsert_delivery
-from cablake.plans.raw_ingest import ingest_lines, read_raw_layer, store_raw_layer
+from cablake.plans.lake import Delivery, LakeLayout, refresh_lake, upsert_delivery, withdraw_files
+from cablake.plans.raw_ingest import ingest_lines, read_raw_layer, store_raw_layer, with_lineage
 from cablake.plans.silver import build_silver, read_silver, write_quarantine
 from cablake.schemas import GOLD_SCHEMAS
 from cablake.sinks.csv_export import read_named_csv, write_named_csv
@@ -113,6 +117,30 @@ def gold_month_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_gold_table(spark, lake.gold, "revenue_by_period")
 
 
+def delivery_withdrawal(spark: SparkSession, base_dir: str, ending: str = "_0000.csv") -> DataFrame:
+    """Build a lake of all delivered lines, then take out the files whose names have this ending; returns the trips that lost their line."""
+    lake = _lake(spark, "withdrawal")
+    store_raw_layer(spark, with_lineage(tables.trip_records(spark, base_dir), datetime.now(timezone.utc)), lake.raw)
+    raw = read_raw_layer(spark, lake.raw)
+    build_silver(spark, raw, lake.silver)
+    build_gold(spark, read_silver(spark, lake.silver), lake.gold, DEFAULT_CONFIG)
+    return withdraw_files(spark, raw.where(F.col("source_file").endswith(ending)), lake.root, DEFAULT_CONFIG)
+
+
+def public_trip_release(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Store the clean trips as finely placed as `k` of them share, without anything that tells one apart; read them back."""
+    lake = _lake(spark, "release")
+    silver = silver_trips(tables.trip_records(spark, base_dir), DEFAULT_CONFIG.rules, ["tpep_pickup_datetime", *ENDS, "total_amount"])
+    _public_trip_release(silver, k).write.parquet(f"{lake.root}/public_trips")
+    return spark.read.parquet(f"{lake.root}/public_trips")
+
+
+def delivery_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store a summary of each delivered file, and tell how far its values stray from all files before it."""
+    lake = _lake(spark, "drift")
+    return judge_deliveries(spark, tables.trip_records(spark, base_dir), tables.landing_files(spark, base_dir), f"{lake.root}/file_summaries")
+
+
 def trip_duration_forecast(spark: SparkSession, base_dir: str, test_month: str = "2016-03") -> DataFrame:
     """Store a duration model of all trips before `test_month`, and predict that month's trips with it."""
     lake = _lake(spark, "duration-model")
