@@ -19,6 +19,9 @@ from cablake.llm.text import join_grouped
 from cablake.session import checkpoint_root
 
 _MARKS = r"^([ \t]*>)+"
+# The end of a line such as "On Monday Ann wrote:" in common languages, and the beginning of one with a date.
+_WROTE = r"(?i)(^|\s)((wrote|writes|a écrit|escribió|escreveu|ha scritto)|(schrieb|schreef)(\s.*)?)\s*:\s*$"
+_DATED = r"^\s*(On|Am|Le|El|Em|Il|Op)\s.*\d"
 
 
 def _words(text: Column) -> Column:
@@ -26,66 +29,76 @@ def _words(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
 
 
-def passages(messages: DataFrame) -> DataFrame:
-    """(id, place, level, text, words, nested) of each passage of messages (id, text).
+def _introduces(i: Column) -> Column:
+    """Whether line `i` of `lines` only says who wrote the quote below it; such a line may be wrapped into two."""
+    line = lambda at: F.get("lines", at)["line"]
+    level = lambda at: F.coalesce(F.get("lines", at)["level"], F.lit(0))
+    quote_after = lambda at: (level(at + 1) > level(at)) | ((F.trim(line(at + 1)) == "") & (level(at + 2) > level(at)))
+    wrapped = (level(i) == level(i + 1)) & quote_after(i + 1) & line(i + 1).rlike(_WROTE) & line(i).rlike(_DATED) & ~line(i + 1).rlike(_DATED)
+    return F.coalesce((quote_after(i) & line(i).rlike(_WROTE)) | wrapped, F.lit(False))
 
-    `level` counts the quote marks, 0 being the message's own words.  `nested`
-    is a hash of the words that the passage quotes: those of a deeper level
-    next to it, after it if there are such, else before it.
+
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """(id, own, passages) of each message (id, text), in one pass over its text.
+
+    `own` is what the message says itself.  Each passage has its place, its
+    level (the number of quote marks, 0 being the message's own words), its
+    length, and `units`: hash and size of the normalised words of the whole
+    passage, then of each of its lines.  `nested` is a hash of the words that
+    the passage quotes: those of a deeper level next to it, after it if there
+    are such, else before it.
     """
     lines = messages.select("id", F.split(F.coalesce("text", F.lit("")), "\r?\n", -1).alias("lines"))
-    marked = lines.select(
-        "id",
-        F.transform("lines", lambda x: F.length(F.regexp_replace(F.regexp_extract(x, _MARKS, 0), "[^>]", ""))).alias("levels"),
-        F.transform("lines", lambda x: F.regexp_replace(x, _MARKS + "[ \t]?", "")).alias("lines"),
-    )
-    begins = F.filter(F.sequence(F.lit(0), F.size("levels") - 1), lambda i: (i == 0) | (F.get("levels", i) != F.get("levels", i - 1)))
-    cut = marked.select("*", begins.alias("begins"))
-    found = F.transform(
-        "begins",
-        lambda begin, i: F.struct(
-            F.get("levels", begin).alias("level"),
-            F.array_join(F.slice("lines", begin + 1, F.coalesce(F.get("begins", i + 1), F.size("lines")) - begin), "\n").alias("text"),
-        ),
-    )
-    split = cut.select("id", found.alias("found"))
-    split = split.select("id", F.transform("found", lambda x: F.struct(x["level"].alias("level"), x["text"].alias("text"), _words(x["text"]).alias("words"))).alias("found"))
-
-    def nested(x: Column, i: Column) -> Column:
+    level = lambda x: F.length(F.regexp_replace(F.regexp_extract(x, _MARKS, 0), "[^>]", ""))
+    marked = lines.select("id", F.transform("lines", lambda x: F.struct(level(x).alias("level"), F.regexp_replace(x, _MARKS + "[ \t]?", "").alias("line"))).alias("lines"))
+    marked = marked.select("id", F.filter("lines", lambda x, i: ~_introduces(i)).alias("lines"))
+    begins = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: (i == 0) | (F.get("lines", i)["level"] != F.get("lines", i - 1)["level"]))
+    own = F.array_join(F.filter("lines", lambda x: x["level"] == 0)["line"], "\n")
+    cut = marked.select("id", "lines", F.regexp_replace(own, r"^\s+|\s+$", "").alias("own"), begins.alias("begins"))
+
+    def passage(begin: Column, i: Column) -> Column:
+        inside = F.slice("lines", begin + 1, F.coalesce(F.get("begins", i + 1), F.size("lines")) - begin)["line"]
+        return F.struct(F.get("lines", begin)["level"].alias("level"), F.filter(F.transform(inside, _words), lambda x: x != "").alias("lines"))
+
+    split = cut.select("id", "own", F.transform("begins", passage).alias("found"))
+    unit = lambda words: F.struct(F.length(words).alias("size"), F.xxhash64(words).alias("plain"))
+    hashed = lambda x: F.struct(x["level"].alias("level"), F.concat(F.array(unit(F.array_join(x["lines"], " "))), F.transform(x["lines"], unit)).alias("units"))
+    split = split.select("id", "own", F.transform("found", hashed).alias("found"))
+
+    def whole(x: Column, i: Column) -> Column:
         near = [F.get("found", i + 1), F.get("found", i - 1)]
-        return F.coalesce(*[F.when((y["level"] > x["level"]) & (y["words"] != ""), F.xxhash64(y["words"])) for y in near])
+        nested = F.coalesce(*[F.when((y["level"] > x["level"]) & (y["units"][0]["size"] > 0), y["units"][0]["plain"]) for y in near])
+        return F.struct(i.alias("place"), x["level"].alias("level"), x["units"][0]["size"].alias("length"), nested.alias("nested"), x["units"].alias("units"))
 
-    whole = F.transform("found", lambda x, i: F.struct(i.alias("place"), x["level"].alias("level"), x["text"].alias("text"), x["words"].alias("words"), nested(x, i).alias("nested")))
-    return split.select("id", F.explode(whole).alias("x")).select("id", "x.*")
+    return split.select("id", "own", F.transform("found", whole).alias("passages"))
 
 
-def _keys(messages: DataFrame) -> DataFrame:
+def _keys(parsed: DataFrame) -> DataFrame:
     """(id, place, level, length, whole, size, context, key) for each passage, and for each line of one with several.
 
     `length` is the passage's and `size` that of what the key stands for.  What
     has a nested quote has a second key together with it (`context`).
     """
-    written = passages(messages.where("id is not null")).where("words <> ''")
-    unit = lambda words, whole: F.struct(F.lit(whole).alias("whole"), F.length(words).alias("size"), F.xxhash64(words).alias("plain"))
-    lines = F.filter(F.transform(F.split("text", "\n"), _words), lambda x: x != "")
-    written = written.select("id", "place", "level", "nested", "words", F.length("words").alias("length"), lines.alias("lines"))
-    units = F.concat(F.array(unit(F.col("words"), True)), F.transform(F.when(F.size("lines") > 1, F.col("lines")).otherwise(F.array().cast("array<string>")), lambda x: unit(x, False)))
-    split = written.select("id", "place", "level", "length", "nested", F.explode(units).alias("x")).select("id", "place", "level", "length", "nested", "x.*")
+    found = parsed.where("id is not null").select("id", F.inline("passages")).where("length > 0")
+    passage = ["id", "place", "level", "length"]
+    # A passage of one line has that line as its second unit.
+    units = found.select(*passage, "nested", F.size("units").alias("n"), F.posexplode("units").alias("at", "x")).where("at = 0 or n > 2")
+    units = units.select(*passage, "nested", (F.col("at") == 0).alias("whole"), "x.*")
     key = lambda context, value: F.struct(F.lit(context).alias("context"), value.alias("key"))
     alone, together = key(False, F.col("plain")), key(True, F.xxhash64("plain", "nested"))
     keys = F.when(F.col("nested").isNull(), F.array(alone)).otherwise(F.array(alone, together))
-    return split.select("id", "place", "level", "length", "whole", "size", F.explode(keys).alias("x")).select("id", "place", "level", "length", "whole", "size", "x.*")
+    return units.select(*passage, "whole", "size", F.inline(keys))
 
 
-def answered_messages(messages: DataFrame) -> DataFrame:
-    """(id, parent) for each message (id, text) that quotes an earlier one; ids grow with time.
+def answered_messages(parsed: DataFrame) -> DataFrame:
+    """(id, parent) for each message of `parse_messages` that quotes an earlier one; ids grow with time.
 
     Where several messages wrote the same words under the same quote, the
     earliest counts as their source, so that words that many share lead to one
     link each.  Lines are a trimmed passage's source only if they make up half
     of it, so that a common greeting links nothing.
     """
-    keys = _keys(messages)
+    keys = _keys(parsed)
     source = keys.where("level = 0").groupBy("key").agg(F.min(F.when(F.col("whole"), F.col("id"))).alias("passage_by"), F.min("id").alias("line_by"))
     quoted = join_grouped(keys.where("level > 0"), source, "key").where("line_by < id")
     whole = F.col("whole") & F.coalesce(F.col("passage_by") < F.col("id"), F.lit(False))
@@ -127,16 +140,18 @@ def link_quotations(messages: DataFrame, id_column: str, text_column: str) -> Da
 
     `conversation_id` is the id of the conversation's first message and `depth`
     the number of answers from there.  `text` has the message's own words
-    without quotes, "" for a null text.  A message without an id is returned
-    as a conversation by itself, with null ids.  Rows that repeat an id are all
-    returned with that id's links.
+    without quotes and the lines that introduce them, "" for a null text.  A
+    message without an id is returned as a conversation by itself, with null
+    ids.  Rows that repeat an id are all returned with that id's links; an
+    empty table gives an empty one.
     """
-    sent = messages.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
-    links = conversation_starts(answered_messages(sent))
-    own = F.filter(F.split(F.coalesce("text", F.lit("")), "\r?\n", -1), lambda x: ~x.rlike(_MARKS))
-    kept = sent.select("id", F.regexp_replace(F.array_join(own, "\n"), r"^\s+|\s+$", "").alias("text"))
+    checkpoint_root(messages.sparkSession)
+    # Stored, so that every message is parsed once.
+    parsed = parse_messages(messages.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))).checkpoint()
+    links = conversation_starts(answered_messages(parsed))
     return (
-        kept.join(links, "id", "left")
+        parsed.select("id", F.col("own").alias("text"))
+        .join(links, "id", "left")
         .select(F.coalesce("start", "id").alias("conversation_id"), F.coalesce("depth", F.lit(0).cast("long")).alias("depth"), F.col("id").alias("message_id"), F.col("parent").alias("parent_id"), "text")
         .orderBy("conversation_id", "depth", "message_id")
     )

@@ -160,6 +160,23 @@ def test_quotes_lead_to_conversations(spark):
     ]
 
 
+def test_lines_that_introduce_quotes_go(spark):
+    # Made-up mail: only lines right before a quote introduce it, also those wrapped into two.
+    rows = [
+        (1, "Shall we go?"),
+        (2, "Yes.\n\nOn Monday Ann wrote:\n> Shall we go?"),
+        (3, "Good.\nOn Tue, Mar 1, 2016 at 10:00, Bo Long <bo@example.org>\nwrote:\n\n> Yes.\n>\n> On Monday Ann wrote:\n>> Shall we go?"),
+        (4, "This is what she wrote:\nnothing\nMy answers:\n> Good.\nBye"),
+        (4, "Am 2.3.2016 schrieb Bo:\n> Good."),
+    ]
+    mail = spark.createDataFrame(rows, "id long, body string")
+    found = quote_links.link_quotations(mail, "id", "body").select("message_id", "parent_id", "text").collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [(1, None, "Shall we go?"), (2, 1, "Yes."), (3, 2, "Good."), (4, 3, "This is what she wrote:\nnothing\nMy answers:\nBye"), (4, 3, "")], key=str
+    )
+    assert quote_links.link_quotations(mail.limit(0), "id", "body").count() == 0
+
+
 def _parents(spark, rows):
     found = quote_links.link_quotations(spark.createDataFrame(rows, "id long, body string"), "id", "body")
     return {row.message_id: row.parent_id for row in found.collect()}
