@@ -110,11 +110,12 @@ def test_csv_reader_binds_columns_by_each_files_header(spark, tmp_path):
 
 def test_csv_reader_keeps_unusual_files_and_values(spark, tmp_path):
     # Made-up files: a blank and a percent sign in a name, and a header without a pickup time.
-    (tmp_path / "trips 2016-04 50%.csv").write_text('VendorID,total_amount\n" 2 ","a ""quoted"", value"\n,""\n')
+    (tmp_path / "trips 2016-04 50%.csv").write_text('VendorID,total_amount\n" 2 ","a ""quoted"", value"\n,""\n1,a\x01b\n')
     lines = read_delivery(spark, str(tmp_path), list_landing(spark, str(tmp_path))).orderBy("line_no").collect()
     assert [(r.source_file, r.VendorID, r.total_amount, r.tpep_pickup_datetime) for r in lines] == [
         ("trips 2016-04 50%.csv", " 2 ", 'a "quoted", value', None),
         ("trips 2016-04 50%.csv", None, "", None),
+        ("trips 2016-04 50%.csv", "1", "a\x01b", None),
     ]
 
 
