@@ -7,15 +7,18 @@ own runs of `PREFIX_WORDS` words, the one with the lowest hash: equal windows
 then share that prefix, and the prefix decides which subtree they go to.
 
 1. Prefixes that occur once cannot lead to a repeat and are left out.
-2. A prefix that occurs a few times takes along the words around it, and a
-   task finds the nodes at depth `WINDOW` among the suffixes it gets.
-3. A frequent prefix would make too large a subtree.  It is lengthened to the
-   whole window: such a node is known by its hash and needs no words.  Equal
-   windows of one task are combined first, so that no group grows with the
-   number of copies.
+2. A prefix takes along the words around it, and a task builds the subtree of
+   all suffixes it gets.  Inner nodes at least `WINDOW` words deep are repeats,
+   as long as the node is deep.
+3. A prefix with more than `SUBTREE_ROWS` occurrences would make a subtree too
+   large for a task.  It is lengthened to the whole window, which is a deep node
+   by itself once it occurs twice.  Those windows are counted by partial
+   aggregation, so that a passage of all documents never meets in one task.
 
 Texts are known by a 64-bit hash; among 50 billion texts some 70 pairs may
-share one and would then also lose each other's repeats.
+share one and would then also lose each other's repeats.  Words of a subtree are
+known by 32 bits of their hash: of four billion pairs of windows that differ in
+a single word, one counts as equal.
 """
 
 from __future__ import annotations
@@ -32,10 +35,8 @@ from cablake.llm.text import TEXT, WHITE_SPACE, Words, byte_mask, join_grouped,
 
 WINDOW = 35
 PREFIX_WORDS = 8
-# A prefix with more occurrences is lengthened to whole windows.
-FREQUENT = 8
-# Rows that a task takes into one piece of the tree, and cuts only between prefixes.
-SUBTREE_ROWS = 50_000
+# Occurrences of prefixes whose subtrees a task builds at once, in some 150 MB.
+SUBTREE_ROWS = 20_000
 
 _WORD = (~byte_mask(WHITE_SPACE)).astype(np.uint8)
 _PLACE_BITS = np.uint64(26)
@@ -78,108 +79,105 @@ def _prefixes(window: int):
     return find
 
 
-_SUFFIXES = "prefix long, key long, start int, words binary, known boolean"
+def _marked_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple]:
+    """Pieces of the texts, with their words and the windows that belong to a prefix in `marks`.
+
+    Copies of one text in a batch are looked at once; the piece has their number in `copies`.
+    """
+    for batch in batches:
+        _, first, copies = np.unique(np.asarray(batch.column("key")), return_index=True, return_counts=True)
+        once = pa.RecordBatch.from_arrays([*batch.take(pa.array(first)).columns, pa.array(copies)], names=[*batch.schema.names, "copies"])
+        for piece in pieces(once, TEXT):
+            words, hashes, starts, places = _windows(piece.column(TEXT), window)
+            lists = piece.column("marks")
+            owner = np.repeat(np.arange(piece.num_rows), np.asarray(lists.value_lengths()))
+            marked = np.zeros(len(hashes), dtype=bool)
+            marked[words.first[owner] + np.asarray(lists.flatten())] = True
+            own = marked[places]
+            if own.any():
+                yield piece, words, hashes, starts[own], places[own]
+
+
+def _located(piece: pa.RecordBatch, words: Words, at: np.ndarray) -> list[pa.Array]:
+    """Key, place within the text and number of copies of the words `at`."""
+    row = words.row[at]
+    return [pa.array(x) for x in (np.asarray(piece.column("key"))[row], (at - words.first[row]).astype(np.int32), np.asarray(piece.column("copies"))[row])]
 
 
 def _suffixes(window: int):
-    """Suffixes of the texts that have repeated prefixes, ready to be dealt to subtrees."""
+    """Each marked prefix with the words of all windows that belong to it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch, TEXT):
-                words, hashes, starts, places = _windows(piece.column(TEXT), window)
-                keys = np.asarray(piece.column("key"))
-                wanted = np.zeros(len(hashes), dtype=np.uint8)
-                for name, mark in (("rare", 1), ("frequent", 2)):
-                    lists = piece.column(name)
-                    owner = np.repeat(np.arange(piece.num_rows), np.asarray(lists.value_lengths().fill_null(0)))
-                    wanted[words.first[owner] + np.asarray(lists.flatten())] = mark
-                columns = [[], [], [], [], []]
-
-                def put(prefix: np.ndarray, at: np.ndarray, text: list, known: bool, columns: list = columns) -> None:
-                    row = words.row[at]
-                    for column, values in zip(columns, (prefix.view(np.int64), keys[row], at - words.first[row], text, np.full(len(at), known)), strict=True):
-                        column.extend(values)
-
-                rare = wanted[places] == 1
-                first = _changes(places[rare])
-                begins, owners = starts[rare][first], places[rare][first]
-                ends = starts[rare][np.append(first[1:], rare.sum()) - 1] + window if len(first) else first
-                short = np.maximum(hashes >> np.uint64(32), np.uint64(1)).astype("<u4").tobytes()
-                texts = [short[4 * a : 4 * b] for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
-                if len(first):
-                    put(run_hashes(hashes, PREFIX_WORDS)[owners], begins, texts, False)
-
-                often = starts[wanted[places] == 2]
-                if len(often):
-                    whole = run_hashes(hashes, window)[often]
-                    order = np.argsort(whole, kind="stable")
-                    often, whole = often[order], whole[order]
-                    groups = _changes(whole)
-                    sizes = np.diff(np.append(groups, len(whole)))
-                    put(whole[groups], often[groups], [None] * len(groups), False)
-                    again = often[np.repeat(sizes > 1, sizes)]
-                    # Copies of one text repeat the same places: once is enough.
-                    row = words.row[again]
-                    local = np.stack([keys[row], again - words.first[row]])
-                    again = again[np.unique(local, axis=1, return_index=True)[1]] if len(again) else again
-                    put(keys[words.row[again]], again, [None] * len(again), True)
-                if columns[0]:
-                    types = (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.bool_())
-                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types, strict=True)], names=["prefix", "key", "start", "words", "known"])
+        for piece, words, hashes, starts, places in _marked_windows(batches, window):
+            first = _changes(places)
+            begins, ends = starts[first], starts[np.append(first[1:], len(starts)) - 1] + window
+            symbols = np.maximum(hashes >> np.uint64(32), np.uint64(1)).astype("<u4").tobytes()
+            around = [symbols[4 * a : 4 * b] for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
+            prefixes = run_hashes(hashes, PREFIX_WORDS)[places[first]].view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(prefixes), *_located(piece, words, begins), pa.array(around, pa.binary())], names=["prefix", "key", "start", "copies", "words"])
+
+    return run
+
+
+def _whole_windows(window: int):
+    """The windows that belong to marked prefixes, each known by its hash."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece, words, hashes, starts, _ in _marked_windows(batches, window):
+            nodes = run_hashes(hashes, window)[starts].view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), *_located(piece, words, starts)], names=["node", "key", "start", "copies"])
 
     return run
 
 
-def nodes_at_depth(symbols: np.ndarray, depth: int) -> np.ndarray:
-    """For each suffix the number of the tree node that its first `depth` symbols lead to.
+def deepest_nodes(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Depth of the deepest inner node above each suffix in a suffix tree of those at `starts`.
 
-    Nodes are named by doubling the compared length.  A 0 ends a text and is
-    different from every other 0.
+    The tree is kept as the sorted suffixes and the number of symbols that
+    neighbours share: an inner node is a run of suffixes that share its depth.
+    A 0 ends a text and is different from every other 0.
     """
     zeros = symbols == 0
-    node = np.unique(np.where(zeros, np.cumsum(zeros) - 1, zeros.sum() + symbols.astype(np.int64)), return_inverse=True)[1]
-    length = 1
-    while length < depth:
-        step = min(length, depth - length)
-        following = np.zeros_like(node)
-        following[:-step] = node[step:] + 1
-        node = np.unique(node * (len(node) + 1) + following, return_inverse=True)[1]
-        length += step
-    return node
+    rank = np.unique(np.where(zeros, np.cumsum(zeros) - 1, zeros.sum() + symbols.astype(np.int64)), return_inverse=True)[1]
+    # Ranks by the first 1, 2, 4, ... symbols, until no two suffixes are equal.
+    ranks = [rank.astype(np.int32)]
+    while rank.max(initial=0) + 1 < len(rank):
+        step = 1 << (len(ranks) - 1)
+        following = np.zeros_like(rank)
+        following[:-step] = rank[step:] + 1
+        rank = np.unique(rank * (len(rank) + 1) + following, return_inverse=True)[1]
+        ranks.append(rank.astype(np.int32))
+    order = np.argsort(rank[starts])
+    left, right = starts[order[:-1]], starts[order[1:]]
+    shared = np.zeros(len(left), dtype=np.int64)
+    for power in reversed(range(len(ranks))):
+        shared += (ranks[power][left + shared] == ranks[power][right + shared]).astype(np.int64) << power
+    depths = np.zeros(len(starts), dtype=np.int64)
+    depths[order[:-1]] = shared
+    depths[order[1:]] = np.maximum(depths[order[1:]], shared)
+    return depths
 
 
 def _repeats(window: int):
-    """Spans of words whose windows occur again, from the suffixes of whole prefixes."""
+    """Maximal repeats of at least `window` words, from the suffixes of whole prefixes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "prefix", SUBTREE_ROWS):
-            prefix, key, start = (np.asarray(batch.column(i)) for i in range(3))
-            known = np.asarray(batch.column("known").to_numpy(zero_copy_only=False), dtype=bool)
-            alone = np.asarray(batch.column("words").is_null().to_numpy(zero_copy_only=False), dtype=bool)
-            # Nodes known by their hash: two rows are two places.
-            open_ = np.flatnonzero(alone & ~known)
-            _, group, count = np.unique(prefix[open_], return_inverse=True, return_counts=True)
-            single = np.concatenate([np.flatnonzero(known), open_[count[group] > 1]])
-            found = [(key[single], start[single], start[single] + window)]
-
-            rows = np.flatnonzero(~alone)
-            if len(rows):
-                texts = batch.column("words").take(pa.array(rows)).to_pylist()
-                symbols = np.frombuffer(b"".join(text + b"\0\0\0\0" for text in texts), dtype="<u4")
-                sizes = np.array([len(text) // 4 + 1 for text in texts])
-                firsts = np.cumsum(sizes) - sizes
-                counts = sizes - window  # windows of each text
-                owner = np.repeat(np.arange(len(rows)), counts)
-                place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                node = nodes_at_depth(symbols, window)[firsts[owner] + place]
-                again = np.bincount(node)[node] > 1
-                owner, place = owner[again], place[again]
-                edges = _changes(owner * (1 << 32) + place - np.arange(len(place)))
-                last = np.append(edges[1:], len(place)) - 1 if len(place) else edges
-                row = rows[owner[edges]]
-                found.append((key[row], start[row] + place[edges], start[row] + place[last] + window))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(t)) for x, t in zip(zip(*found, strict=True), (np.int64, np.int32, np.int32), strict=True)], names=["key", "start", "end"])
+            key, start, copies = (np.asarray(batch.column(name)) for name in ("key", "start", "copies"))
+            texts = batch.column("words").to_pylist()
+            symbols = np.frombuffer(b"".join(text + b"\0\0\0\0" for text in texts), dtype="<u4")
+            sizes = np.array([len(text) // 4 for text in texts])
+            counts = sizes - window + 1  # suffixes of each text that are long enough
+            owner = np.repeat(np.arange(len(texts)), counts)
+            place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            depth = deepest_nodes(symbols, (np.cumsum(sizes + 1) - sizes - 1)[owner] + place)
+            depth = np.where(copies[owner] > 1, sizes[owner] - place, depth)
+            end = np.where(depth >= window, place + depth, 0)
+            # A repeat that goes on to the left is part of the one found there.
+            before = np.concatenate([[0], end[:-1]]) * (place > 0)
+            found = np.flatnonzero(end > before)
+            base = start[owner[found]]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key[owner[found]], base + place[found].astype(np.int32), base + end[found].astype(np.int32))], names=["key", "start", "end"])
 
     return run
 
@@ -190,7 +188,8 @@ def remove_repeats(docs: DataFrame, text_column: str = "text", window: int = WIN
     A word is removed if it lies in a window of `window` words that also starts
     anywhere else, in the same document too; all copies go.  `kept` is the text
     without those words and without the white space after them, unchanged
-    where nothing is removed, and null for a null text.
+    where nothing is removed, and null for a null text.  Repeated rows count as
+    different documents; an empty table gives an empty result.
     """
     keyed = docs.select(F.struct("*").alias("row"), F.xxhash64(F.col(f"`{text_column}`")).alias("key"))
     # Texts are taken out of their rows after a join, so as not to be shuffled twice.
@@ -200,11 +199,16 @@ def remove_repeats(docs: DataFrame, text_column: str = "text", window: int = WIN
     prefixes = listed.select("key", F.explode(F.arrays_zip("prefixes", "places")).alias("x")).select("key", "x.*").withColumnRenamed("prefixes", "prefix")
     counts = prefixes.groupBy("prefix").count().where("count > 1")
     repeated = join_grouped(prefixes, counts, "prefix").groupBy("key").agg(
-        F.collect_set(F.when(F.col("count") <= FREQUENT, F.col("places"))).alias("rare"),
-        F.collect_set(F.when(F.col("count") > FREQUENT, F.col("places"))).alias("frequent"),
+        F.collect_set(F.when(F.col("count") <= SUBTREE_ROWS, F.col("places"))).alias("fitting"),
+        F.collect_set(F.when(F.col("count") > SUBTREE_ROWS, F.col("places"))).alias("too_large"),
     )
-    suffixes = join_grouped(keyed, repeated, "key").withColumn(TEXT, text).mapInArrow(_suffixes(window), _SUFFIXES)
-    spans = suffixes.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(_repeats(window), "key long, start int, end int")
+    marked = join_grouped(keyed, repeated, "key")
+    texts = lambda marks: marked.where(F.size(marks) > 0).select("key", F.col(marks).alias("marks"), text.alias(TEXT))
+    suffixes = texts("fitting").mapInArrow(_suffixes(window), "prefix long, key long, start int, copies long, words binary")
+    in_trees = suffixes.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(_repeats(window), "key long, start int, end int")
+    windows = texts("too_large").mapInArrow(_whole_windows(window), "node long, key long, start int, copies long")
+    common = windows.groupBy("node").agg(F.sum("copies").alias("places")).where("places > 1")
+    spans = in_trees.union(join_grouped(windows, common, "node").select("key", "start", (F.col("start") + window).alias("end")))
     spans = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     schema = StructType([keyed.schema["row"], *StructType.fromDDL("n_words long, n_removed long, kept string").fields])

@@ -85,10 +85,22 @@ def test_repeated_windows_are_removed(docs, values):
 def test_frequent_prefixes_give_the_same_repeats(docs, monkeypatch):
     expected = sorted((r.n_removed, r.kept or "") for r in substring_dedup.remove_repeats(docs).collect())
     for limit in (1, 10**6):
-        monkeypatch.setattr(substring_dedup, "FREQUENT", limit)
+        monkeypatch.setattr(substring_dedup, "SUBTREE_ROWS", limit)
         assert sorted((r.n_removed, r.kept or "") for r in substring_dedup.remove_repeats(docs).collect()) == expected
 
 
+def test_deepest_nodes_are_the_longest_shared_beginnings():
+    draw = np.random.default_rng(5)
+    for _ in range(30):
+        texts = [draw.integers(1, 3, draw.integers(1, 20)).tolist() for _ in range(6)]
+        symbols = np.array([x for text in texts for x in [*text, 0]], dtype="<u4")
+        starts = np.flatnonzero(symbols)
+        suffixes = [text[i:] for text in texts for i in range(len(text))]
+        shared = lambda a, b: next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
+        expected = [max((shared(a, b) for j, b in enumerate(suffixes) if i != j), default=0) for i, a in enumerate(suffixes)]
+        assert substring_dedup.deepest_nodes(symbols, starts).tolist() == expected
+
+
 def test_benchmark_passages_are_found_and_cut(spark, docs, values, monkeypatch):
     words = [decontamination.plain_words(text) for text in values]
     items = [("a", " ".join(x.decode() for x in words[5][3:25])), ("b", values[21]), ("c", "One!"), ("c2", "one"), ("d", None), ("e", "..."), ("f", "not anywhere at all")]
