@@ -79,10 +79,11 @@ def _prefixes(window: int):
     return find
 
 
-def _marked_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple]:
+def _marked_windows(batches: Iterator[pa.RecordBatch], window: int, too_large: bool) -> Iterator[tuple]:
     """Pieces of the texts, with their words and the windows that belong to a prefix in `marks`.
 
-    Copies of one text in a batch are looked at once; the piece has their number in `copies`.
+    A mark is the place of a prefix, or the complement of its place (below 0) if
+    its subtree is too large.  Copies of one text in a batch are looked at once; the piece has their number in `copies`.
     """
     for batch in batches:
         _, first, copies = np.unique(np.asarray(batch.column("key")), return_index=True, return_counts=True)
@@ -90,9 +91,10 @@ def _marked_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
         for piece in pieces(once, TEXT):
             words, hashes, starts, places = _windows(piece.column(TEXT), window)
             lists = piece.column("marks")
-            owner = np.repeat(np.arange(piece.num_rows), np.asarray(lists.value_lengths()))
+            owner, marks = np.repeat(np.arange(piece.num_rows), np.asarray(lists.value_lengths())), np.asarray(lists.flatten())
+            wanted = (marks < 0) == too_large
             marked = np.zeros(len(hashes), dtype=bool)
-            marked[words.first[owner] + np.asarray(lists.flatten())] = True
+            marked[words.first[owner[wanted]] + (~marks[wanted] if too_large else marks[wanted])] = True
             own = marked[places]
             if own.any():
                 yield piece, words, hashes, starts[own], places[own]
@@ -108,7 +110,7 @@ def _suffixes(window: int):
     """Each marked prefix with the words of all windows that belong to it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece, words, hashes, starts, places in _marked_windows(batches, window):
+        for piece, words, hashes, starts, places in _marked_windows(batches, window, False):
             first = _changes(places)
             begins, ends = starts[first], starts[np.append(first[1:], len(starts)) - 1] + window
             symbols = np.maximum(hashes >> np.uint64(32), np.uint64(1)).astype("<u4").tobytes()
@@ -123,7 +125,7 @@ def _whole_windows(window: int):
     """The windows that belong to marked prefixes, each known by its hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece, words, hashes, starts, _ in _marked_windows(batches, window):
+        for piece, words, hashes, starts, _ in _marked_windows(batches, window, True):
             nodes = run_hashes(hashes, window)[starts].view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(nodes), *_located(piece, words, starts)], names=["node", "key", "start", "copies"])
 
@@ -198,15 +200,14 @@ def remove_repeats(docs: DataFrame, text_column: str = "text", window: int = WIN
     listed = map_texts(keyed.withColumn(TEXT, text), ["key"], TEXT, "prefixes array<long>, places array<int>", _prefixes(window))
     prefixes = listed.select("key", F.explode(F.arrays_zip("prefixes", "places")).alias("x")).select("key", "x.*").withColumnRenamed("prefixes", "prefix")
     counts = prefixes.groupBy("prefix").count().where("count > 1")
-    repeated = join_grouped(prefixes, counts, "prefix").groupBy("key").agg(
-        F.collect_set(F.when(F.col("count") <= SUBTREE_ROWS, F.col("places"))).alias("fitting"),
-        F.collect_set(F.when(F.col("count") > SUBTREE_ROWS, F.col("places"))).alias("too_large"),
-    )
-    marked = join_grouped(keyed, repeated, "key")
-    texts = lambda marks: marked.where(F.size(marks) > 0).select("key", F.col(marks).alias("marks"), text.alias(TEXT))
-    suffixes = texts("fitting").mapInArrow(_suffixes(window), "prefix long, key long, start int, copies long, words binary")
+    mark = F.when(F.col("count") > SUBTREE_ROWS, F.bitwise_not("places")).otherwise(F.col("places"))
+    repeated = join_grouped(prefixes, counts, "prefix").groupBy("key").agg(F.collect_set(mark).alias("marks"))
+    marked = join_grouped(keyed, repeated, "key").select("key", "marks", text.alias(TEXT))
+    suffixes = marked.mapInArrow(_suffixes(window), "prefix long, key long, start int, copies long, words binary")
     in_trees = suffixes.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(_repeats(window), "key long, start int, end int")
-    windows = texts("too_large").mapInArrow(_whole_windows(window), "node long, key long, start int, copies long")
+    # The condition needs both sides of the join, so that both uses share their shuffles.
+    large = marked.where(F.when(F.col(TEXT).isNotNull(), F.exists("marks", lambda place: place < 0)))
+    windows = large.mapInArrow(_whole_windows(window), "node long, key long, start int, copies long")
     common = windows.groupBy("node").agg(F.sum("copies").alias("places")).where("places > 1")
     spans = in_trees.union(join_grouped(windows, common, "node").select("key", "start", (F.col("start") + window).alias("end")))
     spans = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
