@@ -11,7 +11,7 @@ components, and a document's component is named by its smallest id.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -106,6 +106,19 @@ def trie_self_join(prints: np.ndarray, groups: np.ndarray, max_bits: int = MAX_B
         stack.append((depth + 1, children[:, (a < a_end) & (b < b_end) & (errors <= max_bits) & ~alone]))
 
 
+def _joined(pairs: Iterator[tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:
+    """For each of `size` places the smallest one that pairs reach, holding few pairs at a time."""
+    root, held, count = np.arange(size), [], 0
+    for pair in chain(pairs, [None]):
+        if pair is not None:
+            held.append(pair)
+            count += len(pair[0])
+        if held and (pair is None or count >= FRONTIER):
+            left, right = (np.concatenate(side) for side in zip((np.arange(size), root), *held, strict=True))
+            root, held, count = forest(left, right, size), [], 0
+    return root
+
+
 def _links(max_bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "place", TRIE_ROWS):
@@ -113,11 +126,9 @@ def _links(max_bits: int):
             prints = prints.view(np.uint64)
             order = np.lexsort((prints, groups))
             groups, prints = groups[order], prints[order]
-            pairs = [*trie_self_join(prints, groups, max_bits)]
-            if pairs:
-                left, right = (np.concatenate(side) for side in zip(*pairs, strict=True))
-                root = forest(left, right, len(prints))
-                linked = np.flatnonzero(root != np.arange(len(root)))
+            root = _joined(trie_self_join(prints, groups, max_bits), len(prints))
+            linked = np.flatnonzero(root != np.arange(len(root)))
+            if len(linked):
                 yield pa.RecordBatch.from_arrays([pa.array(prints[x].view(np.int64)) for x in (linked, root[linked])], names=["a", "b"])
 
     return run

@@ -164,6 +164,16 @@ def test_trie_join_finds_all_close_pairs():
     assert found == {(a, b) for a, b in zip(*map(np.ndarray.tolist, np.nonzero(near)), strict=True) if a < b}
 
 
+def test_links_joined_in_blocks_reach_the_same_places(monkeypatch):
+    draw = np.random.default_rng(4)
+    pairs = [tuple(draw.integers(0, 400, (2, 20))) for _ in range(12)]
+    whole = simhash.forest(*(np.concatenate(side) for side in zip(*pairs, strict=True)), 400)
+    for limit in (1, 50, 10**6):
+        monkeypatch.setattr(simhash, "FRONTIER", limit)
+        assert np.array_equal(simhash._joined(iter(pairs), 400), whole)
+    assert np.array_equal(simhash._joined(iter([]), 3), np.arange(3))
+
+
 def odd_strings(count=600):
     draw = random.Random(8)
     return ["".join(draw.choice(" ▁aeinrst\n\t.é日\U0001f60012\x1c\xa0") for _ in range(draw.randrange(60))) for _ in range(count)]
