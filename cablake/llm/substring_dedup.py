@@ -85,7 +85,8 @@ def _marked_windows(batches: Iterator[pa.RecordBatch], window: int, too_large: b
     A mark is the place of a prefix, or the complement of its place (below 0) if
     its subtree is too large.  Copies of one text in a batch are looked at once; the piece has their number in `copies`.
     """
-    for batch in batches:
+    for whole in batches:
+        batch = whole.select(["key", "marks", TEXT])
         _, first, copies = np.unique(np.asarray(batch.column("key")), return_index=True, return_counts=True)
         once = pa.RecordBatch.from_arrays([*batch.take(pa.array(first)).columns, pa.array(copies)], names=[*batch.schema.names, "copies"])
         for piece in pieces(once, TEXT):
@@ -194,7 +195,7 @@ def remove_repeats(docs: DataFrame, text_column: str = "text", window: int = WIN
     different documents; an empty table gives an empty result.
     """
     keyed = docs.select(F.struct("*").alias("row"), F.xxhash64(F.col(f"`{text_column}`")).alias("key"))
-    # Texts are taken out of their rows after a join, so as not to be shuffled twice.
+    # Whole rows go through every join and into Python, so that texts are shuffled once for all of them.
     text = F.col("row").getField(text_column)
 
     listed = map_texts(keyed.withColumn(TEXT, text), ["key"], TEXT, "prefixes array<long>, places array<int>", _prefixes(window))
@@ -202,7 +203,7 @@ def remove_repeats(docs: DataFrame, text_column: str = "text", window: int = WIN
     counts = prefixes.groupBy("prefix").count().where("count > 1")
     mark = F.when(F.col("count") > SUBTREE_ROWS, F.bitwise_not("places")).otherwise(F.col("places"))
     repeated = join_grouped(prefixes, counts, "prefix").groupBy("key").agg(F.collect_set(mark).alias("marks"))
-    marked = join_grouped(keyed, repeated, "key").select("key", "marks", text.alias(TEXT))
+    marked = join_grouped(keyed, repeated, "key").withColumn(TEXT, text)
     suffixes = marked.mapInArrow(_suffixes(window), "prefix long, key long, start int, copies long, words binary")
     in_trees = suffixes.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(_repeats(window), "key long, start int, end int")
     # The condition needs both sides of the join, so that both uses share their shuffles.
