@@ -20,7 +20,7 @@ from cablake import session
 from cablake.functions.parsing import base_name, month_from_name, read_file_name
 from cablake.schemas import RAW_LAYER_SCHEMA
 from cablake.sinks.batches import append_batch
-from cablake.streaming.sources import line_files_stream
+from cablake.streaming.sources import batch_limit, line_files_stream
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ def start_raw_ingest_stream(
     landing_dir: str,
     raw_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
@@ -62,7 +62,7 @@ def start_file_counts_stream(
     landing_dir: str,
     report_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
@@ -101,7 +101,7 @@ def start_raw_csv_stream(
     landing_dir: str,
     raw_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
@@ -120,7 +120,7 @@ def start_raw_csv_stream(
     text = (
         spark.readStream.format("text")
         .option("pathGlobFilter", "*.csv")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**batch_limit(files_per_batch))
         .load(landing_dir)
         .select(
             F.col("value"),

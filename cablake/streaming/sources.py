@@ -9,17 +9,26 @@ from cablake.schemas import RAW_LINE_SCHEMA
 from cablake.sources.landing import is_csv_name
 
 
-def line_files_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+# Stored bytes that a batch takes, about.  A batch has a fixed cost, so many small files share one.
+BATCH_BYTES = 1 << 30
+
+
+def batch_limit(files_per_batch: int | None) -> dict[str, int]:
+    """The option that ends a batch: after so many files, or by size where no number is given."""
+    return {"maxBytesPerTrigger": BATCH_BYTES} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+
+
+def line_files_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Delivered lines (source_file, line_no, 19 text columns, `_modified`) from Parquet line files.
 
     The schema is declared, never inferred, so a new file cannot change the
     stream's columns.  Files are taken in arrival (modification time) order,
-    `files_per_batch` at a time; lines of files that are not delivered CSV
-    files, or are hidden, are ignored.
+    `files_per_batch` at a time, or as many as `BATCH_BYTES` hold; lines of
+    files that are not delivered CSV files, or are hidden, are ignored.
     """
     return (
         spark.readStream.schema(RAW_LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**batch_limit(files_per_batch))
         .parquet(landing_dir)
         .withColumn("_modified", F.col("_metadata.file_modification_time"))
         .where(is_csv_name(F.col("source_file")))

@@ -259,3 +259,15 @@ def test_silver_stream_matches_first_arrival_reference(spark, landing, tmp_path)
     got = read_stream_silver(spark, silver_dir).toPandas()
     assert len(want) == 4
     assert_same_rows(got, want, list(want.columns), label="first arrival")
+
+
+def batches_of(ckpt, name):
+    return len([entry for entry in os.listdir(f"{ckpt}/{name}/offsets") if not entry.startswith(".")])
+
+
+def test_small_files_share_a_batch_of_the_raw_stream(spark, landing, tmp_path):
+    raw_dir, ckpt = str(tmp_path / "raw"), str(tmp_path / "ckpt")
+    for day in "abc":
+        landing.land(f"t_2016-01_{day}.csv", [(2, {})])
+    run(start_raw_ingest_stream(spark, landing.dir, raw_dir, ckpt))
+    assert batches_of(ckpt, "raw") == 1 and read_stream_raw_layer(spark, raw_dir).count() == 3
