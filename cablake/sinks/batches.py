@@ -37,15 +37,14 @@ def append_batch(spark: SparkSession, rows: DataFrame, path: str, column: str, b
         .write.partitionBy(column, "_part")
         .parquet(staging)
     )
-    for value in files.list_names(spark, staging):
-        if not value.startswith(f"{column}="):
-            continue
-        files.make_dirs(spark, f"{path}/{value}")
-        for part in files.list_names(spark, f"{staging}/{value}"):
-            folder = f"{staging}/{value}/{part}"
-            written = [name for name in files.list_names(spark, folder) if name.endswith(".parquet")]
-            if len(written) != 1:
-                raise RuntimeError(f"expected one file in {folder}, found {written}")
-            number = int(part.removeprefix("_part="))
-            files.move_replacing(spark, f"{folder}/{written[0]}", f"{path}/{value}/{_prefix(batch_id)}-{number:05d}.parquet")
+    moves = {}
+    for written in files.list_matching(spark, f"{staging}/{column}=*/_part=*/*.parquet"):
+        value, part = written.split("/")[-3:-1]
+        target = f"{path}/{value}/{_prefix(batch_id)}-{int(part.removeprefix('_part=')):05d}.parquet"
+        if target in moves:
+            raise RuntimeError(f"expected one file for {target}, found {moves[target]} and {written}")
+        moves[target] = written
+    for folder in {target.rsplit("/", 1)[0] for target in moves}:
+        files.make_dirs(spark, folder)
+    files.move_all_replacing(spark, [(written, target) for target, written in moves.items()])
     files.remove_own_folder(spark, staging)

@@ -271,3 +271,14 @@ def test_small_files_share_a_batch_of_the_raw_stream(spark, landing, tmp_path):
         landing.land(f"t_2016-01_{day}.csv", [(2, {})])
     run(start_raw_ingest_stream(spark, landing.dir, raw_dir, ckpt))
     assert batches_of(ckpt, "raw") == 1 and read_stream_raw_layer(spark, raw_dir).count() == 3
+
+
+def test_small_files_share_a_batch_of_the_silver_stream(spark, landing, tmp_path):
+    silver_dir, ckpt = str(tmp_path / "silver"), str(tmp_path / "ckpt")
+    # File names sort opposite to arrival order.
+    for name in "cba":
+        landing.land(f"{name}_2016-01.csv", [(2, {}), (3, {"total_amount": f"{ord(name)}.00"})])
+    run(start_silver_stream(spark, landing.dir, landing.manifest(), silver_dir, ckpt))
+    rows = sorted((r.source_file, r.line_no) for r in read_stream_silver(spark, silver_dir).collect())
+    assert rows == [("a_2016-01.csv", 3), ("b_2016-01.csv", 3), ("c_2016-01.csv", 2), ("c_2016-01.csv", 3)]
+    assert batches_of(ckpt, "silver") == 1
