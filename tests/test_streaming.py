@@ -302,3 +302,11 @@ def test_small_silver_files_share_a_batch_of_revenue(spark, landing, tmp_path):
     run(ind.start_revenue_stream(spark, silver_dir, str(tmp_path / "tables"), ckpt))
     assert spark.read.parquet(str(tmp_path / "tables" / "revenue_by_period")).first().total_revenue == 45
     assert batches_of(ckpt, "revenue_by_period") == 1
+
+
+
+def test_small_silver_files_share_a_batch_of_hourly_trips(spark, landing, tmp_path):
+    silver_dir, ckpt = many_silver_files(spark, landing, tmp_path), str(tmp_path / "ckpt")
+    run(ind.start_trips_by_hour_stream(spark, silver_dir, str(tmp_path / "tables"), ckpt))
+    assert spark.read.parquet(str(tmp_path / "tables" / "trips_by_hour")).first().trip_count == 10
+    assert batches_of(ckpt, "trips_by_hour") == 1
