@@ -48,3 +48,12 @@ def append_batch(spark: SparkSession, rows: DataFrame, path: str, column: str, b
         files.make_dirs(spark, folder)
     files.move_all_replacing(spark, [(written, target) for target, written in moves.items()])
     files.remove_own_folder(spark, staging)
+
+
+def append_whole(spark: SparkSession, rows: DataFrame, path: str, batch_id: int) -> None:
+    """Add one micro-batch's few rows to the table at `path` as one file, which a batch that runs again replaces."""
+    staging = files.staging_folder(path)
+    rows.repartition(1).write.parquet(staging)
+    (written,) = files.list_matching(spark, f"{staging}/*.parquet")
+    files.move_replacing(spark, written, f"{path}/{_prefix(batch_id)}.parquet")
+    files.remove_own_folder(spark, staging)

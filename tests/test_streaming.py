@@ -310,3 +310,18 @@ def test_small_silver_files_share_a_batch_of_hourly_trips(spark, landing, tmp_pa
     run(ind.start_trips_by_hour_stream(spark, silver_dir, str(tmp_path / "tables"), ckpt))
     assert spark.read.parquet(str(tmp_path / "tables" / "trips_by_hour")).first().trip_count == 10
     assert batches_of(ckpt, "trips_by_hour") == 1
+
+
+def test_files_of_one_batch_have_their_own_lateness_limits(spark, landing, tmp_path):
+    out_dir, ckpt = str(tmp_path / "hourly"), str(tmp_path / "ckpt")
+    at = lambda hour: {"tpep_pickup_datetime": f"2016-01-03 {hour}:10:00", "tpep_dropoff_datetime": f"2016-01-03 {hour}:20:00"}
+    landing.land("t_2016-01_a.csv", [(2, at("01"))])
+    landing.land("t_2016-01_b.csv", [(2, at("12"))])
+    landing.land("t_2016-01_c.csv", [(2, at("13"))])
+    landing.land("t_2016-01_d.csv", [(2, {**at("01"), "total_amount": "20.00"}), (3, at("12"))])  # one late trip, one copy
+    run(ind.start_hourly_counts_watermarked(spark, landing.dir, landing.manifest(), out_dir, ckpt, lateness="1 hour"))
+    landing.land("t_2016-01_e.csv", [(2, {**at("12"), "total_amount": "20.00"}), (3, at("18"))])
+    run(ind.start_hourly_counts_watermarked(spark, landing.dir, landing.manifest(), out_dir, ckpt, lateness="1 hour"))
+    stored = spark.read.schema("window_start timestamp, window_end timestamp, trip_count bigint").parquet(out_dir)
+    assert sorted((r.window_start.hour, r.trip_count) for r in stored.collect()) == [(1, 1), (12, 1), (13, 1)]
+    assert batches_of(ckpt, "hourly_counts") == 2
