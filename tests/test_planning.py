@@ -16,7 +16,7 @@ import pytest
 from cablake.operators.areas import adaptive_demand_areas, demand_hotspot_significance
 from cablake.operators.demand_forecast import hourly_demand_forecast
 from cablake.operators.duration_model import fit_duration_model, predict_durations
-from cablake.operators.fleet_size import min_fleet_size
+from cablake.operators.fleet_size import largest_matching, min_fleet_size
 from cablake.operators.near_copies import near_duplicate_trips
 from cablake.operators.tariffs import best_cuts, daily_fare_per_mile, tariff_change_dates
 from cablake.operators.travel import balanced_od_matrix, cell_travel_times
@@ -199,3 +199,14 @@ def test_demand_follows_each_cell_and_hour(spark):
     assert found[40.75, 9].predicted_trips == pytest.approx(0, abs=0.1) and 0 < found[40.6, 8].predicted_trips < 1.1
     earlier = hourly_demand_forecast(silver.where(f"tpep_pickup_datetime < '{start}'"), start).collect()
     assert sorted((r[0], r[2], r[3]) for r in earlier) == sorted((r[0], r[2], r[3]) for r in found.values())
+
+
+def test_vehicle_chains_look_at_few_drop_offs(monkeypatch):
+    rng = np.random.default_rng(7)
+    pickups = np.column_stack([rng.integers(0, 3000, 1200), rng.normal(0, 3, 1200), rng.normal(0, 2, 1200)]).astype(float)
+    dropoffs = pickups + np.column_stack([rng.integers(60, 2400, 1200), rng.normal(0, 1.5, (1200, 2))])
+    plain, looked_at = np.hypot, []
+    monkeypatch.setattr(np, "hypot", lambda a, b: looked_at.append(len(a)) or plain(a, b))
+    before, after = largest_matching(pickups, dropoffs, 12.0)
+    assert (after[before[before >= 0]] == np.flatnonzero(before >= 0)).all()
+    assert sum(looked_at) < 2 * 1200**2
