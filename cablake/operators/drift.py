@@ -15,6 +15,8 @@ from cablake.config import LINE_ID_COLUMNS
 from cablake.operators.schema import cast_types, normalize_schema
 
 RANKS = 1000
+# Of the digits that number the files.
+BASE = 8
 WATCHED = ("trip_distance", "fare_amount")
 SUMMARY_SCHEMA = "source_file string, column_name string, value_count bigint, quantiles array<double>"
 
@@ -34,44 +36,53 @@ def delivery_drift(summaries: DataFrame, manifest: DataFrame) -> DataFrame:
     """The greatest difference between the shares of a file and of all files that landed before it.
 
     Files outside the manifest come last, together.  To add up the earlier
-    files, files are numbered by arrival and joined into blocks of 1, 2, 4 ...
-    neighbours: what came before a file is one block for each binary digit 1 of
-    its number.  So each summary is used once per digit, not once per later file.
+    files, files are numbered by arrival, and the numbers are written with
+    digits below `BASE`: what came before a file are, for each of its digits, the
+    files with the same higher digits and a smaller one in that place.  So each
+    summary is used once per digit, not once per later file.  The weights of equal
+    values are added up before they are sorted, so that the files of a long
+    history never gather in one task.
     """
+    file = ["source_file", "column_name"]
     landed = manifest.groupBy(F.col("file_name").alias("source_file")).agg(F.min("landed_at").alias("landed_at"))
     arrival = Window.partitionBy("column_name").orderBy(F.col("landed_at").asc_nulls_last())
-    numbered = summaries.join(landed, "source_file", "left").withColumn("number", F.dense_rank().over(arrival) - 1)
+    # One short row per file and column: the quantiles are not needed for numbering.
+    numbered = summaries.select(*file, "value_count").join(landed, "source_file", "left").withColumn("number", F.dense_rank().over(arrival) - 1)
     before = Window.partitionBy("column_name").orderBy("number").rangeBetween(Window.unboundedPreceding, -1)
     files = numbered.select(
-        "source_file",
-        "column_name",
+        *file,
         "value_count",
-        "quantiles",
         "number",
         F.coalesce(F.sum("value_count").over(before), F.lit(0)).alias("earlier_count"),
-        F.length(F.bin(F.max("number").over(Window.partitionBy("column_name")))).alias("digits"),
+        F.length(F.conv(F.max("number").over(Window.partitionBy("column_name")).cast("string"), 10, BASE)).alias("digits"),
     )
 
-    file = ["source_file", "column_name"]
-    steps = files.select(*file, "value_count", "number", "digits", F.posexplode("quantiles").alias("place", "value"))
+    steps = summaries.select(*file, F.posexplode("quantiles").alias("place", "value"))
     # Of each file's values, `below` / RANKS are less than `value`, and `upto` / RANKS are at most that.
-    steps = steps.groupBy(*file, "value_count", "number", "digits", "value").agg(F.min("place").alias("below"), (F.max("place") + 1).alias("upto"))
-    digits = steps.withColumn("digit", F.explode(F.sequence(F.lit(0), F.col("digits") - 1)))
-    later = F.expr("shiftright(number, digit) % 2 = 1")
-    digits = digits.withColumns({"later": later, "pair": F.expr("shiftright(number, digit + 1)")})
-    weight = F.when(~F.col("later"), (F.col("upto") - F.col("below")) * F.col("value_count"))
-    sorted_pair = Window.partitionBy("column_name", "digit", "pair").orderBy("value")
-    added = digits.select(
-        *file,
+    steps = steps.groupBy(*file, "value").agg(F.min("place").alias("below"), (F.max("place") + 1).alias("upto"))
+    # Sent to every task: were the steps sent to the files, they would gather in the few tasks that number these.
+    named = F.broadcast(files.withColumnsRenamed({c: f"_{c}" for c in file}))
+    same = F.col("source_file").eqNullSafe(F.col("_source_file")) & (F.col("column_name") == F.col("_column_name"))
+    digits = steps.join(named, same).withColumn("place", F.explode(F.sequence(F.lit(0), F.col("digits") - 1)))
+    unit = F.pow(F.lit(BASE), F.col("place")).cast("long")
+    digits = digits.withColumns({"digit": F.floor(F.col("number") / unit) % BASE, "higher": F.floor(F.col("number") / (unit * BASE))})
+
+    group = ["column_name", "place", "higher"]
+    weight = (F.col("upto") - F.col("below")) * F.col("value_count")
+    smaller = [F.coalesce(F.sum(F.when(F.col("digit") < d, weight)), F.lit(0)).alias(f"_{d}") for d in range(1, BASE)]
+    equal = digits.groupBy(*group, "value").agg(*smaller)
+    upto = Window.partitionBy(*group).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = equal.select(
+        *group,
         "value",
-        "below",
-        "upto",
-        "later",
-        F.coalesce(F.sum(weight).over(sorted_pair.rangeBetween(Window.unboundedPreceding, Window.currentRow)), F.lit(0)).alias("earlier_upto"),
-        F.coalesce(F.sum(weight).over(sorted_pair.rangeBetween(Window.currentRow, Window.currentRow)), F.lit(0)).alias("earlier_equal"),
+        F.array(*[F.col(f"_{d}") for d in range(1, BASE)]).alias("equal"),
+        F.array(*[F.sum(f"_{d}").over(upto) for d in range(1, BASE)]).alias("sums"),
+    )
+    of_digit = lambda sums: F.element_at(sums, F.col("digit").cast("int"))
+    added = digits.where("digit > 0 and earlier_count > 0").join(earlier, [*group, "value"])
+    sums = added.groupBy(*file, "earlier_count", "value", "below", "upto").agg(
+        F.sum(of_digit("sums")).alias("earlier_upto"), F.sum(of_digit("equal")).alias("earlier_equal")
     )
-    sums = added.where("later").groupBy(*file, "value", "below", "upto").agg(F.sum("earlier_upto").alias("earlier_upto"), F.sum("earlier_equal").alias("earlier_equal"))
-    sums = sums.join(files.select(*file, "earlier_count"), file).where("earlier_count > 0")
     # Between two of the file's values its share stands still, so the difference is greatest next to one of them.
     gap = lambda own, earlier: F.abs(own - earlier / F.col("earlier_count")) / RANKS
     at, under = gap(F.col("upto"), F.col("earlier_upto")), gap(F.col("below"), F.col("earlier_upto") - F.col("earlier_equal"))

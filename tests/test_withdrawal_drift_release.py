@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cablake.config import GOLD_TABLES
+from cablake.operators.drift import SUMMARY_SCHEMA, delivery_drift
 from cablake.operators.public_release import public_trip_release
 from cablake.plans import lake as lake_plan
 from cablake.plans.drift import judge_deliveries
@@ -109,6 +110,19 @@ def test_drift_is_the_greatest_gap_between_distributions(spark, tmp_path):
         assert row.drift == pytest.approx(np.abs(share(own) - share(old)).max(), abs=0.005)
 
 
+def test_drift_adds_up_equal_values_before_sorting_them(spark):
+    summaries = spark.createDataFrame([("a.csv", "fare_amount", 1, [1.0])], SUMMARY_SCHEMA)
+    manifest = spark.createDataFrame([("a.csv", dt.datetime(2016, 1, 1))], "file_name string, landed_at timestamp")
+    plan = delivery_drift(summaries, manifest)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    windows = [i for i, line in enumerate(plan) if "Window [" in line]
+    assert not any("quantiles" in plan[i] for i in windows)
+    by_value = [i for i in windows if ", [value#" in plan[i]]
+    for i in by_value:
+        added_up = next(line for line in plan[i + 1 :] if "Project [" not in line)
+        assert "Aggregate [" in added_up and "source_file" not in added_up, plan[i : i + 4]
+    assert by_value
+
+
 def test_released_trips_hide_among_others(spark):
     draw = random.Random(3)
     start = dt.datetime(2016, 3, 1, tzinfo=dt.timezone.utc)
