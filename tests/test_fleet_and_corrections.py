@@ -51,6 +51,13 @@ def test_corrections_compare_kept_line_with_latest_copy(spark):
     assert [tuple(r) for r in found] == [("a_2016-01.csv", 2, "passenger_count", "1", "3", "b_2016-01.csv", 2)]
 
 
+def test_corrections_shuffle_each_value_in_one_form(spark):
+    lines = _lines(spark, [("a_2016-01.csv", 2, *_values())])
+    plan = delivery_corrections(lines, _manifest(spark, ["a_2016-01.csv"]))._jdf.queryExecution().optimizedPlan().toString()
+    (gathered,) = [line for line in plan.splitlines() if "Aggregate [vendor_id" in line]
+    assert "_raw" in gathered and "passenger_count" not in gathered
+
+
 def test_robust_fare_fit_recovers_rates_despite_absurd_trips(spark):
     trips = [("2016-01", 1, 2.5 + 2.5 * (i % 12 + 1) + 0.5 * (i % 17 + 3), float(i % 12 + 1), float(i % 17 + 3)) for i in range(300)]
     trips += [("2016-01", 1, 10.0, 1e6 * k, 9.0) for k in (1, 2, 3)] + [("2016-01", 1, 4000.0, 2.0, 8.0)]
