@@ -17,26 +17,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cablake import session
 from cablake.config import DEDUPE_KEY, DEFAULT_RULES, SILVER_COLUMNS, QualityRules
-from cablake.operators.cleaning import typed_trips
 from cablake.operators.dedupe import without_keys
-from cablake.operators.quality import first_failed_rule
 from cablake.schemas import SILVER_SCHEMA
 from cablake.sinks import files
 from cablake.sinks.batches import append_batch, of_other_batches
-from cablake.streaming.sources import line_files_stream, with_arrival
+from cablake.streaming.sources import checked_arrivals, line_files_stream
 
 ARRIVAL_ORDER = ["_landed_at", "line_no", "source_file"]
 
 
-def valid_arrivals(lines: DataFrame, manifest: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
-    """Typed, derived lines that pass every rule, with their file's arrival time."""
-    typed = typed_trips(with_arrival(lines, manifest), carry=["_landed_at"])
-    return typed.where(first_failed_rule(rules).isNull())
-
-
-def first_arrivals(valid: DataFrame) -> DataFrame:
-    """One row per trip key: its first-arrived copy."""
+def first_arrivals(checked: DataFrame) -> DataFrame:
+    """One row per trip key: its first-arrived copy among the valid lines of `checked_arrivals`."""
     rest = [c for c in SILVER_COLUMNS if c not in ARRIVAL_ORDER]
+    valid = checked.where("_failed is null")
     first = valid.groupBy(*DEDUPE_KEY).agg(F.min(F.struct(*ARRIVAL_ORDER, *rest)).alias("_first"))
     return first.select(*[F.col(f"_first.{c}").alias(c) for c in SILVER_COLUMNS])
 
@@ -67,7 +60,7 @@ def start_silver_stream(
             arrived.unpersist()
 
     files.make_dirs(spark, silver_dir)
-    arrivals = valid_arrivals(line_files_stream(spark, landing_dir, files_per_batch), manifest, rules)
+    arrivals = checked_arrivals(line_files_stream(spark, landing_dir, files_per_batch), manifest, rules)
     writer = arrivals.writeStream.option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/silver").foreachBatch(append)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return session.start_stream(spark, writer, state_partitions)

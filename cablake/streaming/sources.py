@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cablake.config import DEFAULT_RULES, QualityRules
+from cablake.operators.cleaning import typed_trips
+from cablake.operators.quality import first_failed_rule
 from cablake.schemas import RAW_LINE_SCHEMA
 from cablake.sources.landing import is_csv_name
 
@@ -43,3 +46,13 @@ def with_arrival(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """
     arrivals = manifest.groupBy(F.col("file_name").alias("source_file")).agg(F.min("landed_at").alias("_listed"))
     return lines.join(arrivals, "source_file", "left").withColumn("_landed_at", F.coalesce("_listed", "_modified"))
+
+
+def checked_arrivals(lines: DataFrame, manifest: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
+    """Typed, derived lines with `_landed_at`, `_modified` and `_failed`, the first rule that they fail.
+
+    Invalid lines are left for the batch to drop.  A filter in the stream itself
+    would be moved below the typing, and every value it tests parsed again.
+    """
+    typed = typed_trips(with_arrival(lines, manifest), carry=["_landed_at", "_modified"])
+    return typed.withColumn("_failed", first_failed_rule(rules))

@@ -325,3 +325,15 @@ def test_files_of_one_batch_have_their_own_lateness_limits(spark, landing, tmp_p
     stored = spark.read.schema("window_start timestamp, window_end timestamp, trip_count bigint").parquet(out_dir)
     assert sorted((r.window_start.hour, r.trip_count) for r in stored.collect()) == [(1, 1), (12, 1), (13, 1)]
     assert batches_of(ckpt, "hourly_counts") == 2
+
+
+@pytest.mark.parametrize("start", [start_silver_stream, ind.start_hourly_counts_watermarked])
+def test_line_streams_parse_each_value_once(spark, landing, tmp_path, capsys, start):
+    landing.land("t_2016-01.csv", [(2, {})])
+    query = start(spark, landing.dir, landing.manifest(), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    run(query)
+    query.explain()
+    plan = capsys.readouterr().out.splitlines()
+    # A rule tested in a filter below the typing would parse its values a second time.
+    assert any("Project" in line and "trip_distance" in line for line in plan)
+    assert not any("Filter" in line and "trip_distance" in line for line in plan if "FileScan" not in line)
