@@ -15,6 +15,9 @@ then share that prefix, and the prefix decides which subtree they go to.
    by itself once it occurs twice.  Those windows are counted by partial
    aggregation, so that a passage of all documents never meets in one task.
 
+A text counts its equal prefixes, and its equal windows, before it is compared
+with others: one word or line repeated all through a text gives a single row.
+
 Texts are known by a 64-bit hash; among 50 billion texts some 70 pairs may
 share one and would then also lose each other's repeats.  Words of a subtree are
 known by 32 bits of their hash: of four billion pairs of windows that differ in
@@ -27,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -60,43 +64,46 @@ def _windows(texts: pa.Array, window: int) -> tuple[Words, np.ndarray, np.ndarra
     return words, hashes, starts, (lowest[starts] & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
 
 
-def _changes(values: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, dtype=np.int64)
+def _changes(*values: np.ndarray) -> np.ndarray:
+    """Where a run of equal values begins, or of equal tuples of several arrays."""
+    if not len(values[0]):
+        return np.zeros(0, dtype=np.int64)
+    return np.flatnonzero(np.concatenate([[True], np.any([x[1:] != x[:-1] for x in values], axis=0)]))
+
+
+def _window_prefixes(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return run_hashes(hashes, PREFIX_WORDS)[places].view(np.int64) if len(places) else places
 
 
 def _prefixes(window: int):
-    """For each text the hashes of its windows' prefixes and their places."""
+    """For each text the different hashes of its windows' prefixes, and at how many places each stands."""
 
     def find(texts: pa.Array) -> list[list]:
         words, hashes, _, places = _windows(texts, window)
         places = places[_changes(places)]
-        prefixes = run_hashes(hashes, PREFIX_WORDS)[places].view(np.int64) if len(places) else places
-        cuts = np.searchsorted(places, words.first)
-        ends = pa.array(cuts.astype(np.int32))
-        local = (places - words.first[words.row[places]]).astype(np.int32) if len(places) else places.astype(np.int32)
-        return [pa.ListArray.from_arrays(ends, pa.array(prefixes)), pa.ListArray.from_arrays(ends, pa.array(local))]
+        prefixes, row = _window_prefixes(hashes, places), words.row[places]
+        order = np.lexsort((prefixes, row))
+        first = _changes(row[order], prefixes[order])
+        ends = pa.array(np.searchsorted(row[order][first], np.arange(len(texts) + 1)).astype(np.int32))
+        times = np.diff(np.append(first, len(order)))
+        return [pa.ListArray.from_arrays(ends, pa.array(prefixes[order][first])), pa.ListArray.from_arrays(ends, pa.array(times))]
 
     return find
 
 
-def _marked_windows(batches: Iterator[pa.RecordBatch], window: int, too_large: bool) -> Iterator[tuple]:
-    """Pieces of the texts, with their words and the windows that belong to a prefix in `marks`.
+def _marked_windows(batches: Iterator[pa.RecordBatch], window: int, marks: str) -> Iterator[tuple]:
+    """Pieces of the texts, with their words and the windows whose prefix is in the column `marks`.
 
-    A mark is the place of a prefix, or the complement of its place (below 0) if
-    its subtree is too large.  Copies of one text in a batch are looked at once; the piece has their number in `copies`.
+    A prefix is marked in all texts that have it, so those of a piece are looked up together.
+    Copies of one text in a batch are looked at once; the piece has their number in `copies`.
     """
     for whole in batches:
-        batch = whole.select(["key", "marks", TEXT])
+        batch = whole.select(["key", marks, TEXT])
         _, first, copies = np.unique(np.asarray(batch.column("key")), return_index=True, return_counts=True)
         once = pa.RecordBatch.from_arrays([*batch.take(pa.array(first)).columns, pa.array(copies)], names=[*batch.schema.names, "copies"])
         for piece in pieces(once, TEXT):
             words, hashes, starts, places = _windows(piece.column(TEXT), window)
-            lists = piece.column("marks")
-            owner, marks = np.repeat(np.arange(piece.num_rows), np.asarray(lists.value_lengths())), np.asarray(lists.flatten())
-            wanted = (marks < 0) == too_large
-            marked = np.zeros(len(hashes), dtype=bool)
-            marked[words.first[owner[wanted]] + (~marks[wanted] if too_large else marks[wanted])] = True
-            own = marked[places]
+            own = np.isin(_window_prefixes(hashes, places), np.asarray(piece.column(marks).flatten()))
             if own.any():
                 yield piece, words, hashes, starts[own], places[own]
 
@@ -111,24 +118,32 @@ def _suffixes(window: int):
     """Each marked prefix with the words of all windows that belong to it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece, words, hashes, starts, places in _marked_windows(batches, window, False):
+        for piece, words, hashes, starts, places in _marked_windows(batches, window, "in_trees"):
             first = _changes(places)
             begins, ends = starts[first], starts[np.append(first[1:], len(starts)) - 1] + window
             symbols = np.maximum(hashes >> np.uint64(32), np.uint64(1)).astype("<u4").tobytes()
             around = [symbols[4 * a : 4 * b] for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
-            prefixes = run_hashes(hashes, PREFIX_WORDS)[places[first]].view(np.int64)
+            prefixes = _window_prefixes(hashes, places[first])
             yield pa.RecordBatch.from_arrays([pa.array(prefixes), *_located(piece, words, begins), pa.array(around, pa.binary())], names=["prefix", "key", "start", "copies", "words"])
 
     return run
 
 
 def _whole_windows(window: int):
-    """The windows that belong to marked prefixes, each known by its hash."""
+    """The different windows of each text that belong to marked prefixes, each known by its hash, with all their spans."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece, words, hashes, starts, _ in _marked_windows(batches, window, True):
+        for piece, words, hashes, starts, _ in _marked_windows(batches, window, "too_large"):
             nodes = run_hashes(hashes, window)[starts].view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(nodes), *_located(piece, words, starts)], names=["node", "key", "start", "copies"])
+            order = np.lexsort((starts, nodes, words.row[starts]))
+            nodes, starts = nodes[order], starts[order]
+            first = _changes(words.row[starts], nodes)
+            key, _, copies = _located(piece, words, starts[first])
+            begin = _located(piece, words, starts)[1]
+            spans = pa.StructArray.from_arrays([begin, pc.add(begin, pa.scalar(window, pa.int32()))], names=["start", "end"])
+            ends = np.append(first, len(starts))
+            places = np.asarray(copies) * np.diff(ends)
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[first]), key, pa.array(places), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), spans)], names=["node", "key", "places", "spans"])
 
     return run
 
@@ -198,20 +213,21 @@ def remove_repeats(docs: DataFrame, text_column: str = "text", window: int = WIN
     # Whole rows go through every join and into Python, so that texts are shuffled once for all of them.
     text = F.col("row").getField(text_column)
 
-    listed = map_texts(keyed.withColumn(TEXT, text), ["key"], TEXT, "prefixes array<long>, places array<int>", _prefixes(window))
-    prefixes = listed.select("key", F.explode(F.arrays_zip("prefixes", "places")).alias("x")).select("key", "x.*").withColumnRenamed("prefixes", "prefix")
-    counts = prefixes.groupBy("prefix").count().where("count > 1")
-    mark = F.when(F.col("count") > SUBTREE_ROWS, F.bitwise_not("places")).otherwise(F.col("places"))
-    repeated = join_grouped(prefixes, counts, "prefix").groupBy("key").agg(F.collect_set(mark).alias("marks"))
+    listed = map_texts(keyed.withColumn(TEXT, text), ["key"], TEXT, "prefixes array<long>, times array<long>", _prefixes(window))
+    prefixes = listed.select("key", F.explode(F.arrays_zip("prefixes", "times")).alias("x")).select("key", F.col("x.prefixes").alias("prefix"), "x.times")
+    counts = prefixes.groupBy("prefix").agg(F.sum("times").alias("count")).where("count > 1")
+    fits = F.col("count") <= SUBTREE_ROWS
+    marks = [F.collect_set(F.when(kind, F.col("prefix"))).alias(name) for name, kind in (("in_trees", fits), ("too_large", ~fits))]
+    repeated = join_grouped(prefixes.select("key", "prefix"), counts, "prefix").groupBy("key").agg(*marks)
     marked = join_grouped(keyed, repeated, "key").withColumn(TEXT, text)
     suffixes = marked.mapInArrow(_suffixes(window), "prefix long, key long, start int, copies long, words binary")
     in_trees = suffixes.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(_repeats(window), "key long, start int, end int")
     # The condition needs both sides of the join, so that both uses share their shuffles.
-    large = marked.where(F.when(F.col(TEXT).isNotNull(), F.exists("marks", lambda place: place < 0)))
-    windows = large.mapInArrow(_whole_windows(window), "node long, key long, start int, copies long")
-    common = windows.groupBy("node").agg(F.sum("copies").alias("places")).where("places > 1")
-    spans = in_trees.union(join_grouped(windows, common, "node").select("key", "start", (F.col("start") + window).alias("end")))
-    spans = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    large = marked.where(F.when(F.col(TEXT).isNotNull(), F.size("too_large") > 0))
+    windows = large.mapInArrow(_whole_windows(window), "node long, key long, places long, spans array<struct<start: int, end: int>>")
+    common = windows.groupBy("node").agg(F.sum("places").alias("all_places")).where("all_places > 1")
+    spans = in_trees.select("key", F.array(F.struct("start", "end")).alias("spans")).union(join_grouped(windows, common, "node").select("key", "spans"))
+    spans = spans.groupBy("key").agg(F.flatten(F.collect_set("spans")).alias("spans"))
 
     schema = StructType([keyed.schema["row"], *StructType.fromDDL("n_words long, n_removed long, kept string").fields])
 

@@ -89,6 +89,20 @@ def test_frequent_prefixes_give_the_same_repeats(docs, monkeypatch):
         assert sorted((r.n_removed, r.kept or "") for r in substring_dedup.remove_repeats(docs).collect()) == expected
 
 
+def test_a_word_repeated_through_a_text_is_compared_once(spark, monkeypatch):
+    import pyarrow as pa
+
+    # Made up for the test.
+    values = ["la " * 1000, None, " ".join(f"w{i}" for i in range(34)), "la " * 40 + " ".join(f"v{i}" for i in range(40))]
+    prefixes, times = (x.to_pylist() for x in substring_dedup._prefixes(35)(pa.array(values)))
+    assert [len(x) for x in prefixes[:3]] == [1, 0, 0]
+    assert times[0] == [966] and prefixes[0][0] in prefixes[3]
+    for limit in (1, 10**6):
+        monkeypatch.setattr(substring_dedup, "SUBTREE_ROWS", limit)
+        found = by_text(substring_dedup.remove_repeats(documents(spark, values)).collect())
+        assert sorted(row.n_removed for row in found.values()) == [0, 0, 40, 1000]
+
+
 def test_deepest_nodes_are_the_longest_shared_beginnings():
     draw = np.random.default_rng(5)
     for _ in range(30):
