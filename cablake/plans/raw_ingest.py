@@ -46,9 +46,9 @@ def ingest_lines(
 ) -> DataFrame:
     """Write delivered lines into the raw layer; returns rows loaded per selected file.
 
-    Every column is kept as text.  Fails when no CSV file qualifies.  Rows
-    are rebalanced by month before the write so that each month lands in a
-    few files; adaptive execution splits a month holding a large share.
+    Every column is kept as text.  Fails when no CSV file qualifies.  Lines
+    are written where they are read, without a shuffle: a delivered file has
+    one month, so a task writes few files.
     """
     session.prepare(spark)
     loaded_at = loaded_at or datetime.now(timezone.utc)
@@ -56,7 +56,6 @@ def ingest_lines(
     stamped = with_lineage(delivered_lines(text, manifest), loaded_at)
     (
         stamped.select(*RAW_LAYER_SCHEMA.fieldNames())
-        .hint("rebalance", "ref_month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ref_month")
@@ -74,7 +73,6 @@ def store_raw_layer(spark: SparkSession, rows: DataFrame, raw_dir: str) -> None:
     """Store raw-layer rows (lines plus lineage) as the whole raw layer."""
     (
         rows.select(*RAW_LAYER_SCHEMA.fieldNames())
-        .hint("rebalance", "ref_month")
         .write.mode("overwrite")
         .partitionBy("ref_month")
         .parquet(raw_dir)

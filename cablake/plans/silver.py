@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cablake import session
-from cablake.config import DEFAULT_RULES, SILVER_COLUMNS, QualityRules
+from cablake.config import DEFAULT_RULES, DERIVED_COLUMNS, QualityRules
 from cablake.operators.audit import rejected_rows
-from cablake.operators.cleaning import checked_lines, outcomes_of_checked, silver_trips
-from cablake.operators.dedupe import dedupe_trips
+from cablake.operators.cleaning import checked_lines, outcomes_of_checked, silver_by_day
+from cablake.operators.features import with_derived_columns
 from cablake.schemas import SILVER_SCHEMA
 from cablake.sinks import files
 
@@ -63,25 +63,28 @@ def build_silver(
 
     def write(silver: DataFrame) -> None:
         kept = silver.observe(kept_obs, F.count(F.lit(1)).alias("n"))
-        kept.hint("rebalance", "pickup_month").write.mode("overwrite").partitionBy("pickup_month").parquet(silver_dir)
+        kept.write.mode("overwrite").partitionBy("pickup_month").parquet(silver_dir)
 
     if quarantine_dir is None:
-        write(silver_trips(observed_raw, rules))
+        write(silver_by_day(checked_lines(observed_raw, rules)))
     else:
         with stored_checks(observed_raw, rules) as checked:
-            write(dedupe_trips(checked, F.col("_failed").isNull(), SILVER_COLUMNS))
+            write(silver_by_day(checked))
             _write_rejected(checked, quarantine_dir)
     return CleaningReport(observed_count(read_obs, raw), observed_count(kept_obs, None))
 
 
 @contextmanager
 def stored_checks(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> Iterator[DataFrame]:
-    """The lines of `checked_lines`, stored while the block runs, so that they are typed once however often they are read."""
+    """The lines of `checked_lines`, stored while the block runs, so that they are typed once however often they are read.
+
+    Derived columns are not stored but computed again.
+    """
     spark = raw.sparkSession
-    folder, checked = files.staging_folder(session.checkpoint_root(spark)), checked_lines(raw, rules)
+    folder, checked = files.staging_folder(session.checkpoint_root(spark)), checked_lines(raw, rules).drop(*DERIVED_COLUMNS)
     checked.write.parquet(folder)
     try:
-        yield spark.read.schema(checked.schema).parquet(folder)
+        yield with_derived_columns(spark.read.schema(checked.schema).parquet(folder))
     finally:
         files.remove_own_folder(spark, folder)
 

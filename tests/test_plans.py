@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from cablake import queries
 from cablake.operators import indicators
-from cablake.operators.cleaning import silver_trips
+from cablake.operators.cleaning import checked_lines, silver_by_day, silver_trips
 from cablake.plans.silver import build_silver, read_silver
 from cablake.sources import tables
 
@@ -32,6 +32,14 @@ def test_deduplication_shuffles_once_by_trip_key(spark, data_root):
     assert "partial_min" in plan  # map-side combine before the shuffle
 
 
+def test_silver_is_stored_after_a_single_shuffle(spark, data_root):
+    raw = tables.trip_records(spark, str(data_root / "sf0.01"))
+    silver = silver_by_day(checked_lines(raw))
+    plan = plan_of(silver)
+    assert plan.count("Exchange ") == 1 and "hashpartitioning(_day" in plan
+    assert sorted(silver.collect(), key=str) == sorted(silver_trips(raw).collect(), key=str)
+
+
 def test_stored_silver_prunes_months_and_columns(spark, data_root, tmp_path):
     raw = tables.trip_records(spark, str(data_root / "sf0.001"))
     build_silver(spark, raw, str(tmp_path / "silver"))
