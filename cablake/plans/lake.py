@@ -24,7 +24,7 @@ from cablake import session
 from cablake.config import DEDUPE_KEY, DEFAULT_CONFIG, LINE_ID_COLUMNS, RAW_COLUMNS, LakeConfig
 from cablake.functions.parsing import clean_text
 from cablake.operators import indicators
-from cablake.operators.cleaning import silver_trips, valid_trips
+from cablake.operators.cleaning import checked_lines, silver_by_day, valid_trips
 from cablake.plans.export import export_dashboard
 from cablake.plans.gold import build_gold, gold_tables, read_gold_table, write_csv_copy
 from cablake.plans.raw_ingest import delivered_lines, ingest_lines, read_raw_layer, with_lineage
@@ -169,10 +169,10 @@ def _refresh_months(spark: SparkSession, lake: LakeLayout, months: list[str], co
     # lines to the touched months before deduplication loses no survivor, and
     # a valid pickup time begins with its month, so other lines need no typing.
     pickup_month = F.substring(clean_text(F.col("tpep_pickup_datetime")), 1, 7)
-    silver = silver_trips(read_raw_layer(spark, lake.raw).where(pickup_month.isin(months)), config.rules)
+    silver = silver_by_day(checked_lines(read_raw_layer(spark, lake.raw).where(pickup_month.isin(months)), config.rules))
     session.checkpoint_root(spark)
     silver = silver.checkpoint(eager=True)
-    replace_partitions(spark, silver, lake.silver, "pickup_month", months)
+    replace_partitions(spark, silver, lake.silver, "pickup_month", months, gathered=True)
     cube = indicators.gold_cube(silver, config.grid_precision).checkpoint(eager=True)
     for name, table in gold_tables(cube, config).items():
         path = f"{lake.gold.rstrip('/')}/{name}"
@@ -207,7 +207,7 @@ def withdraw_files(spark: SparkSession, names: DataFrame, lake_dir: str, config:
     delivered = [r[0] for r in raw.join(names, "source_file", "left_semi").select("ref_month").distinct().collect()]
     if delivered:
         remaining = raw.where(F.col("ref_month").isin(delivered)).join(names, "source_file", "left_anti").checkpoint()
-        replace_partitions(spark, remaining, lake.raw, "ref_month", delivered)
+        replace_partitions(spark, remaining, lake.raw, "ref_month", delivered, gathered=True)
     if months:
         _refresh_months(spark, lake, months, config)
         _log_upsert(spark, lake, [(done, None, True) for done in sorted({run, *(earlier for earlier, _ in unfinished)})])

@@ -7,19 +7,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, column: str, values) -> None:
+def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, column: str, values, gathered: bool = False) -> None:
     """Make partitions `column = v` of the table at `path` hold exactly `rows` for each v.
 
     Values present in `rows` are rewritten by a dynamic partition overwrite;
     values in `values` with no rows left are cleared by Spark's static
     partition overwrite through a temporary external catalog entry (dropping
     the entry keeps the data).  Every other partition is left untouched.
+    Rows are shuffled by `column` first, unless they are `gathered`: each task
+    then holds few of its values already.
     """
     values = sorted(set(values))
     if not values:
         return
     (
-        rows.hint("rebalance", column)
+        (rows if gathered else rows.hint("rebalance", column))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)

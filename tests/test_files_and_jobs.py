@@ -344,3 +344,12 @@ def test_landing_validation_boundaries(spark):
     assert len(e.missing_columns) == 17
     notes = got["notes.txt"]
     assert (notes.is_csv, notes.ref_month, notes.missing_columns, notes.data_rows) == (False, "unknown", None, 0)
+
+
+def test_gathered_rows_are_written_where_they_are(spark, tmp_path):
+    from cablake.sinks.partitions import replace_partitions
+
+    rows = spark.range(0, 30, 1, 3).selectExpr("id", "'2016-01' month")
+    replace_partitions(spark, rows, str(tmp_path / "table"), "month", ["2016-01"], gathered=True)
+    assert len(list((tmp_path / "table" / "month=2016-01").glob("*.parquet"))) == 3
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 30
