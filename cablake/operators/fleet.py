@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from cablake.functions.rounding import grid
 
 HOUR = 3600
+# Slots of a route that are compared together: a day of ten-minute slots.
+BLOCK_SLOTS = 144
 
 
 def trips_in_progress(silver: DataFrame) -> DataFrame:
@@ -57,10 +59,12 @@ def shared_ride_potential(silver: DataFrame, precision: int = 2, window: int = 6
     Two trips match if they join the same map cells and start at most `window`
     seconds apart.  Time is cut into slots of that length: trips of one slot
     match each other, and a trip alone in its slot is compared with the last
-    trip of the slot before and the first of the slot after.
+    trip of the slot before and the first of the slot after.  A route's slots
+    are compared in blocks, which also see the slots next to them: the rows of
+    a block are bounded by its time, however busy the route.
     """
     width = max(1, window)
-    route = ["from_lat", "from_lon", "to_lat", "to_lon", "slot"]
+    route = ["from_lat", "from_lon", "to_lat", "to_lon"]
     second = F.unix_seconds("tpep_pickup_datetime")
     groups = (
         silver.select(
@@ -73,25 +77,23 @@ def shared_ride_potential(silver: DataFrame, precision: int = 2, window: int = 6
             "pickup_month",
             "pickup_hour",
         )
-        .groupBy(*route, "pickup_month", "pickup_hour")
+        .groupBy(*route, "slot", "pickup_month", "pickup_hour")
         .agg(F.count(F.lit(1)).alias("trips"), F.min("second").alias("first"), F.max("second").alias("last"))
     )
-    # Each slot tells itself and both neighbours about its trips.
-    near = groups.select(*route[:-1], "slot", "trips", "first", "last", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("step"))
-    near = (
-        near.withColumn("slot", F.col("slot") + F.col("step"))
-        .groupBy(*route)
-        .agg(
-            F.sum(F.when(F.col("step") == 0, F.col("trips"))).alias("in_slot"),
-            F.max(F.when(F.col("step") == 1, F.col("last"))).alias("before"),
-            F.min(F.when(F.col("step") == -1, F.col("first"))).alias("after"),
-        )
-        .where("in_slot is not null")
+    home = F.floor(F.col("slot") / BLOCK_SLOTS)
+    seen_in = F.array_distinct(F.array(home, *[F.floor((F.col("slot") + step) / BLOCK_SLOTS) for step in (-1, 1)]))
+    by_slot = Window.partitionBy(*route, "block").orderBy("slot")
+    near = groups.withColumn("block", F.explode(seen_in)).withColumns(
+        {
+            "in_slot": F.sum("trips").over(by_slot.rangeBetween(0, 0)),
+            "before": F.max("last").over(by_slot.rangeBetween(-1, -1)),
+            "after": F.min("first").over(by_slot.rangeBetween(1, 1)),
+        }
     )
     close = (F.col("first") - F.col("before") <= window) | (F.col("after") - F.col("last") <= window)
     matched = F.when((F.col("in_slot") > 1) | close, F.col("trips")).otherwise(0)
     return (
-        groups.join(near, route)
+        near.where(F.col("block") == home)
         .groupBy("pickup_month", "pickup_hour")
         .agg(F.sum("trips").alias("trip_count"), F.sum(matched).alias("shareable_trips"))
         .withColumn("shareable_share", F.col("shareable_trips") / F.col("trip_count"))

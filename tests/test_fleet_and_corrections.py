@@ -32,6 +32,16 @@ def test_shared_rides_look_across_slots_and_hours(spark):
     assert sum(r.shareable_trips for r in shared_ride_potential(silver, window=0).collect()) == 0
 
 
+def test_shared_rides_look_across_midnight_and_compare_each_trip_once(spark):
+    # Slots are compared in blocks that end at midnight; the third trip has no partner.
+    times = [("2016-01-03 23:59:00", "2016-01-04 00:05:00"), ("2016-01-04 00:08:00", "2016-01-04 00:20:00"), ("2016-01-04 00:30:00", "2016-01-04 00:40:00")]
+    silver = silver_trips(_lines(spark, [("t_2016-01.csv", i, *_values(tpep_pickup_datetime=a, tpep_dropoff_datetime=b)) for i, (a, b) in enumerate(times, start=2)]))
+    shared = shared_ride_potential(silver)
+    assert {r.pickup_hour: (r.trip_count, r.shareable_trips) for r in shared.collect()} == {23: (1, 1), 0: (2, 1)}
+    # Trips are neither multiplied for their neighbours nor matched with them by a join.
+    assert "Join" not in shared._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_corrections_compare_kept_line_with_latest_copy(spark):
     lines = _lines(
         spark,
