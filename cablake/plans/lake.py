@@ -13,6 +13,7 @@ months they set out to refresh and whether they finished.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -24,7 +25,8 @@ from cablake import session
 from cablake.config import DEDUPE_KEY, DEFAULT_CONFIG, LINE_ID_COLUMNS, RAW_COLUMNS, LakeConfig
 from cablake.functions.parsing import clean_text
 from cablake.operators import indicators
-from cablake.operators.cleaning import checked_lines, silver_by_day, valid_trips
+from cablake.operators.cleaning import checked_lines, silver_by_day, typed_trips
+from cablake.operators.quality import first_failed_rule
 from cablake.plans.export import export_dashboard
 from cablake.plans.gold import build_gold, gold_tables, read_gold_table, write_csv_copy
 from cablake.plans.raw_ingest import delivered_lines, ingest_lines, read_raw_layer, with_lineage
@@ -110,13 +112,28 @@ def touched_months(raw_before: DataFrame, delivery: Delivery, config: LakeConfig
 
     Must run before the delivery is ingested.  The result has one value per
     calendar month, so it is small enough to bring to the driver.
+
+    One valid line shows that its month is touched.  A few lines of every file
+    show most months; after them only lines that may lie in other months are typed.
     """
-    stamped = with_lineage(delivered_lines(delivery.lines, delivery.manifest), datetime(1970, 1, 1))
-    delivered_months = stamped.select("ref_month").distinct()
+    lines = delivered_lines(delivery.lines, delivery.manifest)
+    stamped = with_lineage(lines, datetime(1970, 1, 1))
+    delivered_months = with_lineage(lines.select("source_file").distinct(), datetime(1970, 1, 1)).select("ref_month").distinct()
     replaced = raw_before.join(delivered_months, "ref_month", "left_semi")
     affected = stamped.select(*RAW_COLUMNS).unionByName(replaced.select(*RAW_COLUMNS))
-    months = valid_trips(affected, config.rules).select("pickup_month").distinct()
-    return [r[0] for r in months.collect()]
+
+    def months_of(some: DataFrame) -> list[str]:
+        # Valid lines are counted, not filtered: Spark would join that filter with the one on raw text, and type every line for it.
+        valid = F.count_if(first_failed_rule(config.rules).isNull()).alias("valid")
+        return [r[0] for r in typed_trips(some).groupBy("pickup_month").agg(valid).where("valid > 0").collect()]
+
+    shown = months_of(affected.where(F.col("line_no") % 64 == 2))
+    return shown + months_of(affected.where(~_pickup_month_text().isin(shown)))
+
+
+def _pickup_month_text() -> Column:
+    """The month that a raw line's pickup time begins with, which is its pickup month if the line is valid."""
+    return F.substring(clean_text(F.col("tpep_pickup_datetime")), 1, 7)
 
 
 UPSERT_LOG = "run string, month string, finished boolean"
@@ -167,18 +184,23 @@ def _refresh_months(spark: SparkSession, lake: LakeLayout, months: list[str], co
     """Recompute silver and gold of some pickup months from the raw layer."""
     # Copies of a trip share its pickup time, hence its month: restricting
     # lines to the touched months before deduplication loses no survivor, and
-    # a valid pickup time begins with its month, so other lines need no typing.
-    pickup_month = F.substring(clean_text(F.col("tpep_pickup_datetime")), 1, 7)
-    silver = silver_by_day(checked_lines(read_raw_layer(spark, lake.raw).where(pickup_month.isin(months)), config.rules))
+    # lines of other months need no typing.
+    lines = read_raw_layer(spark, lake.raw).where(_pickup_month_text().isin(months))
+    replace_partitions(spark, silver_by_day(checked_lines(lines, config.rules)), lake.silver, "pickup_month", months, gathered=True)
+    silver = read_silver(spark, lake.silver).where(F.col("pickup_month").isin(months))
     session.checkpoint_root(spark)
-    silver = silver.checkpoint(eager=True)
-    replace_partitions(spark, silver, lake.silver, "pickup_month", months, gathered=True)
     cube = indicators.gold_cube(silver, config.grid_precision).checkpoint(eager=True)
-    for name, table in gold_tables(cube, config).items():
+
+    def refresh(item) -> None:
+        name, table = item
         path = f"{lake.gold.rstrip('/')}/{name}"
         replace_partitions(spark, table, path, "pickup_month", months)
         write_csv_copy(read_gold_table(spark, lake.gold, name), f"{path}_csv", indicators.GOLD_KEYS[name])
 
+    # Small, independent tables, as in `build_gold`.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(refresh, gold_tables(cube, config).items()))
+
 
 def withdraw_files(spark: SparkSession, names: DataFrame, lake_dir: str, config: LakeConfig = DEFAULT_CONFIG) -> DataFrame:
     """Take wrongly delivered files (source_file) out of raw, silver and gold, as if they had never come.

@@ -4,7 +4,17 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+
+def _written_values(observation: Observation, rows: DataFrame, column: str) -> set:
+    """The values observed during a write; when Spark pruned the plan as provably
+    empty no metrics are produced, and the values are looked up directly."""
+    try:
+        return set(observation.get["written"])
+    except Exception:
+        return {r[0] for r in rows.select(column).distinct().collect()}
 
 
 def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, column: str, values, gathered: bool = False) -> None:
@@ -15,19 +25,21 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, column:
     partition overwrite through a temporary external catalog entry (dropping
     the entry keeps the data).  Every other partition is left untouched.
     Rows are shuffled by `column` first, unless they are `gathered`: each task
-    then holds few of its values already.
+    then holds few of its values already.  They are computed once, by the write.
     """
     values = sorted(set(values))
     if not values:
         return
+    seen = Observation(f"written_values_{uuid.uuid4().hex[:12]}")
+    observed = rows.observe(seen, F.collect_set(column).alias("written"))
     (
-        (rows if gathered else rows.hint("rebalance", column))
+        (observed if gathered else observed.hint("rebalance", column))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)
     )
-    present = {r[0] for r in rows.select(column).distinct().collect()}
+    present = _written_values(seen, rows, column)
     vanished = [v for v in values if v not in present]
     if not vanished:
         return

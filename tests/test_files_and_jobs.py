@@ -353,3 +353,35 @@ def test_gathered_rows_are_written_where_they_are(spark, tmp_path):
     replace_partitions(spark, rows, str(tmp_path / "table"), "month", ["2016-01"], gathered=True)
     assert len(list((tmp_path / "table" / "month=2016-01").glob("*.parquet"))) == 3
     assert spark.read.parquet(str(tmp_path / "table")).count() == 30
+
+
+def test_replaced_partitions_compute_their_rows_once(spark, tmp_path):
+    from cablake.sinks.partitions import replace_partitions
+
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    path = str(tmp_path / "table")
+    spark.createDataFrame([(1, "2016-01"), (2, "2016-02"), (3, "2016-03")], "id bigint, month string").write.partitionBy("month").parquet(path)
+    rows = spark.range(30).selectExpr("id", "'2016-01' month").mapInArrow(count, "id bigint, month string")
+    replace_partitions(spark, rows, path, "month", ["2016-01", "2016-02"], gathered=True)
+    assert computed.value == 30
+    assert {r.month: r["count"] for r in spark.read.parquet(path).groupBy("month").count().collect()} == {"2016-01": 30, "2016-03": 1}
+    # Without any row, both months are cleared.
+    replace_partitions(spark, rows.where("id < 0"), path, "month", ["2016-01", "2016-02"])
+    assert [r.month for r in spark.read.parquet(path).collect()] == ["2016-03"]
+
+
+def test_touched_months_include_one_of_a_single_stray_line(spark):
+    from cablake.plans.lake import touched_months
+
+    lines = [("a_2016-01.csv", i, *_values()) for i in range(2, 70)]
+    # Neither line is among the first that are looked at; the second is not valid.
+    lines.append(("a_2016-01.csv", 71, *_values(tpep_pickup_datetime=" 2009-05-03 08:00:00", tpep_dropoff_datetime="2009-05-03 08:15:00")))
+    lines.append(("a_2016-01.csv", 72, *_values(tpep_pickup_datetime="2010-05-03 08:00:00", tpep_dropoff_datetime="2010-05-03 07:15:00")))
+    delivery = Delivery(_lines(spark, lines), _manifest(spark, ["a_2016-01.csv"]))
+    assert sorted(touched_months(_raw_rows(spark, []), delivery)) == ["2009-05", "2016-01"]
